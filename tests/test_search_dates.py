@@ -47,7 +47,7 @@ def py_parse(text: str):
         try:
             parsed = dt.datetime.strptime(text, fmt)
         except ValueError:
-            return style, None
+            return None, None
         return style, parsed
     return None, None
 
@@ -87,11 +87,11 @@ def test_date_layout_cases(spark):
     assert got["2019-11"][1] == dt.datetime(2019, 11, 1)
     assert got["11-30"][1] == dt.datetime(1970, 11, 30)
     assert got["13:14"][1] == dt.datetime(1970, 1, 1, 13, 14)
-    assert got["2019-02-30"] == ("yyyy-MM-dd", None)
+    assert got["2019-02-30"] == (None, None)
     assert got["2019-11-30 x"] == (None, None)
     assert got["2019-1-5"] == (None, None)
-    assert got["25:00"] == ("HH:mm", None)
-    assert got["02-29"] == ("MM-dd", None)
+    assert got["25:00"] == (None, None)
+    assert got["02-29"] == (None, None)
     assert got["11月30日 08:00"][1] == dt.datetime(1970, 11, 30, 8, 0)
     assert got[None] == (None, None)
     assert got[""] == (None, None)
