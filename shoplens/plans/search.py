@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import dates as D
+from shoplens.operators.distinct import approx_distinct_by
 from shoplens.plans.datejobs import log_time_text
 from shoplens.plans.trends import AS_OF, date_lit
 from shoplens.sources.search_log import log_user, parse_search_log
@@ -110,14 +111,17 @@ def approx_distinct_searchers(log: DataFrame, k: int = 100, rsd: float = 0.01) -
 
     The top ``k`` terms are found first; only their lines then feed a HyperLogLog++
     sketch per term, so sketch memory is bounded by ``k`` and not by the number of
-    distinct terms.  The ``k``-row term list is broadcast: its size is bounded by ``k``.
+    distinct terms.  Terms with few users are recounted exactly.  The ``k``-row term
+    list is broadcast: its size is bounded by ``k``.
     """
     top = hot_terms(log, k).select("term", F.col("count").alias("lines"))
     lines = valid_terms(log).select("term", log_user().alias("user"))
-    users = (
-        lines.join(F.broadcast(top.select("term")), "term", "left_semi")
-        .groupBy("term")
-        .agg(F.approx_count_distinct(F.when(F.col("user") != "", F.col("user")), rsd).alias("users"))
+    users = approx_distinct_by(
+        lines.join(F.broadcast(top.select("term")), "term", "left_semi"),
+        ["term"],
+        F.when(F.col("user") != "", F.col("user")),
+        "users",
+        rsd,
     )
     return top.join(users, "term", "left").select(
         "term", "lines", F.coalesce("users", F.lit(0)).cast("long").alias("users")
