@@ -69,7 +69,7 @@ def hourly_term_updates(log: DataFrame) -> DataFrame:
     lines = parse_search_log(log).where("valid").select("term", log_time_text().alias("t"))
     return (
         lines.select(
-            F.date_trunc("hour", D.normalize_dates("t", hourly)["parsed"]).cast("timestamp_ntz").alias("hour_start"),
+            D.hour_start(D.normalize_dates("t", hourly)["parsed"]).alias("hour_start"),
             "term",
         )
         .where(F.col("hour_start").isNotNull())
@@ -100,7 +100,7 @@ def earliest_copies(actions: DataFrame, retention: str | None = None) -> DataFra
 
 
 def timely_funnel_events(actions: DataFrame) -> DataFrame:
-    """Funnel events with a member and a known stage that arrived within ``MAX_DELAY``."""
+    """Funnel events with a member and a known stage that arrived within 24 hours."""
     lag = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_time"))
     stage = action_stage("stage")
     return actions.where(
@@ -112,7 +112,7 @@ def funnel_member_updates(actions: DataFrame, retention: str | None = None) -> D
     """Distinct (day, stage, member) triples of timely funnel events.
 
     The state holds one row per triple, the same size as the output table.  With
-    ``retention`` (longer than ``MAX_DELAY``) the state of past days is dropped.
+    ``retention`` (longer than the 24-hour arrival limit) the state of past days is dropped.
     """
     timely = _bounded(timely_funnel_events(actions), retention)
     keys = ["day", "stage", "member_id"] + ([F.window("event_time", "1 day")] if retention else [])
@@ -251,9 +251,9 @@ SELECT term, count(*)::BIGINT AS count FROM (
 """
 
 STREAM_ACTION_DEDUP_SQL = """
-SELECT action_id, arg_min(member_id, received_time) AS member_id, arg_min(stage, received_time) AS stage,
-       arg_min(ts, received_time) AS ts, min(received_time) AS received_time
-FROM member_actions GROUP BY action_id
+SELECT action_id, member_id, stage, ts, received_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY action_id ORDER BY received_time) AS rn FROM member_actions
+) WHERE rn = 1
 """
 
 STREAM_FUNNEL_DAILY_SQL = """
