@@ -62,9 +62,11 @@ def term_days(log: DataFrame) -> DataFrame:
     """``(day, term)`` per valid line whose time field has a year, month and day."""
     full_dates = D.styles_with("yMd")
     lines = valid_terms(log).select("term", log_time_text().alias("t"))
-    return lines.select(
-        F.to_date(D.normalize_dates("t", full_dates)["parsed"]).alias("day"), "term"
-    ).where(F.col("day").isNotNull())
+    return (
+        D.with_normalized_dates(lines, "t", full_dates)
+        .select(F.to_date("parsed").alias("day"), "term")
+        .where(F.col("day").isNotNull())
+    )
 
 
 def hot_terms_by_day(log: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -68,10 +68,8 @@ def hourly_term_updates(log: DataFrame) -> DataFrame:
     hourly = D.styles_with("yMdH")
     lines = parse_search_log(log).where("valid").select("term", log_time_text().alias("t"))
     return (
-        lines.select(
-            D.hour_start(D.normalize_dates("t", hourly)["parsed"]).alias("hour_start"),
-            "term",
-        )
+        D.with_normalized_dates(lines, "t", hourly)
+        .select(D.hour_start("parsed").alias("hour_start"), "term")
         .where(F.col("hour_start").isNotNull())
         .groupBy("hour_start", "term")
         .agg(F.count(F.lit(1)).alias("count"))
