@@ -212,3 +212,28 @@ def test_hot_terms_text_folder_and_observation(spark, scratch):
     got = [tuple(r) for r in search.hot_terms(read_search_log(spark, folder), k=2, observation=obs).collect()]
     assert got == [("tea", 2), ("Tea", 1)]
     assert obs.get == {"lines": 6, "lines_without_term": 2}
+
+
+def test_generic_date_jobs(spark):
+    df = spark.createDataFrame(
+        [(1, dt.datetime(2020, 1, 31, 10, 0), dt.datetime(2019, 11, 30), "2019年11月30日"),
+         (2, dt.datetime(2020, 2, 29, 10, 0), dt.datetime(2019, 10, 31), "junk"),
+         (3, None, None, None)],
+        "k int, t timestamp_ntz, u timestamp_ntz, txt string",
+    )
+    got = {r.k: r for r in datejobs.shift_dates(df, "t", "MONTH", 1, "m1").collect()}
+    assert got[1].m1 == dt.datetime(2020, 2, 29, 10, 0) and got[3].m1 is None
+    got = {r.k: r for r in datejobs.shift_dates(df, "t", "YEAR", 1, "y1").collect()}
+    assert got[2].y1 == dt.datetime(2021, 2, 28, 10, 0)
+    cal = {r.k: r for r in datejobs.calendar_features(df, "u").collect()}
+    assert (cal[1].month, cal[1].weekday, cal[1].weekday_name, cal[1].weekday_short, cal[1].weekday_cn) == (
+        11, 6, "Saturday", "Sat.", "星期六")
+    assert cal[3].weekday is None
+    gaps = {r.k: r.gap for r in datejobs.day_gaps(df, "u", dt.date(2019, 10, 31), "gap").collect()}
+    assert gaps == {1: 30, 2: 0, 3: None}
+    norm = {r.k: (r.style, r.parsed) for r in datejobs.normalize_dates(df, "txt").collect()}
+    assert norm[1] == ("yyyy年MM月dd日", dt.datetime(2019, 11, 30)) and norm[2] == (None, None)
+    prof = {r.style: r.line_count for r in datejobs.profile_date_formats(df, "txt").collect()}
+    assert prof == {"yyyy年MM月dd日": 1, "reject": 2}
+    text = {r.k: r.t for r in datejobs.reformat_dates(df, ["t"], "yyyy年MM月dd日 HH:mm").collect()}
+    assert text == {1: "2020年01月31日 10:00", 2: "2020年02月29日 10:00", 3: None}
