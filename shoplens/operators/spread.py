@@ -1,0 +1,25 @@
+"""Spread a narrow input over the cluster before CPU-heavy per-row work.
+
+A table stored as one large file with one row group is scanned by a single task, so
+per-row parsing (log fields, date layouts, JSON documents) would run on one core however
+large the cluster.  When the scan yields fewer partitions than the session's default
+parallelism, the rows are redistributed round-robin first; a table stored as many files
+already scans in parallel and is left untouched, so large inputs pay no extra shuffle.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` with at least ``min_partitions`` (default: the default parallelism) partitions.
+
+    Streams are returned unchanged: each micro-batch is planned on its own.
+    """
+    if df.isStreaming:
+        return df
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

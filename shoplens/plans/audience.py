@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from shoplens.functions.json_fields import decode_user, integer_field, parse_body, string_field
 from shoplens.functions.text import word_match
+from shoplens.operators.spread import spread
 from shoplens.operators.workspace import new_run_folder
 from shoplens.plans.tags import TAG_SCHEMA, read_member_tags
 from shoplens.sources.documents import write_documents_checked
@@ -33,7 +34,7 @@ USER_SCHEMA = T.StructType(
 
 def decode_user_docs(docs: DataFrame) -> DataFrame:
     """Each document as a typed record: validity, ``name`` (a JSON string) and ``age``."""
-    return docs.select("doc_id", decode_user("body").alias("u")).select("doc_id", "u.valid", "u.name", "u.age")
+    return spread(docs).select("doc_id", decode_user("body").alias("u")).select("doc_id", "u.valid", "u.name", "u.age")
 
 
 def any_of(predicates: Sequence[Column]) -> Column:
@@ -62,7 +63,7 @@ def audience_search(
     doc = parse_body("body")
     name = string_field(doc, word_field)
     value = integer_field(doc, field)
-    return docs.where(any_of([word_match(name, word), value.between(low, high)])).select("doc_id", "body")
+    return spread(docs).where(any_of([word_match(name, word), value.between(low, high)])).select("doc_id", "body")
 
 
 def user_records(docs: DataFrame) -> DataFrame:

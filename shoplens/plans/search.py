@@ -59,19 +59,26 @@ def log_top_lines(log: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def term_days(log: DataFrame) -> DataFrame:
-    """``(day, term)`` per valid line whose time field has a year, month and day."""
+    """``(day, term)`` per valid line; ``day`` is the date of the line's time field when
+    its layout has a year, month and day, else NULL.
+
+    Rows without a day are kept and left out by conditional counts downstream: a filter
+    on the parsed day would be pushed below the parsing projections and evaluate the
+    whole parse inside the scan's filter.
+    """
     full_dates = D.styles_with("yMd")
     lines = valid_terms(log).select("term", log_time_text().alias("t"))
-    return (
-        D.with_normalized_dates(lines, "t", full_dates)
-        .select(F.to_date("parsed").alias("day"), "term")
-        .where(F.col("day").isNotNull())
-    )
+    return D.with_normalized_dates(lines, "t", full_dates).select(F.to_date("parsed").alias("day"), "term")
 
 
 def hot_terms_by_day(log: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` most frequent terms of each log day with their rank, ties by term."""
-    counts = term_days(log).groupBy("day", "term").agg(F.count(F.lit(1)).alias("count"))
+    counts = (
+        term_days(log)
+        .groupBy("day", "term")
+        .agg(F.count(F.when(F.col("day").isNotNull(), 1)).alias("count"))
+        .where(F.col("count") > 0)
+    )
     order = Window.partitionBy("day").orderBy(F.desc("count"), F.asc("term"))
     return (
         counts.withColumn("rank", F.row_number().over(order))
@@ -82,12 +89,12 @@ def hot_terms_by_day(log: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def rising_terms(log: DataFrame, as_of: dt.date = AS_OF, k: int = 20, period_days: int = 7) -> DataFrame:
     """Terms whose line count grew most from the previous to the last period before ``as_of``."""
-    split = as_of - dt.timedelta(days=period_days)
-    start = as_of - dt.timedelta(days=2 * period_days)
-    days = term_days(log).where((F.col("day") >= date_lit(start)) & (F.col("day") < date_lit(as_of)))
-    counts = days.groupBy("term").agg(
-        F.count(F.when(F.col("day") < date_lit(split), 1)).alias("previous_count"),
-        F.count(F.when(F.col("day") >= date_lit(split), 1)).alias("current_count"),
+    split = date_lit(as_of - dt.timedelta(days=period_days))
+    start = date_lit(as_of - dt.timedelta(days=2 * period_days))
+    day = F.col("day")
+    counts = term_days(log).groupBy("term").agg(
+        F.count(F.when((day >= start) & (day < split), 1)).alias("previous_count"),
+        F.count(F.when((day >= split) & (day < date_lit(as_of)), 1)).alias("current_count"),
     )
     return (
         counts.where(F.col("current_count") > 0)

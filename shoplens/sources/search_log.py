@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import QUERY_FIELD, USER_FIELD, split_field
+from shoplens.operators.spread import spread
 from shoplens.sources.tables import check_schema
 
 
@@ -26,9 +27,13 @@ def read_search_log(spark: SparkSession, path: str, fmt: str = "text") -> DataFr
 
 
 def parse_search_log(log: DataFrame) -> DataFrame:
-    """One row per line: the line, its query field (NULL when absent) and a validity flag."""
+    """One row per line: the line, its query field (NULL when absent) and a validity flag.
+
+    A log stored in fewer partitions than the cluster has cores is spread first, so the
+    per-line parsing runs on every core.
+    """
     term = split_field("value", QUERY_FIELD)
-    return log.select("value", term.alias("term")).withColumn(
+    return spread(log).select("value", term.alias("term")).withColumn(
         "valid", F.col("term").isNotNull() & (F.col("term") != F.lit(""))
     )
 

@@ -70,9 +70,9 @@ def hourly_term_updates(log: DataFrame) -> DataFrame:
     return (
         D.with_normalized_dates(lines, "t", hourly)
         .select(D.hour_start("parsed").alias("hour_start"), "term")
-        .where(F.col("hour_start").isNotNull())
         .groupBy("hour_start", "term")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.count(F.when(F.col("hour_start").isNotNull(), 1)).alias("count"))
+        .where(F.col("count") > 0)
     )
 
 
