@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# JSON text options that keep NULL fields and every microsecond of a timestamp, so a row
+# turned into text and back is unchanged, and equal texts mean equal rows.
+EXACT_JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def json_lines(df: DataFrame) -> DataFrame:
     """One JSON text per row in column ``value``; NULL fields are left out of the object."""
     return df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("value"))

@@ -4,8 +4,8 @@ Each table is read with its declared schema (a mismatch stops the job before any
 read).  Rows whose non-null references find no match (an order of an unknown member, a
 goods line of an unknown order, a grant of an unknown coupon) are written to a
 quarantine folder per table.  The counts of rows, NULL keys and orphans are observed
-while the quarantine is written, so they cost no extra pass; repeated rows need one
-aggregate over all columns per table.
+while the quarantine is written, so they cost no extra pass; repeated rows of all tables
+are counted together in one aggregate over the full rows.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.sources.sinks import EXACT_JSON_OPTIONS
 from shoplens.sources.tables import KEYS, REFERENCES, read_table
 
 VALIDATION_SCHEMA = T.StructType(
@@ -57,15 +58,34 @@ def orphan_flag(df: DataFrame, name: str, tables: dict[str, DataFrame]) -> DataF
     return flagged.select(*[F.col(c) for c in df.columns], orphan.alias("orphan"))
 
 
-def repeated_rows(df: DataFrame) -> int:
-    """Rows identical in every column to an earlier row: rows minus distinct rows."""
-    row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(F.sum(F.col("n") - 1)).first()
-    return int(row[0] or 0)
+def repeated_rows(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Per table, rows identical in every column to an earlier row: rows minus distinct rows.
+
+    All tables are counted in one job: each row becomes its table name and its full text
+    (JSON keeps NULL apart from every value), and identical texts are counted with one
+    partially aggregated shuffle.
+    """
+    rows = None
+    for name, df in tables.items():
+        part = df.select(
+            F.lit(name).alias("table_name"),
+            F.to_json(F.struct(*[F.col(c) for c in df.columns]), EXACT_JSON_OPTIONS).alias("row"),
+        )
+        rows = part if rows is None else rows.unionByName(part)
+    counts = (
+        rows.groupBy("table_name", "row")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("table_name")
+        .agg(F.sum(F.col("n") - 1).alias("repeated"))
+    )
+    found = {r.table_name: int(r.repeated) for r in counts.collect()}
+    return {name: found.get(name, 0) for name in tables}
 
 
 def validate_tables(tables: dict[str, DataFrame], quarantine: str) -> DataFrame:
     """One row of counts per table; orphan rows are written under ``quarantine/<table>``."""
     spark = next(iter(tables.values())).sparkSession
+    repeats = repeated_rows(tables)
     rows = []
     for name, df in tables.items():
         flagged = orphan_flag(df, name, tables)
@@ -83,7 +103,7 @@ def validate_tables(tables: dict[str, DataFrame], quarantine: str) -> DataFrame:
             .parquet(os.path.join(quarantine, name))
         )
         m = obs.get
-        rows.append((name, int(m["rows"]), repeated_rows(df), int(m["null_keys"]), int(m["orphans"])))
+        rows.append((name, int(m["rows"]), repeats[name], int(m["null_keys"]), int(m["orphans"])))
     return spark.createDataFrame(rows, VALIDATION_SCHEMA)
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.workspace import new_run_folder
 from shoplens.plans.tags import TAG_COLUMNS, TAG_SCHEMA, member_tags
+from shoplens.sources.sinks import EXACT_JSON_OPTIONS
 from shoplens.sources.tables import SCHEMAS, read_table
 from shoplens.streaming.upserts import BATCH_COLUMN, read_upserts, stream_table, write_batch
 
@@ -51,7 +52,7 @@ def change_envelopes(streams: dict[str, DataFrame]) -> DataFrame:
                 F.lit(name).alias("source"),
                 member.alias("member_id"),
                 order.alias("order_id"),
-                F.to_json(F.struct(*df.columns)).alias("row"),
+                F.to_json(F.struct(*df.columns), EXACT_JSON_OPTIONS).alias("row"),
             )
         )
     out = parts[0]
@@ -78,7 +79,11 @@ def apply_batch(batch: DataFrame, batch_id: int, store: str, tags_out: str, coup
     batch = batch.persist()
     try:
         for name in FACT_TABLES:
-            rows = batch.where(F.col("source") == name).select(F.from_json("row", SCHEMAS[name]).alias("r")).select("r.*")
+            rows = (
+                batch.where(F.col("source") == name)
+                .select(F.from_json("row", SCHEMAS[name], EXACT_JSON_OPTIONS).alias("r"))
+                .select("r.*")
+            )
             write_batch(rows, batch_id, os.path.join(store, name))
         stored = _stored_tables(spark, store)
         direct = batch.where(F.col("member_id").isNotNull()).select("member_id")
