@@ -12,6 +12,10 @@ in ``foreachBatch``:
    (:func:`shoplens.plans.tags.member_tags`) over their stored facts, and written to the
    tag table as partition ``batch_id=N``.
 
+The raw store is partitioned by a hash bucket of the member id (the order id for goods
+lines), so step 3 reads only the buckets of the touched members; only goods lines
+arriving on their own make a batch look up orders in every bucket.
+
 Facts that arrive before their member are stored and applied when the member arrives,
 because the member's arrival touches it.  Coupons are a fixed lookup table.  The
 current tag table is the latest row of every member (:func:`read_member_tags_table`).
@@ -22,7 +26,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.workspace import new_run_folder
@@ -61,16 +65,33 @@ def change_envelopes(streams: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _stored_tables(spark: SparkSession, store: str) -> dict[str, DataFrame]:
-    out = {}
-    for name in FACT_TABLES:
-        path = os.path.join(store, name)
-        schema = SCHEMAS[name]
-        try:
-            out[name] = spark.read.parquet(path).select(*schema.fieldNames())
-        except AnalysisException:
-            out[name] = spark.createDataFrame([], schema)
-    return out
+# The fact store is partitioned by a hash bucket of the member id (of the order id for
+# goods lines), so a micro-batch reads only the buckets of the members it touches.
+BUCKETS = 32
+BUCKET_COLUMN = "bucket"
+
+
+def bucket_of(key: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(BUCKETS)).cast("int")
+
+
+def _bucket_key(name: str) -> str:
+    return "order_id" if name == "order_goods" else _MEMBER_COLUMN[name]
+
+
+def _stored(spark: SparkSession, store: str, name: str, buckets: list[int]) -> DataFrame:
+    """Stored rows of table ``name`` in the given buckets."""
+    schema = SCHEMAS[name]
+    try:
+        rows = spark.read.parquet(os.path.join(store, name))
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return rows.where(F.col(BUCKET_COLUMN).isin(buckets)).select(*schema.fieldNames())
+
+
+def _buckets(keys: DataFrame, key: str) -> list[int]:
+    """The distinct buckets of a key column: at most ``BUCKETS`` values."""
+    return [r[0] for r in keys.select(bucket_of(key)).distinct().collect()]
 
 
 def apply_batch(batch: DataFrame, batch_id: int, store: str, tags_out: str, coupons: DataFrame) -> None:
@@ -84,25 +105,39 @@ def apply_batch(batch: DataFrame, batch_id: int, store: str, tags_out: str, coup
                 .select(F.from_json("row", SCHEMAS[name], EXACT_JSON_OPTIONS).alias("r"))
                 .select("r.*")
             )
-            write_batch(rows, batch_id, os.path.join(store, name))
-        stored = _stored_tables(spark, store)
+            write_batch(
+                rows.withColumn(BUCKET_COLUMN, bucket_of(_bucket_key(name))),
+                batch_id,
+                os.path.join(store, name),
+                [BUCKET_COLUMN],
+            )
+        new_goods = batch.where(F.col("source") == "order_goods").select("order_id")
+        goods_orders = _stored(spark, store, "shop_orders", list(range(BUCKETS))) if new_goods.take(1) else None
         direct = batch.where(F.col("member_id").isNotNull()).select("member_id")
-        via_goods = (
-            batch.where(F.col("source") == "order_goods")
-            .select("order_id")
-            .join(stored["shop_orders"].select("order_id", "member_id"), "order_id")
-            .where(F.col("member_id").isNotNull())
-            .select("member_id")
-        )
-        touched = direct.unionByName(via_goods).distinct()
-        members = stored["members"].join(touched.withColumnRenamed("member_id", "id"), "id", "left_semi")
-        orders = stored["shop_orders"].join(touched, "member_id", "left_semi")
-        goods = stored["order_goods"].join(orders.select("order_id"), "order_id", "left_semi")
-        grants = stored["coupon_grants"].join(touched, "member_id", "left_semi")
-        deliveries = stored["deliveries"].join(touched, "member_id", "left_semi")
-        feedback = stored["feedback"].join(touched, "member_id", "left_semi")
-        fresh = member_tags(members, orders, goods, grants, coupons, deliveries, feedback)
-        write_batch(fresh, batch_id, tags_out)
+        if goods_orders is not None:
+            via_goods = (
+                new_goods.join(goods_orders.select("order_id", "member_id"), "order_id")
+                .where(F.col("member_id").isNotNull())
+                .select("member_id")
+            )
+            direct = direct.unionByName(via_goods)
+        touched = direct.distinct().persist()
+        try:
+            buckets = _buckets(touched, "member_id")
+            members = _stored(spark, store, "members", buckets).join(
+                touched.withColumnRenamed("member_id", "id"), "id", "left_semi"
+            )
+            orders = _stored(spark, store, "shop_orders", buckets).join(touched, "member_id", "left_semi")
+            goods = _stored(spark, store, "order_goods", _buckets(orders, "order_id")).join(
+                orders.select("order_id"), "order_id", "left_semi"
+            )
+            grants = _stored(spark, store, "coupon_grants", buckets).join(touched, "member_id", "left_semi")
+            deliveries = _stored(spark, store, "deliveries", buckets).join(touched, "member_id", "left_semi")
+            feedback = _stored(spark, store, "feedback", buckets).join(touched, "member_id", "left_semi")
+            fresh = member_tags(members, orders, goods, grants, coupons, deliveries, feedback)
+            write_batch(fresh, batch_id, tags_out)
+        finally:
+            touched.unpersist()
     finally:
         batch.unpersist()
 

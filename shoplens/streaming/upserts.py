@@ -37,13 +37,17 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     return reader.parquet(path)
 
 
-def write_batch(batch: DataFrame, batch_id: int, output: str) -> None:
-    """Write one micro-batch as partition ``batch_id`` of ``output``, replacing a replay."""
+def write_batch(batch: DataFrame, batch_id: int, output: str, partition_by: Sequence[str] = ()) -> None:
+    """Write one micro-batch as partition ``batch_id`` of ``output``, replacing a replay.
+
+    ``partition_by`` adds partition columns under the batch (for example a key bucket),
+    so that readers can prune to the partitions they need.
+    """
     (
         batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
+        .partitionBy(*partition_by, BATCH_COLUMN)
         .parquet(output)
     )
 
