@@ -4,8 +4,10 @@ The action stream is first reduced to one row per event (its earliest-received c
 the deduplicating stream of :mod:`shoplens.streaming.jobs`, whose output table is exact
 whatever the order or delay of redeliveries.  Sessions are then cut from the current
 deduplicated events with window functions: per member, events ordered by time start a
-new session when they follow the previous event by more than the gap.  Events that
-arrived more than ``max_delay`` after they happened, or without a member, are left out.
+new session when they follow the previous event by more than the gap.  The cut runs per
+member and day first and joins the day pieces afterwards, so no task holds all events of
+one member.  Events that arrived more than ``max_delay`` after they happened, or without
+a member, are left out.
 
 Spark's streaming ``session_window`` only emits a session once the watermark has passed
 it (``append``) and cannot update sessions (``update`` is not supported for session
@@ -28,22 +30,37 @@ MAX_DELAY_SECONDS = 24 * 3600
 SESSION_COLUMNS = ["member_id", "session_start", "session_end", "events"]
 
 
+def _cut(rows: DataFrame, keys: list[str], start: str, end: str, gap_us: int, label: str) -> DataFrame:
+    """Number the runs of ``rows`` within ``keys``, ordered by ``start``: a run breaks where
+    a row starts more than the gap after the previous row ended."""
+    order = Window.partitionBy(*keys).orderBy(start, end)
+    step = F.timestamp_diff("MICROSECOND", F.lag(end).over(order), F.col(start))
+    breaks = F.when(step.isNull() | (step > gap_us), 1).otherwise(0)
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn(label, F.sum(breaks).over(running))
+
+
 def sessions_from_events(
     events: DataFrame, gap_minutes: int = GAP_MINUTES, max_delay_seconds: int = MAX_DELAY_SECONDS
 ) -> DataFrame:
-    """Sessions of deduplicated events ``(action_id, member_id, ts, received_time)``."""
+    """Sessions of events with one row per ``action_id`` (``member_id``, ``ts``, ``received_time``).
+
+    Events are first cut into pieces within each member and calendar day, so a member with
+    a huge number of events is spread over its days; the pieces (far fewer than events)
+    are then joined across midnight where they lie within the gap of each other.
+    """
+    gap_us = gap_minutes * 60 * 1_000_000
     lag = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_time"))
     kept = events.where(F.col("member_id").isNotNull() & (lag <= F.lit(max_delay_seconds * 1_000_000)))
-    order = Window.partitionBy("member_id").orderBy("ts", "action_id")
-    step = F.timestamp_diff("MICROSECOND", F.lag("ts").over(order), F.col("ts"))
-    starts = kept.withColumn("starts", F.when(step.isNull() | (step > gap_minutes * 60 * 1_000_000), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "session", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    daily = _cut(kept.withColumn("day", F.to_date("ts")), ["member_id", "day"], "ts", "ts", gap_us, "piece")
+    pieces = daily.groupBy("member_id", "day", "piece").agg(
+        F.min("ts").alias("piece_start"), F.max("ts").alias("piece_end"), F.count(F.lit(1)).alias("piece_events")
     )
-    return numbered.groupBy("member_id", "session").agg(
-        F.min("ts").alias("session_start"),
-        F.max("ts").alias("session_end"),
-        F.countDistinct("action_id").alias("events"),
+    joined = _cut(pieces, ["member_id"], "piece_start", "piece_end", gap_us, "session")
+    return joined.groupBy("member_id", "session").agg(
+        F.min("piece_start").alias("session_start"),
+        F.max("piece_end").alias("session_end"),
+        F.sum("piece_events").alias("events"),
     ).select(*SESSION_COLUMNS)
 
 
