@@ -27,6 +27,8 @@ from shoplens.plans.datejobs import log_time_text
 from shoplens.plans.reports import FUNNEL_STAGES
 from shoplens.plans.trends import FREE_CHANNEL, FREE_COUPON_ID
 from shoplens.sources.search_log import parse_search_log
+from shoplens.streaming.sessions import sessions_from_events, write_sessions
+from shoplens.streaming.tags import run_member_tags_stream
 from shoplens.streaming.upserts import read_upserts, start_upserts, stream_table
 
 # Funnel events received more than this long after they happened are ignored.
@@ -211,15 +213,16 @@ def run_stream_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_stream_action_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    from shoplens.streaming.sessions import run_stream_action_sessions as run
-
-    return run(spark, folder)
+    """Sessions of every member's funnel events, cut from the deduplicated action stream."""
+    events = run_stream_action_dedup(spark, folder)
+    output = os.path.join(new_run_folder(spark, "stream_action_sessions"), "sessions")
+    write_sessions(sessions_from_events(events), output)
+    return spark.read.parquet(output)
 
 
 def run_stream_member_tags_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    from shoplens.streaming.tags import run_stream_member_tags_upsert as run
-
-    return run(spark, folder)
+    """The member tag table kept current from streams of all fact tables."""
+    return run_member_tags_stream(spark, folder)
 
 
 # ---- reference SQL (DuckDB dialect): each job's final table equals a batch query -------

@@ -17,12 +17,9 @@ exact event table keeps the result whole.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.workspace import new_run_folder
 
 GAP_MINUTES = 30
 MAX_DELAY_SECONDS = 24 * 3600
@@ -68,13 +65,3 @@ def write_sessions(sessions: DataFrame, output: str) -> str:
     """Write the session table; a rerun replaces it, so no session is written twice."""
     sessions.write.mode("overwrite").parquet(output)
     return output
-
-
-def run_stream_action_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Sessions of every member's funnel events, from the deduplicated action stream."""
-    from shoplens.streaming.jobs import run_stream_action_dedup
-
-    events = run_stream_action_dedup(spark, folder)
-    output = os.path.join(new_run_folder(spark, "stream_action_sessions"), "sessions")
-    write_sessions(sessions_from_events(events), output)
-    return spark.read.parquet(output)

@@ -163,7 +163,7 @@ def read_member_tags_table(spark: SparkSession, tags_out: str) -> DataFrame:
         return spark.createDataFrame([], TAG_SCHEMA)
 
 
-def run_stream_member_tags_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def run_member_tags_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The tag table built by the stream from all fact tables of ``folder``."""
     run = new_run_folder(spark, "stream_member_tags")
     store, tags_out = os.path.join(run, "facts"), os.path.join(run, "tags")

@@ -110,7 +110,7 @@ def _batch_sessions(spark, folder):
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_sessions_equal_batch(request, spark, which):
     folder = request.getfixturevalue(which)
-    got = sessions.run_stream_action_sessions(spark, folder)
+    got = jobs.run_stream_action_sessions(spark, folder)
     assert spark_rows(got) == spark_rows(_batch_sessions(spark, folder))
 
 
@@ -139,7 +139,7 @@ def test_dedup_and_sessions_across_out_of_order_restarts(spark, sf001, scratch):
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_member_tags_stream_equals_batch(request, spark, which):
     folder = request.getfixturevalue(which)
-    got = stream_tags.run_stream_member_tags_upsert(spark, folder)
+    got = jobs.run_stream_member_tags_upsert(spark, folder)
     assert spark_rows(got) == spark_rows(tags.run_member_tags(spark, folder))
 
 
