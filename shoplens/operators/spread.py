@@ -1,10 +1,12 @@
 """Spread a narrow input over the cluster before CPU-heavy per-row work.
 
 A table stored as one large file with one row group is scanned by a single task, so
-per-row parsing (log fields, date layouts, JSON documents) would run on one core however
-large the cluster.  When the scan yields fewer partitions than the session's default
+expensive per-row work (parsing JSON documents) would run on one core however large the
+cluster.  When the scan yields fewer partitions than the session's default
 parallelism, the rows are redistributed round-robin first; a table stored as many files
 already scans in parallel and is left untouched, so large inputs pay no extra shuffle.
+Cheap per-row work is not worth the extra shuffle: measured on the search log, splitting
+fields and parsing date layouts ran faster in the single scan task than after spreading.
 """
 
 from __future__ import annotations

@@ -118,21 +118,21 @@ def approx_heavy_terms(log: DataFrame, share: float = 0.01) -> DataFrame:
 def approx_distinct_searchers(log: DataFrame, k: int = 100, rsd: float = 0.01) -> DataFrame:
     """For the ``k`` most searched terms (exact), an estimate of their distinct users.
 
-    The top ``k`` terms are found first; only their lines then feed a HyperLogLog++
+    The top ``k`` terms are computed first and brought to the driver (``k`` rows, a
+    bound set by the caller); only the lines of those terms then feed a HyperLogLog++
     sketch per term, so sketch memory is bounded by ``k`` and not by the number of
-    distinct terms.  Terms with few users are recounted exactly.  The ``k``-row term
-    list is broadcast: its size is bounded by ``k``.
+    distinct terms.  Terms with few users are recounted exactly.
     """
-    top = hot_terms(log, k).select("term", F.col("count").alias("lines"))
-    lines = valid_terms(log).select("term", log_user().alias("user"))
-    users = approx_distinct_by(
-        lines.join(F.broadcast(top.select("term")), "term", "left_semi"),
-        ["term"],
-        F.when(F.col("user") != "", F.col("user")),
-        "users",
-        rsd,
+    spark = log.sparkSession
+    top = hot_terms(log, k).collect()
+    ranked = spark.createDataFrame([(r["term"], r["count"]) for r in top], "term string, lines bigint")
+    lines = (
+        valid_terms(log)
+        .where(F.col("term").isin([r["term"] for r in top]))
+        .select("term", log_user().alias("user"))
     )
-    return top.join(users, "term", "left").select(
+    users = approx_distinct_by(lines, ["term"], F.when(F.col("user") != "", F.col("user")), "users", rsd)
+    return ranked.join(users, "term", "left").select(
         "term", "lines", F.coalesce("users", F.lit(0)).cast("long").alias("users")
     )
 

@@ -226,6 +226,28 @@ def member_tags(
     return out.select(*TAG_COLUMNS)
 
 
+def tag_coverage(tags: DataFrame) -> DataFrame:
+    """Per tag column, how many members carry the tag and their share of all members.
+
+    One global aggregate over the tag table (partial counts per task), then one row per
+    tag; a falling share points at a broken feed behind that tag.
+    """
+    tag_columns = [c for c in TAG_COLUMNS if c != "member_id"]
+    counts = tags.agg(
+        F.count(F.lit(1)).alias("members"), *[F.count(F.col(c)).alias(c) for c in tag_columns]
+    )
+    stacked = counts.select(
+        "members",
+        F.explode(F.array(*[F.struct(F.lit(c).alias("tag"), F.col(c).alias("tagged")) for c in tag_columns])).alias("t"),
+    )
+    return stacked.select(
+        F.col("t.tag").alias("tag"),
+        F.col("t.tagged").alias("tagged_members"),
+        F.col("members"),
+        F.try_divide(F.col("t.tagged").cast("double"), F.col("members").cast("double")).alias("share"),
+    )
+
+
 TAG_TABLES = ("members", "shop_orders", "order_goods", "coupon_grants", "coupons", "deliveries", "feedback")
 
 
@@ -269,6 +291,10 @@ def run_member_tags(spark: SparkSession, folder: str) -> DataFrame:
     return read_member_tags(spark, folder)
 
 
+def run_tag_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return tag_coverage(read_member_tags(spark, folder))
+
+
 # ---- reference SQL (DuckDB dialect) over the raw tables, used by the tests ------------
 
 TAG_PROFILE_SQL = """
@@ -339,3 +365,19 @@ LEFT JOIN ({TAG_RECHARGE_SQL}) r USING (member_id)
 LEFT JOIN ({TAG_DELIVERY_TIME_SQL}) d USING (member_id)
 LEFT JOIN ({TAG_FEEDBACK_SQL}) f USING (member_id)
 """
+
+TAG_COVERAGE_SQL = f"""
+WITH t AS ({MEMBER_TAGS_SQL})
+SELECT tag, tagged_members, members, tagged_members::DOUBLE / members AS share FROM (
+  SELECT count(*)::BIGINT AS members,
+         count(phone)::BIGINT AS phone, count(sex)::BIGINT AS sex, count(channel)::BIGINT AS channel,
+         count(sub_open_id)::BIGINT AS sub_open_id, count(address)::BIGINT AS address,
+         count(reg_time)::BIGINT AS reg_time, count(order_count)::BIGINT AS order_count,
+         count(order_time)::BIGINT AS order_time, count(order_money)::BIGINT AS order_money,
+         count(fav_goods)::BIGINT AS fav_goods, count(free_coupon_time)::BIGINT AS free_coupon_time,
+         count(coupon_times)::BIGINT AS coupon_times, count(charge_money)::BIGINT AS charge_money,
+         count(over_time)::BIGINT AS over_time, count(feedback)::BIGINT AS feedback
+  FROM t
+) UNPIVOT (tagged_members FOR tag IN (phone, sex, channel, sub_open_id, address, reg_time, order_count,
+  order_time, order_money, fav_goods, free_coupon_time, coupon_times, charge_money, over_time, feedback))
+"""

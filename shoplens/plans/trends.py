@@ -160,6 +160,19 @@ def coupon_reminders(
     )
 
 
+def coupon_grant_repeats(grants: DataFrame) -> DataFrame:
+    """Per grant day: grant rows, and rows recorded again (identical to an earlier row).
+
+    The grant feed sometimes records a grant twice; this measures how often, per day, so
+    that reports counting grant rows can be read with that in mind.  Identical rows are
+    counted with one aggregate over all columns (partially combined in every task).
+    """
+    per_row = grants.groupBy(*grants.columns).agg(F.count(F.lit(1)).alias("n"))
+    return per_row.groupBy(F.to_date("create_time").alias("day")).agg(
+        F.sum("n").cast("long").alias("grants"), F.sum(F.col("n") - 1).cast("long").alias("repeated")
+    )
+
+
 def growth_curve(
     members: DataFrame, orders: DataFrame, as_of: dt.date = AS_OF, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
@@ -236,6 +249,10 @@ def run_coupon_reminders(spark: SparkSession, folder: str, out: str | None = Non
     return deliver_json_lines(coupon_reminders(grants), out or new_run_folder(spark, "coupon_reminders"))
 
 
+def run_coupon_grant_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    return coupon_grant_repeats(*read_tables(spark, folder, "coupon_grants"))
+
+
 def run_growth_curve(spark: SparkSession, folder: str) -> DataFrame:
     return growth_curve(*read_tables(spark, folder, "members", "shop_orders"))
 
@@ -297,3 +314,10 @@ SELECT day,
     WHERE create_time < day + INTERVAL 1 DAY)::DECIMAL(28,2) AS gmv
 FROM days
 """
+
+COUPON_GRANT_REPEATS_SQL = """
+SELECT CAST(create_time AS DATE) AS day, sum(n)::BIGINT AS grants, sum(n - 1)::BIGINT AS repeated FROM (
+  SELECT member_id, coupon_id, coupon_channel, create_time, count(*) AS n
+  FROM coupon_grants GROUP BY ALL
+) GROUP BY 1
+"""

@@ -22,6 +22,8 @@ CASES = [
     ("tag_delivery_time", tags.run_tag_delivery_time, tags.TAG_DELIVERY_TIME_SQL),
     ("tag_feedback", tags.run_tag_feedback, tags.TAG_FEEDBACK_SQL),
     ("member_tags", tags.run_member_tags, tags.MEMBER_TAGS_SQL),
+    ("tag_coverage", tags.run_tag_coverage, tags.TAG_COVERAGE_SQL),
+    ("coupon_grant_repeats", trends.run_coupon_grant_repeats, trends.COUPON_GRANT_REPEATS_SQL),
 ]
 
 
