@@ -105,12 +105,9 @@ def apply_batch(batch: DataFrame, batch_id: int, store: str, tags_out: str, coup
                 .select(F.from_json("row", SCHEMAS[name], EXACT_JSON_OPTIONS).alias("r"))
                 .select("r.*")
             )
-            write_batch(
-                rows.withColumn(BUCKET_COLUMN, bucket_of(_bucket_key(name))),
-                batch_id,
-                os.path.join(store, name),
-                [BUCKET_COLUMN],
-            )
+            bucketed = rows.withColumn(BUCKET_COLUMN, bucket_of(_bucket_key(name)))
+            # One task per bucket writes it, so a batch adds one file per bucket it touches.
+            write_batch(bucketed.repartition(BUCKET_COLUMN), batch_id, os.path.join(store, name), [BUCKET_COLUMN])
         new_goods = batch.where(F.col("source") == "order_goods").select("order_id")
         goods_orders = _stored(spark, store, "shop_orders", list(range(BUCKETS))) if new_goods.take(1) else None
         direct = batch.where(F.col("member_id").isNotNull()).select("member_id")
