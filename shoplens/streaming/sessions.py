@@ -5,8 +5,8 @@ the deduplicating stream of :mod:`shoplens.streaming.jobs`, whose output table i
 whatever the order or delay of redeliveries.  Sessions are then cut from the current
 deduplicated events with window functions: per member, events ordered by time start a
 new session when they follow the previous event by more than the gap.  The cut runs per
-member and day first and joins the day pieces afterwards, so no task holds all events of
-one member.  Events that arrived more than ``max_delay`` after they happened, or without
+member and hour first and joins the hour pieces afterwards, so no task holds all events
+of one member.  Events that arrived more than ``max_delay`` after they happened, or without
 a member, are left out.
 
 Spark's streaming ``session_window`` only emits a session once the watermark has passed
@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.dates import hour_start
+
 
 GAP_MINUTES = 30
 MAX_DELAY_SECONDS = 24 * 3600
@@ -42,15 +44,16 @@ def sessions_from_events(
 ) -> DataFrame:
     """Sessions of events with one row per ``action_id`` (``member_id``, ``ts``, ``received_time``).
 
-    Events are first cut into pieces within each member and calendar day, so a member with
-    a huge number of events is spread over its days; the pieces (far fewer than events)
-    are then joined across midnight where they lie within the gap of each other.
+    Events are first cut into pieces within each member and hour, so a member with a huge
+    number of events is spread over its hours; the pieces (at most one more per hour than
+    there are visits) are then joined across hour boundaries where they lie within the
+    gap of each other.
     """
     gap_us = gap_minutes * 60 * 1_000_000
     lag = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_time"))
     kept = events.where(F.col("member_id").isNotNull() & (lag <= F.lit(max_delay_seconds * 1_000_000)))
-    daily = _cut(kept.withColumn("day", F.to_date("ts")), ["member_id", "day"], "ts", "ts", gap_us, "piece")
-    pieces = daily.groupBy("member_id", "day", "piece").agg(
+    hourly = _cut(kept.withColumn("hour", hour_start("ts")), ["member_id", "hour"], "ts", "ts", gap_us, "piece")
+    pieces = hourly.groupBy("member_id", "hour", "piece").agg(
         F.min("ts").alias("piece_start"), F.max("ts").alias("piece_end"), F.count(F.lit(1)).alias("piece_events")
     )
     joined = _cut(pieces, ["member_id"], "piece_start", "piece_end", gap_us, "session")

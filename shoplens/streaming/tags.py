@@ -140,10 +140,19 @@ def apply_batch(batch: DataFrame, batch_id: int, store: str, tags_out: str, coup
 
 
 def start_member_tags_stream(
-    spark: SparkSession, folder: str, coupons: DataFrame, store: str, tags_out: str, checkpoint: str,
-    available_now: bool = True, processing_time: str | None = None,
+    spark: SparkSession,
+    folder: str,
+    coupons: DataFrame,
+    store: str,
+    tags_out: str,
+    checkpoint: str,
+    processing_time: str | None = None,
 ):
-    """Start the tag-table stream over the fact tables of ``folder``."""
+    """Start the tag-table stream over the fact tables of ``folder``.
+
+    By default it processes everything available and stops; pass ``processing_time``
+    (e.g. ``"1 minute"``) to keep it running.
+    """
     envelopes = change_envelopes({name: stream_table(spark, folder, name) for name in FACT_TABLES})
     writer = envelopes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda b, i: apply_batch(b, i, store, tags_out, coupons)

@@ -57,7 +57,6 @@ def start_upserts(
     output: str,
     checkpoint: str,
     name: str | None = None,
-    available_now: bool = True,
     processing_time: str | None = None,
     transform: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> StreamingQuery:
