@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.functions.text import action_stage, is_missing
+from shoplens.functions.text import MISSING_TEXT, action_stage, is_missing
 from shoplens.sources.tables import read_tables
 
 COMPLETED_STATUS = 2
@@ -31,14 +31,27 @@ def member_channel_breakdown(members: DataFrame) -> DataFrame:
     return members.groupBy("member_channel").agg(F.count(F.lit(1)).alias("channel_count"))
 
 
-def member_subscription_split(members: DataFrame) -> DataFrame:
+def _missing_rule(column: str, as_written: bool):
+    """(missing, present) predicates for a text column.
+
+    By default both NULL and the text ``'null'`` are missing.  ``as_written`` keeps the
+    legacy rule, which compared with the text only: NULL is then in neither bucket.
+    """
+    if as_written:
+        return F.col(column) == MISSING_TEXT, F.col(column) != MISSING_TEXT
+    missing = is_missing(column)
+    return missing, ~missing
+
+
+def member_subscription_split(members: DataFrame, as_written: bool = False) -> DataFrame:
     """Members who follow the shop's official account, and who do not.
 
-    ``mp_open_id`` is missing when NULL or the text ``'null'``; an empty text counts as present.
+    ``mp_open_id`` is missing when NULL or the text ``'null'``; an empty text counts as
+    present.  With ``as_written`` only the text ``'null'`` is missing and NULL counts nowhere.
     """
-    missing = is_missing("mp_open_id")
+    missing, present_ = _missing_rule("mp_open_id", as_written)
     return members.agg(
-        F.count(F.when(~missing, F.lit(1))).alias("mp_sub_count"),
+        F.count(F.when(present_, F.lit(1))).alias("mp_sub_count"),
         F.count(F.when(missing, F.lit(1))).alias("un_sub_count"),
     )
 
@@ -50,17 +63,18 @@ def _orders_per_member(orders: DataFrame, status: int | None = None) -> DataFram
     return rows.groupBy("member_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def member_heat(members: DataFrame, orders: DataFrame, grants: DataFrame) -> DataFrame:
+def member_heat(members: DataFrame, orders: DataFrame, grants: DataFrame, as_written: bool = False) -> DataFrame:
     """One row of overlapping engagement counts.
 
     ``reg``: members without a phone (NULL or ``'null'``); ``complete``: the others;
     ``ordered``: buyers with exactly one order of any status; ``order_again``: buyers with
     two or more; ``coupon``: distinct members holding any coupon grant.  Order and grant
-    members need not exist in ``members``.
+    members need not exist in ``members``.  With ``as_written`` only the text ``'null'``
+    marks a missing phone and a NULL phone counts in neither ``reg`` nor ``complete``.
     """
-    profile = members.select(
-        F.lit("m").alias("src"), is_missing("phone").cast("int").alias("flag"), F.lit(None).cast("long").alias("n")
-    )
+    missing, present_ = _missing_rule("phone", as_written)
+    flag = F.when(missing, 1).when(present_, 0)
+    profile = members.select(F.lit("m").alias("src"), flag.alias("flag"), F.lit(None).cast("long").alias("n"))
     buyers = _orders_per_member(orders).select(F.lit("o").alias("src"), F.lit(None).cast("int").alias("flag"), "n")
     holders = (
         grants.where(F.col("member_id").isNotNull())

@@ -75,27 +75,42 @@ def _with_member(df: DataFrame) -> DataFrame:
     return df.where(F.col("member_id").isNotNull())
 
 
-def tag_profile(members: DataFrame) -> DataFrame:
-    """Profile tags: missing-marker texts become NULL, registration time becomes a day."""
+def tag_profile(members: DataFrame, as_written: bool = False) -> DataFrame:
+    """Profile tags: missing-marker texts become NULL, registration time becomes a day.
+
+    ``as_written`` keeps the legacy rule: the marker text is exported unchanged.
+    """
+    text = (lambda c: F.col(c)) if as_written else present
     return members.select(
         F.col("id").alias("member_id"),
-        present("phone").alias("phone"),
+        text("phone").alias("phone"),
         "sex",
         F.col("member_channel").alias("channel"),
-        present("mp_open_id").alias("sub_open_id"),
+        text("mp_open_id").alias("sub_open_id"),
         F.col("address_default_id").alias("address"),
         F.to_date("create_time").alias("reg_time"),
     )
 
 
-def tag_orders(orders: DataFrame, goods: DataFrame) -> DataFrame:
+def tag_orders(orders: DataFrame, goods: DataFrame, as_written: bool = False) -> DataFrame:
     """Order tags per buyer, orders of any status.
 
     Counts and money come from the orders alone, so an order with several goods lines
     is counted and charged once.  ``fav_goods`` is the ascending distinct commodities of
     the buyer's orders, ``[]`` for a buyer whose orders have no lines.
+
+    ``as_written`` keeps the legacy rule: counts and sums run after joining the goods
+    lines, so an order with n lines is counted and charged n times.
     """
     buyers = _with_member(orders)
+    if as_written:
+        lines = buyers.join(goods.select("order_id", "commodity_id"), "order_id", "left")
+        return lines.groupBy("member_id").agg(
+            F.to_date(F.max("create_time")).alias("order_time"),
+            F.count(F.lit(1)).alias("order_count"),
+            F.sort_array(F.collect_set("commodity_id")).alias("fav_goods"),
+            F.sum("pay_price").cast(T.DecimalType(28, 2)).alias("order_money"),
+        )
     stats = buyers.groupBy("member_id").agg(
         F.to_date(F.max("create_time")).alias("order_time"),
         F.count(F.lit(1)).alias("order_count"),
@@ -118,8 +133,17 @@ def tag_orders(orders: DataFrame, goods: DataFrame) -> DataFrame:
     )
 
 
-def tag_free_coupon(grants: DataFrame, free_coupon_id: int = FREE_COUPON_ID) -> DataFrame:
-    """Day of each member's earliest grant of the free coupon, any channel."""
+def tag_free_coupon(grants: DataFrame, free_coupon_id: int = FREE_COUPON_ID, as_written: bool = False) -> DataFrame:
+    """Day of each member's earliest grant of the free coupon, any channel.
+
+    ``as_written`` keeps the legacy rule: one row per such grant.
+    """
+    if as_written:
+        return (
+            _with_member(grants)
+            .where(F.col("coupon_id") == free_coupon_id)
+            .select("member_id", F.to_date("create_time").alias("free_coupon_time"))
+        )
     return (
         _with_member(grants)
         .where(F.col("coupon_id") == free_coupon_id)
@@ -179,12 +203,20 @@ def tag_recharge(
     )
 
 
-def tag_delivery_time(deliveries: DataFrame) -> DataFrame:
+def tag_delivery_time(deliveries: DataFrame, as_written: bool = False) -> DataFrame:
     """Seconds from pickup to arrival of each member's latest-picked complete delivery.
 
     Ties on pickup go to the later arrival; both times are cut to the second.  Negative
     when arrival is recorded before pickup; NULL when no delivery has both times.
+
+    ``as_written`` keeps the legacy rule: the latest pickup is subtracted from the latest
+    arrival over all of the member's deliveries; the two can come from different
+    deliveries.
     """
+    if as_written:
+        return deliveries.groupBy("member_id").agg(
+            (whole_seconds(F.max("arrive_time")) - whole_seconds(F.max("pick_time"))).alias("over_time")
+        )
     complete = F.col("pick_time").isNotNull() & F.col("arrive_time").isNotNull()
     latest = deliveries.groupBy("member_id").agg(
         F.max(F.when(complete, F.struct("pick_time", "arrive_time"))).alias("d")
@@ -195,8 +227,14 @@ def tag_delivery_time(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def tag_feedback(feedback: DataFrame) -> DataFrame:
-    """Type of each member's highest-id feedback entry, even when that type is NULL."""
+def tag_feedback(feedback: DataFrame, as_written: bool = False) -> DataFrame:
+    """Type of each member's highest-id feedback entry, even when that type is NULL.
+
+    ``as_written`` keeps the legacy rule, which returned every feedback row of members
+    with feedback.
+    """
+    if as_written:
+        return _with_member(feedback).select("member_id", F.col("feedback_type").alias("feedback"))
     return _with_member(feedback).groupBy("member_id").agg(F.max_by("feedback_type", "id").alias("feedback"))
 
 
@@ -208,19 +246,22 @@ def member_tags(
     coupons: DataFrame,
     deliveries: DataFrame,
     feedback: DataFrame,
+    as_written: bool = False,
 ) -> DataFrame:
     """One row per member with all 16 tags; a tag without facts is NULL.
 
     Facts about member ids absent from ``members`` are dropped by the left joins.
+    ``as_written`` builds the table from the legacy variants of the parts, so a member has
+    one row per combination of free grants and feedback rows.
     """
-    out = tag_profile(members)
+    out = tag_profile(members, as_written)
     for part in (
-        tag_orders(orders, goods),
-        tag_free_coupon(grants),
+        tag_orders(orders, goods, as_written),
+        tag_free_coupon(grants, as_written=as_written),
         tag_coupon_dates(grants),
         tag_recharge(grants, coupons),
-        tag_delivery_time(deliveries),
-        tag_feedback(feedback),
+        tag_delivery_time(deliveries, as_written),
+        tag_feedback(feedback, as_written),
     ):
         out = out.join(part, "member_id", "left")
     return out.select(*TAG_COLUMNS)

@@ -119,9 +119,12 @@ def week_over_week(series: DataFrame, as_of: dt.date = AS_OF, period_days: int =
     )
 
 
-def _valid_grants(grants: DataFrame, as_of: dt.date, validity_days: int) -> DataFrame:
+def _valid_grants(grants: DataFrame, as_of: dt.date, validity_days: int, as_written: bool = False) -> DataFrame:
     end = as_of + dt.timedelta(days=1)
     start = end - dt.timedelta(days=validity_days)
+    if as_written:
+        # The legacy rule had no upper bound, so grants dated after as_of count too.
+        return grants.where(F.col("member_id").isNotNull() & (F.col("create_time") >= ntz(start)))
     return grants.where(F.col("member_id").isNotNull() & in_range("create_time", start, end))
 
 
@@ -131,14 +134,16 @@ def free_coupon_reminders(
     validity_days: int = VALIDITY_DAYS,
     free_coupon_id: int = FREE_COUPON_ID,
     free_channel: int = FREE_CHANNEL,
+    as_written: bool = False,
 ) -> DataFrame:
     """Free coupons given away per grant day that are still valid on ``as_of``.
 
     Grants of the free coupon through the give-away channel, with a member, dated in
     ``[as_of + 1 day - validity, as_of + 1 day)``.  Every grant row counts, repeats included.
+    ``as_written`` keeps the legacy rule, which had no upper bound.
     """
     return (
-        _valid_grants(grants, as_of, validity_days)
+        _valid_grants(grants, as_of, validity_days, as_written)
         .where((F.col("coupon_id") == free_coupon_id) & (F.col("coupon_channel") == free_channel))
         .groupBy(_day())
         .agg(F.count(F.lit(1)).alias("free_count"))
@@ -150,10 +155,14 @@ def coupon_reminders(
     as_of: dt.date = AS_OF,
     validity_days: int = VALIDITY_DAYS,
     free_coupon_id: int = FREE_COUPON_ID,
+    as_written: bool = False,
 ) -> DataFrame:
-    """Grants of every coupon but the free one per grant day, still valid on ``as_of``."""
+    """Grants of every coupon but the free one per grant day, still valid on ``as_of``.
+
+    ``as_written`` keeps the legacy rule, which had no upper bound.
+    """
     return (
-        _valid_grants(grants, as_of, validity_days)
+        _valid_grants(grants, as_of, validity_days, as_written)
         .where(F.col("coupon_id") != free_coupon_id)
         .groupBy(_day())
         .agg(F.count(F.lit(1)).alias("coupon_count"))
@@ -173,6 +182,53 @@ def coupon_grant_repeats(grants: DataFrame) -> DataFrame:
     )
 
 
+def growth_curve_as_written(
+    members: DataFrame, orders: DataFrame, as_of: dt.date = AS_OF, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """The growth curve by the legacy rule.
+
+    Days from ``as_of - lookback`` on with no upper bound; ``member_count`` and
+    ``order_count`` are the day's highest member id and order id (standing in for running
+    counts); only days with both registrations and orders appear (an inner join), so the
+    GMV of other days never enters the running total, which starts from all orders
+    before the first day.  A NULL price counts as 0.
+    """
+    start = as_of - dt.timedelta(days=lookback_days)
+    zero = F.lit(0).cast("decimal(18,2)")
+    regs = (
+        members.where(F.col("create_time") >= ntz(start))
+        .groupBy(_day())
+        .agg(F.count(F.lit(1)).alias("reg_count"), F.max("id").alias("member_count"))
+    )
+    sales = (
+        orders.where(F.col("create_time") >= ntz(start))
+        .groupBy(_day())
+        .agg(F.max("order_id").alias("order_count"), F.sum(F.coalesce("origin_price", zero)).alias("value"))
+    )
+    opening = orders.where(F.col("create_time") < ntz(start)).agg(
+        F.lit(start - dt.timedelta(days=1)).cast("date").alias("day"),
+        F.lit(None).cast("long").alias("reg_count"),
+        F.lit(None).cast("long").alias("member_count"),
+        F.lit(None).cast("long").alias("order_count"),
+        F.coalesce(F.sum(F.coalesce("origin_price", zero)), zero).alias("value"),
+    )
+    # The opening total is one more row before the first day; the running sum over the
+    # days (a few rows) starts from it.
+    series = regs.join(sales, "day").select("day", "reg_count", "member_count", "order_count", "value")
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        series.unionByName(opening)
+        .select(
+            "day",
+            F.col("reg_count").cast("long").alias("reg_count"),
+            F.col("member_count").cast("long").alias("member_count"),
+            F.col("order_count").cast("long").alias("order_count"),
+            F.sum("value").over(running).cast("decimal(28,2)").alias("gmv"),
+        )
+        .where(F.col("day") >= date_lit(start))
+    )
+
+
 def growth_curve(
     members: DataFrame, orders: DataFrame, as_of: dt.date = AS_OF, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:

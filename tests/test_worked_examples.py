@@ -150,3 +150,34 @@ def test_tags_ignore_unknown_members_and_null_members(spark, shop):
         s["deliveries"], s["feedback"],
     )
     assert out.count() == 5 and out.select("member_id").distinct().count() == 5
+
+
+def test_as_written_reports(shop):
+    m, o, g = shop["members"], shop["shop_orders"], shop["coupon_grants"]
+    assert rows(reports.member_subscription_split(m, as_written=True)) == [(2, 2)]
+    assert rows(reports.member_heat(m, o, g, as_written=True)) == [(1, 3, 1, 2, 3)]
+    assert rows(trends.coupon_reminders(g, as_written=True)) == [(D("2019-11-24"), 2), (D("2019-12-01"), 1)]
+    assert rows(trends.free_coupon_reminders(g, as_written=True)) == [(D("2019-11-23"), 1)]
+    curve = rows(trends.growth_curve_as_written(m, o))
+    assert curve == [
+        (D("2019-11-22"), 1, 3, 2, Decimal("150.00")),
+        (D("2019-11-23"), 1, 4, 3, Decimal("180.00")),
+        (D("2019-11-30"), 1, 7, 6, Decimal("190.00")),
+    ]
+
+
+def test_as_written_tags(shop):
+    s = shop
+    t = {r.member_id: r for r in tags.tag_orders(s["shop_orders"], s["order_goods"], as_written=True).collect()}
+    assert (t[1].order_count, t[1].order_money) == (3, Decimal("220.00"))
+    assert rows(tags.tag_free_coupon(s["coupon_grants"], as_written=True)) == [
+        (1, D("2019-11-22")), (1, D("2019-11-23")), (2, D("2019-11-25"))
+    ]
+    assert dict(rows(tags.tag_delivery_time(s["deliveries"], as_written=True))) == {1: -516600, 2: 2700}
+    assert sorted(rows(tags.tag_feedback(s["feedback"], as_written=True))) == [(1, 1), (1, 3), (2, 2)]
+    assert rows(tags.tag_profile(s["members"], as_written=True))[1][1] == "null"
+    wide = tags.member_tags(
+        s["members"], s["shop_orders"], s["order_goods"], s["coupon_grants"], s["coupons"], s["deliveries"],
+        s["feedback"], as_written=True,
+    ).collect()
+    assert len(wide) == 8 and sum(1 for r in wide if r.member_id == 1) == 4
