@@ -63,6 +63,7 @@ def test_audience_search_sql_and_brute_force(request, spark, which):
 
 
 def test_audience_search_worked_example(spark):
+    # Made-up user documents for the test, with a truncated and a non-object body.
     rows = [
         ("a", '{"name": "Jack", "age": 18}'),
         ("b", '{"name": "Eric", "age": 28}'),
@@ -108,6 +109,7 @@ def test_audience_from_tags_is_a_filter_of_tags(spark, sf001):
 
 
 def test_select_audience_words_ranges_contains(spark):
+    # Made-up rows for the test.
     df = spark.createDataFrame(
         [(1, "green tea shop", 5, [1, 2]), (2, "Coffee", 50, [3]), (3, None, None, None)],
         "id long, note string, n int, goods array<bigint>",

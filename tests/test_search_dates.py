@@ -206,6 +206,8 @@ def test_hot_terms_text_folder_and_observation(spark, scratch):
     from shoplens.sources.search_log import read_search_log
 
     folder = f"{scratch}/log"
+    # Made-up log lines for the test: a repeated term with an extra field, case variants,
+    # an empty query and a line without fields.
     lines = ["t1\tu1\ttea", "t2\tu2\ttea\textra", "t3\tu1\tgreen tea", "t4\tu3\tTea", "t5\tu3\t", "broken"]
     spark.createDataFrame([(x,) for x in lines], "value string").coalesce(2).write.text(folder)
     obs = Observation("log")
