@@ -107,6 +107,14 @@ def audience_from_tags(tags: DataFrame, **conditions) -> DataFrame:
     return select_audience(tags, **conditions)
 
 
+def export_tags(
+    tags: DataFrame, target: str, fmt: str = "json", options: dict[str, str] | None = None
+) -> DataFrame:
+    """Write the tag table as one document per member (document id ``member_id``) to an
+    index or folder, and return the documents read back after checking them."""
+    return write_documents_checked(tags, target, "member_id", TAG_SCHEMA, fmt, options)
+
+
 # ---- runners over a folder of tables -------------------------------------------------
 
 
@@ -128,9 +136,7 @@ def run_write_user_docs(spark: SparkSession, folder: str, target: str | None = N
 
 def run_member_tags_export(spark: SparkSession, folder: str, target: str | None = None, fmt: str = "json") -> DataFrame:
     """Build the tag table, write one document per member and return the documents read back."""
-    return write_documents_checked(
-        read_member_tags(spark, folder), target or new_run_folder(spark, "member_tags"), "member_id", TAG_SCHEMA, fmt
-    )
+    return export_tags(read_member_tags(spark, folder), target or new_run_folder(spark, "member_tags"), fmt)
 
 
 def run_audience_from_tags(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,6 +56,25 @@ def read_documents(
     return reader.load(target)
 
 
+def decode_documents(docs: DataFrame, schema: T.StructType, body: str = "body", id_column: str = "doc_id") -> DataFrame:
+    """Loose JSON documents as typed records: ``id_column`` plus the fields of ``schema``.
+
+    Fields that are absent or do not fit their type are NULL; a body that is not JSON
+    gives a row of NULL fields instead of failing the job.
+    """
+    parsed = F.from_json(F.col(body), schema, {"mode": "PERMISSIVE"})
+    return docs.select(F.col(id_column), parsed.alias("__doc")).select(id_column, "__doc.*")
+
+
+def search_documents(docs: DataFrame, condition, id_column: str = "doc_id") -> DataFrame:
+    """Documents meeting ``condition`` (a Column predicate) as ``(id, json)`` pairs, the
+    JSON being the whole document row."""
+    fields = [c for c in docs.columns if c != id_column]
+    return docs.where(condition).select(
+        F.col(id_column), F.to_json(F.struct(*[F.col(c) for c in fields])).alias("json")
+    )
+
+
 def _fingerprint_columns(columns: list[str]):
     h = F.pmod(F.xxhash64(*[F.col(c) for c in columns]), F.lit(2**31))
     return [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(h), F.lit(0)).alias("checksum")]

@@ -22,8 +22,8 @@ EXACT_JSON_OPTIONS = {
 }
 
 
-def json_lines(df: DataFrame) -> DataFrame:
-    """One JSON text per row in column ``value``; NULL fields are left out of the object."""
+def report_json(df: DataFrame) -> DataFrame:
+    """One JSON object text per report row in column ``value``; NULL fields are left out."""
     return df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("value"))
 
 

@@ -138,3 +138,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """Read several tables at once, in the order given."""
     return [read_table(spark, folder, n) for n in names]
+
+
+def load_tables(spark: SparkSession, folder: str, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """All (or the named) shop tables of ``folder`` by name, each checked against its schema."""
+    return {name: read_table(spark, folder, name) for name in (names or list(SCHEMAS))}

@@ -122,3 +122,29 @@ def test_select_audience_words_ranges_contains(spark):
     assert pick(contains={"goods": 3}) == [2]
     assert pick(words={"note": "tea"}, ranges={"n": (40, 60)}) == [1, 2]
     assert pick(words={"note": "tea"}, ranges={"n": (40, 60)}, match="all") == []
+
+
+def test_document_helpers(spark, scratch):
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StructType
+
+    from shoplens.sources.documents import decode_documents, read_documents, search_documents, write_documents
+    from shoplens.sources.sinks import report_json
+
+    # Made-up documents for the test, one of them truncated.
+    docs = spark.createDataFrame(
+        [("a", '{"name": "Ann", "age": 30}'), ("b", '{"name": "Bo", "age": "x"}'), ("c", '{"name": "Cy"')],
+        "doc_id string, body string",
+    )
+    fields = StructType(audience.USER_SCHEMA.fields[1:])
+    typed = {r.doc_id: (r.name, r.age) for r in decode_documents(docs, fields).collect()}
+    assert typed["a"] == ("Ann", 30) and typed["c"] == (None, None)
+    records = spark.createDataFrame([("a", "Ann", 30), ("b", "Bo", None)], audience.USER_SCHEMA)
+    target = f"{scratch}/docs"
+    write_documents(records, target, "doc_id")
+    write_documents(records, target, "doc_id")
+    back = read_documents(spark, target, audience.USER_SCHEMA)
+    assert sorted(tuple(r) for r in back.collect()) == [("a", "Ann", 30), ("b", "Bo", None)]
+    found = search_documents(back, F.col("age") >= 18).collect()
+    assert [(r.doc_id, r.json) for r in found] == [("a", '{"name":"Ann","age":30}')]
+    assert report_json(records).orderBy("value").first().value == '{"doc_id":"a","name":"Ann","age":30}'
