@@ -21,13 +21,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, configured on first use."""
     sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getConf().get(CHECKPOINT_SETTING, None)
+    if not configured and sc.getCheckpointDir():
+        # Set on the context directly (SparkContext.setCheckpointDir) rather than as a setting.
+        return sc.getCheckpointDir()
     if configured:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured
     if sc.master.startswith("local"):
         folder = tempfile.mkdtemp(prefix="shoplens-")
-        spark.conf.set(CHECKPOINT_SETTING, folder)
         sc.setCheckpointDir(folder)
         return folder
     raise RuntimeError(

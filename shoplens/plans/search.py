@@ -20,8 +20,8 @@ from shoplens.functions import dates as D
 from shoplens.operators.distinct import approx_distinct_by
 from shoplens.plans.datejobs import log_time_text
 from shoplens.plans.trends import AS_OF, date_lit
-from shoplens.sources.search_log import log_user, parse_search_log
-from shoplens.sources.tables import read_tables
+from shoplens.sources.search_log import log_user, parse_search_log, read_search_log
+from shoplens.sources.tables import table_path
 
 TOP_K = 10
 
@@ -141,8 +141,7 @@ def approx_distinct_searchers(log: DataFrame, k: int = 100, rsd: float = 0.01) -
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    (log,) = read_tables(spark, folder, "search_log")
-    return log
+    return read_search_log(spark, table_path(folder, "search_log"), fmt="parquet")
 
 
 def run_parse_search_log(spark: SparkSession, folder: str) -> DataFrame:
