@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import dates as D
 from shoplens.operators.distinct import approx_distinct_by
+from shoplens.operators.workspace import checkpoint_root
 from shoplens.plans.datejobs import log_time_text
 from shoplens.plans.trends import AS_OF, date_lit
 from shoplens.sources.search_log import log_user, parse_search_log, read_search_log
@@ -108,10 +109,13 @@ def approx_heavy_terms(log: DataFrame, share: float = 0.01) -> DataFrame:
     """Terms that make up at least ``share`` of the valid lines, with their counts.
 
     Counts are exact (a hash aggregate is as cheap as a sketch here and needs no error
-    budget); the number of valid lines is one scalar aggregate computed first.
+    budget).  The per-term counts are checkpointed to the shared checkpoint folder, so the
+    log is scanned once: the number of valid lines is the sum of the counts, and the
+    threshold filter reads the checkpointed counts.
     """
-    counts = term_counts(log)
-    total = valid_terms(log).agg(F.count(F.lit(1))).first()[0]
+    checkpoint_root(log.sparkSession)
+    counts = term_counts(log).checkpoint(eager=True)
+    total = counts.agg(F.sum("count")).first()[0] or 0
     return counts.where(F.col("count") >= F.lit(share * total))
 
 
