@@ -13,8 +13,8 @@ in ``foreachBatch``:
    tag table as partition ``batch_id=N``.
 
 The raw store is partitioned by a hash bucket of the member id (the order id for goods
-lines), so step 3 reads only the buckets of the touched members; only goods lines
-arriving on their own make a batch look up orders in every bucket.
+lines), so step 3 reads only the buckets of the touched members; an index of order id
+to member, bucketed by order id, lets goods lines find their member the same way.
 
 Facts that arrive before their member are stored and applied when the member arrives,
 because the member's arrival touches it.  Coupons are a fixed lookup table.  The
@@ -69,6 +69,7 @@ def change_envelopes(streams: dict[str, DataFrame]) -> DataFrame:
 # goods lines), so a micro-batch reads only the buckets of the members it touches.
 BUCKETS = 32
 BUCKET_COLUMN = "bucket"
+ORDER_INDEX = "order_index"
 
 
 def bucket_of(key: str) -> Column:
@@ -79,14 +80,19 @@ def _bucket_key(name: str) -> str:
     return "order_id" if name == "order_goods" else _MEMBER_COLUMN[name]
 
 
-def _stored(spark: SparkSession, store: str, name: str, buckets: list[int]) -> DataFrame:
-    """Stored rows of table ``name`` in the given buckets."""
-    schema = SCHEMAS[name]
+def _read_store(spark: SparkSession, path: str, buckets: list[int], schema) -> DataFrame:
+    """Rows of a bucketed store in the given buckets (partition pruning on the bucket)."""
+    columns = spark.createDataFrame([], schema).columns
     try:
-        rows = spark.read.parquet(os.path.join(store, name))
+        rows = spark.read.parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    return rows.where(F.col(BUCKET_COLUMN).isin(buckets)).select(*schema.fieldNames())
+    return rows.where(F.col(BUCKET_COLUMN).isin(buckets)).select(*columns)
+
+
+def _stored(spark: SparkSession, store: str, name: str, buckets: list[int]) -> DataFrame:
+    """Stored rows of table ``name`` in the given buckets."""
+    return _read_store(spark, os.path.join(store, name), buckets, SCHEMAS[name])
 
 
 def _buckets(keys: DataFrame, key: str) -> list[int]:
@@ -108,12 +114,19 @@ def apply_batch(batch: DataFrame, batch_id: int, store: str, tags_out: str, coup
             bucketed = rows.withColumn(BUCKET_COLUMN, bucket_of(_bucket_key(name)))
             # One task per bucket writes it, so a batch adds one file per bucket it touches.
             write_batch(bucketed.repartition(BUCKET_COLUMN), batch_id, os.path.join(store, name), [BUCKET_COLUMN])
+        # Orders are also indexed by a bucket of the order id, so goods lines can find
+        # their member by reading only the buckets of their own order ids.
+        order_index = batch.where((F.col("source") == "shop_orders") & F.col("order_id").isNotNull()).select(
+            "order_id", "member_id", bucket_of("order_id").alias(BUCKET_COLUMN)
+        )
+        write_batch(order_index.repartition(BUCKET_COLUMN), batch_id, os.path.join(store, ORDER_INDEX), [BUCKET_COLUMN])
         new_goods = batch.where(F.col("source") == "order_goods").select("order_id")
-        goods_orders = _stored(spark, store, "shop_orders", list(range(BUCKETS))) if new_goods.take(1) else None
         direct = batch.where(F.col("member_id").isNotNull()).select("member_id")
-        if goods_orders is not None:
+        goods_buckets = _buckets(new_goods, "order_id")
+        if goods_buckets:
+            owners = _read_store(spark, os.path.join(store, ORDER_INDEX), goods_buckets, "order_id bigint, member_id bigint")
             via_goods = (
-                new_goods.join(goods_orders.select("order_id", "member_id"), "order_id")
+                new_goods.join(owners, "order_id")
                 .where(F.col("member_id").isNotNull())
                 .select("member_id")
             )
