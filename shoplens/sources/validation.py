@@ -4,8 +4,9 @@ Each table is read with its declared schema (a mismatch stops the job before any
 read).  Rows whose non-null references find no match (an order of an unknown member, a
 goods line of an unknown order, a grant of an unknown coupon) are written to a
 quarantine folder per table.  The counts of rows, NULL keys and orphans are observed
-while the quarantine is written, so they cost no extra pass; repeated rows of all tables
-are counted together in one aggregate over the full rows.
+while the quarantine is written, so they cost no extra pass; tables without references
+are counted together in one job, and repeated rows of all tables in one aggregate over
+the full rows.
 """
 
 from __future__ import annotations
@@ -86,8 +87,12 @@ def validate_tables(tables: dict[str, DataFrame], quarantine: str) -> DataFrame:
     """One row of counts per table; orphan rows are written under ``quarantine/<table>``."""
     spark = next(iter(tables.values())).sparkSession
     repeats = repeated_rows(tables)
-    rows = []
+    counts: dict[str, tuple[int, int, int]] = {}
+    plain = []
     for name, df in tables.items():
+        if not REFERENCES.get(name):
+            plain.append(name)
+            continue
         flagged = orphan_flag(df, name, tables)
         obs = Observation()
         observed = flagged.observe(
@@ -103,7 +108,22 @@ def validate_tables(tables: dict[str, DataFrame], quarantine: str) -> DataFrame:
             .parquet(os.path.join(quarantine, name))
         )
         m = obs.get
-        rows.append((name, int(m["rows"]), repeats[name], int(m["null_keys"]), int(m["orphans"])))
+        counts[name] = (int(m["rows"]), int(m["null_keys"]), int(m["orphans"]))
+    if plain:
+        # Tables without references have no orphans to set aside: count them in one job.
+        stacked = None
+        for name in plain:
+            part = tables[name].select(F.lit(name).alias("t"), F.col(KEYS[name]).isNull().alias("null_key"))
+            stacked = part if stacked is None else stacked.unionByName(part)
+        per_table = stacked.groupBy("t").agg(
+            F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("null_key"), 1)).alias("k")
+        )
+        for r in per_table.collect():
+            counts[r.t] = (int(r.n), int(r.k), 0)
+    rows = []
+    for name in tables:
+        n, null_keys, orphans = counts.get(name, (0, 0, 0))
+        rows.append((name, n, repeats[name], null_keys, orphans))
     return spark.createDataFrame(rows, VALIDATION_SCHEMA)
 
 
