@@ -1,8 +1,8 @@
 """The member tag table kept current from streams of every fact table.
 
 Each fact table is read as a stream; one query unions them into change envelopes
-(source table, member id, order id and the row as JSON) and handles every micro-batch
-in ``foreachBatch``:
+(source table, touched member and the row's own typed columns) and handles every
+micro-batch in ``foreachBatch``:
 
 1. the batch's rows are appended to a raw store per table (partition ``batch_id=N``,
    replaced if the batch is replayed after a failure);
@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.workspace import new_run_folder
 from shoplens.plans.tags import TAG_COLUMNS, TAG_SCHEMA, member_tags
-from shoplens.sources.sinks import EXACT_JSON_OPTIONS
 from shoplens.sources.tables import SCHEMAS, read_table
 from shoplens.streaming.upserts import BATCH_COLUMN, read_upserts, stream_table, write_batch
 
@@ -45,26 +44,40 @@ _MEMBER_COLUMN = {
 }
 
 
+def _field(table: str, column: str) -> str:
+    return f"{table}__{column}"
+
+
 def change_envelopes(streams: dict[str, DataFrame]) -> DataFrame:
-    """All fact streams as one stream of ``(source, member_id, order_id, row)`` changes."""
+    """All fact streams as one stream of changes.
+
+    Each row carries its ``source`` table, the member it touches (``touched``, NULL for
+    goods lines) and its own columns under table-prefixed names; the other tables'
+    columns are NULL.  The rows stay typed, so nothing is serialised on the way.
+    """
     parts = []
     for name, df in streams.items():
         member = F.col(_MEMBER_COLUMN[name]) if name in _MEMBER_COLUMN else F.lit(None).cast("long")
-        order = F.col("order_id") if "order_id" in df.columns else F.lit(None).cast("long")
         parts.append(
             df.select(
                 F.lit(name).alias("source"),
-                member.alias("member_id"),
-                order.alias("order_id"),
-                F.to_json(F.struct(*df.columns), EXACT_JSON_OPTIONS).alias("row"),
+                member.alias("touched"),
+                *[F.col(c).alias(_field(name, c)) for c in df.columns],
             )
         )
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        out = out.unionByName(p, allowMissingColumns=True)
     return out
 
 
+def _rows_of(batch: DataFrame, name: str) -> DataFrame:
+    """The rows of table ``name`` in a batch of change envelopes, with their own columns."""
+    return batch.where(F.col("source") == name).select(
+        *[F.col(_field(name, c)).alias(c) for c in SCHEMAS[name].fieldNames()]
+    )
+
+
 # The fact store is partitioned by a hash bucket of the member id (of the order id for
 # goods lines), so a micro-batch reads only the buckets of the members it touches.
 BUCKETS = 32
@@ -106,22 +119,19 @@ def apply_batch(batch: DataFrame, batch_id: int, store: str, tags_out: str, coup
     batch = batch.persist()
     try:
         for name in FACT_TABLES:
-            rows = (
-                batch.where(F.col("source") == name)
-                .select(F.from_json("row", SCHEMAS[name], EXACT_JSON_OPTIONS).alias("r"))
-                .select("r.*")
-            )
-            bucketed = rows.withColumn(BUCKET_COLUMN, bucket_of(_bucket_key(name)))
+            bucketed = _rows_of(batch, name).withColumn(BUCKET_COLUMN, bucket_of(_bucket_key(name)))
             # One task per bucket writes it, so a batch adds one file per bucket it touches.
             write_batch(bucketed.repartition(BUCKET_COLUMN), batch_id, os.path.join(store, name), [BUCKET_COLUMN])
         # Orders are also indexed by a bucket of the order id, so goods lines can find
         # their member by reading only the buckets of their own order ids.
-        order_index = batch.where((F.col("source") == "shop_orders") & F.col("order_id").isNotNull()).select(
-            "order_id", "member_id", bucket_of("order_id").alias(BUCKET_COLUMN)
+        order_index = (
+            _rows_of(batch, "shop_orders")
+            .where(F.col("order_id").isNotNull())
+            .select("order_id", "member_id", bucket_of("order_id").alias(BUCKET_COLUMN))
         )
         write_batch(order_index.repartition(BUCKET_COLUMN), batch_id, os.path.join(store, ORDER_INDEX), [BUCKET_COLUMN])
-        new_goods = batch.where(F.col("source") == "order_goods").select("order_id")
-        direct = batch.where(F.col("member_id").isNotNull()).select("member_id")
+        new_goods = _rows_of(batch, "order_goods").select("order_id")
+        direct = batch.where(F.col("touched").isNotNull()).select(F.col("touched").alias("member_id"))
         goods_buckets = _buckets(new_goods, "order_id")
         if goods_buckets:
             owners = _read_store(spark, os.path.join(store, ORDER_INDEX), goods_buckets, "order_id bigint, member_id bigint")
