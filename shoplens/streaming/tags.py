@@ -78,8 +78,9 @@ def _rows_of(batch: DataFrame, name: str) -> DataFrame:
     )
 
 
-# The fact store is partitioned by a hash bucket of the member id (of the order id for
-# goods lines), so a micro-batch reads only the buckets of the members it touches.
+# The fact store is partitioned by table and by a hash bucket of the member id (of the
+# order id for goods lines), so a micro-batch reads only the buckets of the members it
+# touches.
 BUCKETS = 32
 BUCKET_COLUMN = "bucket"
 ORDER_INDEX = "order_index"
@@ -89,23 +90,38 @@ def bucket_of(key: str) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(BUCKETS)).cast("int")
 
 
-def _bucket_key(name: str) -> str:
-    return "order_id" if name == "order_goods" else _MEMBER_COLUMN[name]
+SOURCE_COLUMN = "source"
 
 
-def _read_store(spark: SparkSession, path: str, buckets: list[int], schema) -> DataFrame:
-    """Rows of a bucketed store in the given buckets (partition pruning on the bucket)."""
-    columns = spark.createDataFrame([], schema).columns
-    try:
-        rows = spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    return rows.where(F.col(BUCKET_COLUMN).isin(buckets)).select(*columns)
+def _bucketed_changes(batch: DataFrame) -> DataFrame:
+    """The batch's changes, plus the order index, each with its bucket.
+
+    Member-keyed rows take the bucket of their member, goods lines the bucket of their
+    order; order rows are repeated under ``order_index`` with the bucket of their order
+    id, so goods lines can find their member by reading only their own buckets.
+    """
+    index = batch.where(
+        (F.col(SOURCE_COLUMN) == "shop_orders") & F.col(_field("shop_orders", "order_id")).isNotNull()
+    ).withColumn(SOURCE_COLUMN, F.lit(ORDER_INDEX))
+    bucket = (
+        F.when(F.col(SOURCE_COLUMN) == "order_goods", bucket_of(_field("order_goods", "order_id")))
+        .when(F.col(SOURCE_COLUMN) == ORDER_INDEX, bucket_of(_field("shop_orders", "order_id")))
+        .otherwise(bucket_of("touched"))
+    )
+    return batch.unionByName(index).withColumn(BUCKET_COLUMN, bucket)
 
 
 def _stored(spark: SparkSession, store: str, name: str, buckets: list[int]) -> DataFrame:
-    """Stored rows of table ``name`` in the given buckets."""
-    return _read_store(spark, os.path.join(store, name), buckets, SCHEMAS[name])
+    """Stored rows of table ``name`` in the given buckets (partition pruning on both)."""
+    source = "shop_orders" if name == ORDER_INDEX else name
+    columns = SCHEMAS[source].fieldNames()
+    try:
+        rows = spark.read.parquet(store)
+    except AnalysisException:
+        return spark.createDataFrame([], SCHEMAS[source])
+    return rows.where((F.col(SOURCE_COLUMN) == name) & F.col(BUCKET_COLUMN).isin(buckets)).select(
+        *[F.col(_field(source, c)).alias(c) for c in columns]
+    )
 
 
 def _buckets(keys: DataFrame, key: str) -> list[int]:
@@ -118,23 +134,18 @@ def apply_batch(batch: DataFrame, batch_id: int, store: str, tags_out: str, coup
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        for name in FACT_TABLES:
-            bucketed = _rows_of(batch, name).withColumn(BUCKET_COLUMN, bucket_of(_bucket_key(name)))
-            # One task per bucket writes it, so a batch adds one file per bucket it touches.
-            write_batch(bucketed.repartition(BUCKET_COLUMN), batch_id, os.path.join(store, name), [BUCKET_COLUMN])
-        # Orders are also indexed by a bucket of the order id, so goods lines can find
-        # their member by reading only the buckets of their own order ids.
-        order_index = (
-            _rows_of(batch, "shop_orders")
-            .where(F.col("order_id").isNotNull())
-            .select("order_id", "member_id", bucket_of("order_id").alias(BUCKET_COLUMN))
+        # One write for all tables: one task per (table, bucket), one file each.
+        write_batch(
+            _bucketed_changes(batch).repartition(SOURCE_COLUMN, BUCKET_COLUMN),
+            batch_id,
+            store,
+            [SOURCE_COLUMN, BUCKET_COLUMN],
         )
-        write_batch(order_index.repartition(BUCKET_COLUMN), batch_id, os.path.join(store, ORDER_INDEX), [BUCKET_COLUMN])
         new_goods = _rows_of(batch, "order_goods").select("order_id")
         direct = batch.where(F.col("touched").isNotNull()).select(F.col("touched").alias("member_id"))
         goods_buckets = _buckets(new_goods, "order_id")
         if goods_buckets:
-            owners = _read_store(spark, os.path.join(store, ORDER_INDEX), goods_buckets, "order_id bigint, member_id bigint")
+            owners = _stored(spark, store, ORDER_INDEX, goods_buckets).select("order_id", "member_id")
             via_goods = (
                 new_goods.join(owners, "order_id")
                 .where(F.col("member_id").isNotNull())
