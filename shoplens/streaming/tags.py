@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from shoplens.operators.workspace import new_run_folder
 from shoplens.plans.tags import TAG_COLUMNS, TAG_SCHEMA, member_tags
 from shoplens.sources.tables import SCHEMAS, read_table
-from shoplens.streaming.upserts import BATCH_COLUMN, read_upserts, stream_table, write_batch
+from shoplens.streaming.upserts import read_upserts, stream_table, write_batch
 
 FACT_TABLES = ("members", "shop_orders", "order_goods", "coupon_grants", "deliveries", "feedback")
 _MEMBER_COLUMN = {
