@@ -49,3 +49,12 @@ def test_no_python_evaluation(spark, sf001, run):
     text = plan_text(run(spark, sf001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in text
+
+
+def test_command_line_lists_every_job():
+    from shoplens.__main__ import jobs
+
+    names = jobs()
+    for name in ("member_tags", "hot_terms", "growth_curve", "stream_member_tags_upsert", "shop_table_validation"):
+        assert name in names
+    assert all(callable(fn) for fn in names.values())
