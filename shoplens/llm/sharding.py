@@ -17,9 +17,10 @@ slots of their own; an empty table gives an empty result.
 
 from __future__ import annotations
 
-import bisect
 import itertools
 
+import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,8 +78,13 @@ def shard(docs: DataFrame, shards: int = 24, nodes: int = 128, margin: float = 0
     ).checkpoint()
 
     places = ring(shards, nodes)
-    # Arcs by a sorted list of a fixed number of nodes: the first node at or after the text's place.
-    nearest = F.udf(lambda place: bisect.bisect_left(places, (place % RING, -1)) % len(places), "int")
+    starts = np.array([place for place, _ in places])
+
+    @F.pandas_udf("int")
+    def nearest(place: pd.Series) -> pd.Series:
+        """The first node at or after a text's place."""
+        return pd.Series(np.searchsorted(starts, place.to_numpy() % RING) % len(starts), dtype="int32")
+
     texts = rows.groupBy("place", "check").agg(F.sum("size").alias("bytes")).withColumn("arc", nearest("place"))
     texts = texts.checkpoint()
     loads = dict(texts.groupBy("arc").agg(F.sum("bytes")).collect())
