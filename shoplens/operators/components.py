@@ -2,51 +2,58 @@
 
 Nodes that share a key are linked.  Instead of materialising every pair of nodes that
 share a key (quadratic in the size of a popular key), the graph is kept bipartite:
-each round sends every node's label to its keys (minimum per key, a partially
-aggregated hash aggregate) and back to the nodes (minimum per node), then shortcuts
-each label to its own label (pointer jumping), which halves long chains every round.
+each round finds the smallest label at every key (a partially aggregated hash aggregate)
+and offers it to the key's nodes *and to the nodes that are their current labels*, then
+shortcuts each label to its own label (pointer jumping).  Because whole trees of labels
+are hooked onto smaller ones, the number of rounds grows with the logarithm of the
+longest chain, in whatever order the ids lie along it.
 A node's label is always the id of a node in its component, and it only decreases, so
 the fixed point is the smallest node id of each component.
 
 Each round is checkpointed to the session's shared checkpoint folder, so the lineage
 stays one round deep and a lost executor recomputes at most one round.  The only
-value the driver sees per round is the number of labels that changed.
+value the driver sees per round is whether a label changed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.workspace import checkpoint_root
 
 
-def connected_components(links: DataFrame, node: str = "node", key: str = "key", max_rounds: int = 10_000) -> DataFrame:
+def connected_components(
+    links: DataFrame, node: str = "node", key: str = "key", on_round: Callable[[], None] | None = None
+) -> DataFrame:
     """``(node, component)`` for every node of ``links``; ``component`` is the smallest
-    node id reachable through shared keys.  Raises if no fixed point is reached within
-    ``max_rounds`` rounds (a safety net, far above what pointer jumping needs)."""
+    node id reachable through shared keys.  ``on_round`` is called once a round, to watch progress."""
     checkpoint_root(links.sparkSession)
     edges = links.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint(eager=True)
     labels = edges.select("n").distinct().select("n", F.col("n").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        per_key = edges.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        offered = edges.join(per_key, "k").groupBy("n").agg(F.min("kl").alias("offer"))
+    while True:
+        if on_round:
+            on_round()
+        labelled = edges.join(labels, "n")
+        per_key = labelled.groupBy("k").agg(F.min("label").alias("low"))
+        offered = (
+            labelled.join(per_key, "k")
+            .where("low < label")
+            .select(F.explode(F.array("n", "label")).alias("n"), "low")
+            .groupBy("n")
+            .agg(F.min("low").alias("offer"))
+        )
         hooked = labels.join(offered, "n", "left").select(
-            "n", F.least("label", F.coalesce("offer", "label")).alias("label")
+            "n", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
         )
         parent = hooked.select(F.col("n").alias("label"), F.col("label").alias("grand"))
         jumped = (
             hooked.join(parent, "label", "left")
-            .select("n", F.least("label", F.coalesce("grand", "label")).alias("label"))
+            .select("n", "old", F.least("label", F.coalesce("grand", "label")).alias("label"))
             .checkpoint(eager=True)
         )
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "n")
-            .where(F.col("label") < F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("n", "label")
+        if jumped.where("label < old").isEmpty():
             return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge within {max_rounds} rounds")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import duckdb
 import pytest
@@ -67,6 +68,23 @@ def test_components_long_chain(spark):
     assert got == {(i, 1) for i in range(1, 41)} | {(100, 100), (101, 100)}
 
 
+@pytest.mark.parametrize("order", ["rising", "falling", "shuffled"])
+def test_components_need_few_rounds(spark, order):
+    """The ids along a made-up chain of 600 nodes decide nothing: the rounds grow with its logarithm."""
+    ids = list(range(600))
+    if order == "falling":
+        ids = [0, *range(599, 0, -1)]
+    elif order == "shuffled":
+        random.Random(4).shuffle(ids)
+    links = [(node, place + side) for place, node in enumerate(ids) for side in (0, 1)]
+    rounds = []
+    found = connected_components(
+        spark.createDataFrame(links, "node long, key long"), on_round=lambda: rounds.append(1)
+    ).collect()
+    assert {r.component for r in found} == {0} and len(found) == 600
+    assert len(rounds) <= 12
+
+
 VALIDATION_SQL = """
 SELECT 'members', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM members)),
   count(*) FILTER (WHERE id IS NULL), 0 FROM members
