@@ -10,12 +10,12 @@ Groups are the connected components of these links.
    Two sketches differ (XOR) in about twice as many bits as there are differing samples, which is
    most precise where similarity is high.  Pairs that differ by five standard deviations more
    than a linked pair would are dropped without a look at their sets.
-3. The others are confirmed on their full sets, read again from the texts.
+3. What is left falls into families, the components of near sketches.  Within a family the links are
+   decided on the full sets, read again from the texts.
 
-Large groups never form all their pairs.  First every node is compared with the nearest of its
-buckets' hubs, one hub a bucket, which unites most of a group.  Afterwards only nodes of different
-components are compared, in blocks of bounded size, each with its nearest few first; further
-ones follow as long as pairs are open, so no link between components is lost.
+Neither step returns pairs.  A bucket or family is compared in blocks of bounded size, and each
+block returns only as many links as unite its components, so the output grows with the number of
+documents and not with the square of a group.
 
 Documents without words have an empty set and are linked with nothing.  Null ids are below no
 other; a group of null ids only has a null component.  Repeated rows are copies of one another.
@@ -24,6 +24,7 @@ Extra columns pass through :func:`drop_near_duplicates`; an empty table stays em
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -39,10 +40,10 @@ from shoplens.operators.workspace import checkpoint_root
 
 SAMPLES, BANDS, ROWS = 240, 32, 5
 SKETCH_BITS = 512
-BLOCK = 1000
+CHUNK = 1000  # a block holds two chunks at most
 _RANDOM = np.random.default_rng(7)
-FACTORS = _RANDOM.integers(1, 1 << 63, SAMPLES, dtype="u8") * np.uint64(2) + np.uint64(1)
-SHIFTS = _RANDOM.integers(0, 1 << 63, SAMPLES, dtype="u8")
+FACTORS = _RANDOM.integers(0, 1 << 31, SAMPLES, dtype="u4") * np.uint32(2) + np.uint32(1)
+SHIFTS = _RANDOM.integers(0, 1 << 32, SAMPLES, dtype="u4")
 PLACES = _RANDOM.integers(1, 1 << 63, 16, dtype="u8") * np.uint64(2) + np.uint64(1)
 
 DIGEST = "set_key long, n_shingles long, bands array<long>, sketch array<long>"
@@ -80,9 +81,10 @@ def digest(codes: np.ndarray) -> tuple:
     """Key, size, bands and odd sketch of a set of shingle hashes."""
     if not len(codes):
         return None, 0, [], []
-    low = np.full(SAMPLES, np.iinfo("u8").max, "u8")
-    for i in range(0, len(codes), 2048):  # long texts in pieces of a few MB
-        np.minimum(low, (codes[i : i + 2048, None] * FACTORS + SHIFTS).min(axis=0), out=low)
+    low = np.full(SAMPLES, np.iinfo("u4").max, "u4")
+    short = codes.astype("u4")
+    for i in range(0, len(codes), 256):  # pieces that fit a processor's cache
+        np.minimum(low, (short[i : i + 256, None] * FACTORS + SHIFTS).min(axis=0), out=low)
     numbered = _mix(low + np.arange(SAMPLES, dtype="u8") * PLACES[0])
     bands = _mix((numbered[: BANDS * ROWS].reshape(BANDS, ROWS) * PLACES[:ROWS]).sum(axis=1, dtype="u8"))
     parity = np.bincount((numbered % np.uint64(SKETCH_BITS)).astype(int), minlength=SKETCH_BITS) & 1
@@ -128,72 +130,94 @@ def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     return found.select("set_key", coded("text").alias("codes")).dropDuplicates(["set_key"])
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``pairs`` (x, y) with ``linked``, decided on the full sets."""
-    x, y = (sets.select(F.col("set_key").alias(c), F.col("codes").alias(f"codes_{c}")) for c in "xy")
-    both = pairs.join(x, "x").join(y, "y").withColumn("shared", F.size(F.array_intersect("codes_x", "codes_y")))
-    union = F.size("codes_x") + F.size("codes_y") - F.col("shared")
-    return both.select("x", "y", (F.col("shared") * 100 >= union * percent).alias("linked"))
-
-
-def _near_hubs(buckets: DataFrame, nodes: DataFrame, limit: int) -> DataFrame:
-    """``(x, y)``: every node and the nearest hub of its buckets.
-
-    A bucket's hub is the node whose key is smallest after mixing the bucket's own key in, so a
-    group has different hubs in different buckets.
+def _near_sketches(limit: int):
+    """Which of a block's sketches differ in at most ``limit`` bits, as a matrix."""
+
+    def near(sketches: list[np.ndarray]) -> np.ndarray:
+        words = np.stack(sketches).view("u8")
+        bits = np.zeros((len(words), len(words)), "u2")
+        for word in words.T:
+            bits += np.bitwise_count(word[:, None] ^ word)
+        return bits <= limit
+
+    return near
+
+
+def _near_sets(percent: int):
+    """Which of a block's sets share ``percent`` percent of their union, as a matrix."""
+
+    def near(sets: list[np.ndarray]) -> np.ndarray:
+        sizes = np.array([len(s) for s in sets])
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        _, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        common = count > 1  # what only one set has is in no intersection
+        column = np.cumsum(common) - 1
+        owner, place = owner[common[place]], column[place[common[place]]]
+        order = np.argsort(place, kind="stable")
+        owner, place = owner[order], place[order]
+        shared = np.zeros((len(sets), len(sets)), "f4")  # exact up to 2^24 shingles
+        width = 4096
+        for start in range(0, int(common.sum()), width):
+            part = slice(*np.searchsorted(place, [start, start + width]))
+            holds = np.zeros((len(sets), width), "f4")
+            holds[owner[part], place[part] - start] = 1
+            shared += holds @ holds.T
+        shared = shared.astype("i8")
+        return 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+
+    return near
+
+
+def _unite(near: np.ndarray) -> np.ndarray:
+    """For each node of a matrix of links, the first node of its component."""
+    first = np.full(len(near), -1)
+    for start in range(len(near)):
+        if first[start] >= 0:
+            continue
+        reached = np.zeros(len(near), bool)
+        fresh = np.arange(len(near)) == start
+        while fresh.any():
+            reached |= fresh
+            fresh = near[fresh].any(axis=0) & ~reached
+        first[reached] = start
+    return first
+
+
+def _links(members: DataFrame, near, block_rows: int) -> DataFrame:
+    """Links ``(node, key)`` that unite what ``near`` finds linked within each ``meeting``.
+
+    ``members`` are rows of (meeting, set_key, value).  The members of a large meeting are dealt to
+    chunks, and every two chunks meet in a block.
     """
-    hubs = buckets.groupBy("bucket").agg(F.min(F.expr("set_key ^ bucket")).alias("low"), F.count("*").alias("size"))
-    pairs = buckets.join(hubs.where("size > 1"), "bucket").select(F.col("set_key").alias("x"), F.expr("low ^ bucket").alias("y"))
-    x, y = (nodes.select(F.col("set_key").alias(c), F.col("sketch").alias(f"sketch_{c}")) for c in "xy")
-    met = pairs.where("x != y").distinct().join(x, "x").join(y, "y")
-    words = range(SKETCH_BITS // 64)
-    bits = sum(F.bit_count(F.get("sketch_x", F.lit(i)).bitwiseXOR(F.get("sketch_y", F.lit(i)))) for i in words)
-    near = met.withColumn("bits", bits).where(F.col("bits") <= limit)
-    return near.groupBy("x").agg(F.min(F.struct("bits", "y")).alias("best")).select("x", "best.y")
-
-
-def _open_pairs(buckets: DataFrame, nodes: DataFrame, labels: DataFrame, limit: int, nearest: int) -> DataFrame:
-    """``(x, y, more)``: nodes of one bucket and different components whose sketches are near.
-
-    Of each node the ``nearest`` ones of every block are returned; ``more`` tells that others exist.
-    A bucket's largest share is usually one component already, so only the nodes outside the first
-    node's component are compared, with all, in blocks of at most ``BLOCK`` by ``BLOCK``.
-    """
-    placed = buckets.join(labels, "set_key")
-    sides = placed.groupBy("bucket").agg(
-        F.min_by("component", F.expr("set_key ^ bucket")).alias("main"),
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
-        F.count("*").alias("all"),
-    )
-    mixed = placed.join(sides.where("low < high"), "bucket").withColumn("outside", F.col("component") != F.col("main"))
-    outside = mixed.where("outside").groupBy("bucket").agg(F.count("*").alias("others"))
-    mixed = mixed.join(outside, "bucket")
-    parts = {"query": F.ceil(F.col("others") / BLOCK), "base": F.ceil(F.col("all") / BLOCK)}
-    turn = {side: F.pmod(F.xxhash64("set_key"), count) for side, count in parts.items()}
-    every = {side: F.explode(F.sequence(F.lit(0), count - 1)) for side, count in parts.items()}
-    columns = ["bucket", "set_key", "component"]
-    queries = mixed.where("outside").select(*columns, F.lit(True).alias("query"), turn["query"].alias("i"), every["base"].alias("j"))
-    base = mixed.select(*columns, F.lit(False).alias("query"), every["query"].alias("i"), turn["base"].alias("j"))
-    blocks = queries.unionByName(base).join(nodes.select("set_key", "sketch"), "set_key")
-
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        a, b = block[block["query"]], block[~block["query"]]
-        sketches = [np.stack([np.asarray(s, dtype="i8") for s in side["sketch"]]) if len(side) else None for side in (a, b)]
-        if sketches[0] is None or sketches[1] is None:
-            return pd.DataFrame({"x": [], "y": [], "more": []}).astype({"x": "i8", "y": "i8", "more": bool})
-        bits = np.zeros((len(a), len(b)), "i4")
-        for word in range(SKETCH_BITS // 64):
-            bits += np.bitwise_count(sketches[0][:, None, word].view("u8") ^ sketches[1][None, :, word].view("u8"))
-        near = (bits <= limit) & (a["component"].to_numpy()[:, None] != b["component"].to_numpy()[None])
-        bits[~near] = SKETCH_BITS + 1
-        order = np.argsort(bits, axis=1, kind="stable")[:, :nearest]
-        rows, ranks = np.nonzero(np.take_along_axis(near, order, axis=1))
-        x, y = a["set_key"].to_numpy()[rows], b["set_key"].to_numpy()[order[rows, ranks]]
-        return pd.DataFrame({"x": np.minimum(x, y), "y": np.maximum(x, y), "more": near.sum(axis=1)[rows] > nearest})
-
-    found = blocks.groupBy("bucket", "i", "j").applyInPandas(compare, "x long, y long, more boolean")
-    return found.groupBy("x", "y").agg(F.max("more").alias("more"))
+    sizes = members.groupBy("meeting").agg(F.count("*").alias("size")).where("size > 1")
+    sizes = sizes.select("meeting", F.ceil(F.col("size") / CHUNK).alias("chunks")).checkpoint()
+    rows = sizes.join(members.select("meeting"), "meeting").agg(F.sum("chunks")).first()[0] or 0
+    chunk = F.pmod(F.xxhash64("set_key"), "chunks")
+    other = F.explode(F.expr("sequence(0L, chunks - 1)"))
+    placed = members.join(sizes, "meeting").select("meeting", "set_key", "value", chunk.alias("chunk"), other.alias("other"))
+    block = F.xxhash64("meeting", F.least("chunk", "other"), F.greatest("chunk", "other"))
+    placed = placed.select(block.alias("block"), "set_key", "value")
+
+    def unite(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["block", "set_key"])
+        keys, values, found = rows["set_key"].to_numpy(), list(rows["value"]), []
+        cuts = np.flatnonzero(np.diff(rows["block"].to_numpy())) + 1
+        for start, end in itertools.pairwise([0, *cuts, len(rows)]):
+            if end - start > 1:
+                first = _unite(near(values[start:end]))
+                moved = np.flatnonzero(first != np.arange(end - start))
+                found.append(np.stack([keys[start + moved], keys[start + first[moved]]]))
+        nodes, hubs = np.concatenate(found, axis=1) if found else np.empty((2, 0), "i8")
+        return pd.DataFrame({"node": nodes, "key": hubs})
+
+    part = F.pmod("block", F.lit(rows // block_rows + 1))
+    return placed.groupBy(part).applyInPandas(unite, "node long, key long").distinct()
+
+
+def _components(links: DataFrame, name: str) -> DataFrame:
+    """``(set_key, <name>)`` for all nodes of ``links``."""
+    ends = links.union(links.select("key", "key"))
+    return connected_components(ends).select(F.col("node").alias("set_key"), F.col("component").alias(name))
 
 
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -205,32 +229,17 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    limit = most_bits(percent / 100)
     rows = _digests(docs, words).checkpoint()
     nodes = rows.where("set_key is not null").dropDuplicates(["set_key"]).select("set_key", "row_key", "bands", "sketch")
-    met = nodes.select("set_key", F.explode("bands").alias("bucket"))
-    shared = met.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-    buckets = met.join(shared, "bucket").checkpoint()
-    nodes = nodes.join(buckets.select("set_key").distinct(), "set_key").select("set_key", "row_key", "sketch").checkpoint()
-
-    pairs = _near_hubs(buckets, nodes, limit).checkpoint()
-    sets = _sets(docs, nodes.select("set_key", "row_key"), words).checkpoint()
-    checked = _confirm(pairs, sets, percent).checkpoint()
-    nearest = 4
-    while True:
-        links = checked.where("linked")
-        ends = links.select(F.col("x").alias("node"), F.col("y").alias("key")).union(links.select("y", "y"))
-        united = connected_components(ends).withColumnRenamed("node", "set_key")
-        labels = nodes.select("set_key").join(united, "set_key", "left")
-        labels = labels.select("set_key", F.coalesce("component", "set_key").alias("component"))
-        still = _open_pairs(buckets, nodes, labels, limit, nearest).checkpoint()
-        known = checked.select("x", "y").union(checked.select("y", "x"))
-        fresh = still.join(known, ["x", "y"], "left_anti").checkpoint()
-        if not fresh.isEmpty():
-            checked = checked.union(_confirm(fresh.select("x", "y"), sets, percent)).checkpoint()
-        elif still.where("more").isEmpty():
-            break
-        nearest *= 4
+    met = nodes.select("set_key", F.explode("bands").alias("meeting"))
+    shared = met.groupBy("meeting").agg(F.count("*").alias("size")).where("size > 1").select("meeting")
+    sketches = nodes.select("set_key", F.col("sketch").alias("value"))
+    buckets = met.join(shared, "meeting").join(sketches, "set_key").checkpoint()
+    families = _components(_links(buckets, _near_sketches(most_bits(percent / 100)), 5000), "meeting")
+
+    sets = _sets(docs, nodes.select("set_key", "row_key").join(families.select("set_key"), "set_key"), words)
+    members = families.join(sets.withColumnRenamed("codes", "value"), "set_key").checkpoint()
+    united = _components(_links(members, _near_sets(percent), 500), "component")
 
     grouped = rows.select("doc_id", "row_key", "n_shingles", "set_key").join(united, "set_key", "left")
     grouped = grouped.withColumn("near_group", F.coalesce("component", "set_key")).drop("component", "set_key")
