@@ -27,7 +27,28 @@ SPACE = r"[\x20\x09-\x0D]+"
 
 
 def _bin(value: Column) -> Column:
-    return F.shiftrightunsigned(value, 64 - BINS.bit_length() + 1).cast("int")
+    """The top seven bits of a hash, from 0 for the smallest (most negative) ones."""
+    return (F.shiftright(value, 57) + BINS // 2).cast("int")
+
+
+def _filled(bins: str) -> Column:
+    """Two bitmaps that tell which of the 128 bins are filled."""
+
+    def mark(half: int) -> Column:
+        bit = lambda x: F.when(F.floor(_bin(x) / 64) == half, F.call_function("shiftleft", F.lit(1).cast("long"), _bin(x) % 64)).otherwise(0)
+        return F.aggregate(bins, F.lit(0).cast("long"), lambda bits, x: bits.bitwiseOR(bit(x)))
+
+    return F.array(mark(0), mark(1))
+
+
+def _value(bins: str, filled: str, i: Column) -> Column:
+    """The value of bin ``i``, or null: the filled bins before it tell its place in the sorted array."""
+    low, high = F.get(filled, F.lit(0)), F.get(filled, F.lit(1))
+    own = F.when(i < 64, low).otherwise(high)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), i % 64)
+    lower = F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("long"), i % 64))
+    before = F.bit_count(own.bitwiseAND(lower)) + F.when(i < 64, 0).otherwise(F.bit_count(low))
+    return F.when(own.bitwiseAND(bit) != 0, F.get(bins, before))
 
 
 def add_fingerprint(docs: DataFrame, text: str = "text", into: str = "fingerprint", words: int = 5) -> DataFrame:
@@ -36,7 +57,7 @@ def add_fingerprint(docs: DataFrame, text: str = "text", into: str = "fingerprin
     The steps are columns of their own (named after ``into``), so that none is worked out anew for
     every element of an array that refers to it.
     """
-    w, s, b, v = (f"_{into}_{step}" for step in ("words", "shingles", "bins", "values"))
+    w, s, b, m, v = (f"_{into}_{step}" for step in ("words", "shingles", "bins", "filled", "values"))
     tokens = F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), SPACE), "")
     last = F.greatest(F.size(w) - words, F.lit(0))
     shingle = lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(words)])
@@ -49,10 +70,10 @@ def add_fingerprint(docs: DataFrame, text: str = "text", into: str = "fingerprin
         docs.withColumn(w, F.transform(tokens, lambda t: F.xxhash64(t)))
         .withColumn(s, F.when(F.size(w) > 0, F.sort_array(F.transform(F.sequence(F.lit(0), last), shingle))))
         .withColumn(b, F.filter(s, first))
-        .withColumn(v, F.map_from_arrays(F.transform(b, _bin), b))
-        .withColumn(v, F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda i: F.element_at(v, i)))
+        .withColumn(m, _filled(b))
+        .withColumn(v, F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda i: _value(b, m, i)))
         .withColumn(into, F.when(F.size(w) > 0, F.lower(F.array_join(digits, ""))).otherwise(""))
-        .drop(w, s, b, v)
+        .drop(w, s, b, m, v)
     )
 
 
