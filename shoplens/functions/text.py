@@ -44,7 +44,8 @@ def split_field(value: Column | str, index: int, sep: str = LOG_SEPARATOR) -> Co
 
 def words(c: Column | str) -> Column:
     """Distinct lower-case words of a text: runs of letters and digits, split at anything else."""
-    return F.array_distinct(F.filter(F.split(F.lower(_col(c)), _NON_WORD), lambda w: w != F.lit("")))
+    runs = F.filter(F.split(_col(c), _NON_WORD), lambda w: w != F.lit(""))
+    return F.array_distinct(F.transform(runs, F.lower))  # split first: lower case can add signs to a letter
 
 
 def word_match(c: Column | str, query: str) -> Column:
