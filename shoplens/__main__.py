@@ -4,7 +4,7 @@
     python -m shoplens --list
 
 JOB is a job name such as ``member_tags`` or ``hot_terms``; FOLDER holds the shop's
-tables as ``<table>.parquet``; the result is written to OUTPUT (replacing it).  The
+tables as ``<table>.parquet``, or is ``catalog:<database>`` for tables of the catalog; the result is written to OUTPUT (replacing it).  The
 Spark session comes from ``spark-submit`` or the environment; set
 ``spark.checkpoint.dir`` to a shared folder on a cluster.
 """
@@ -17,10 +17,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import approx, audience, datejobs, identity, models, orders, quality, reports, search, tags, trends
+from shoplens.plans import (
+    approx,
+    audience,
+    datejobs,
+    identity,
+    journeys,
+    models,
+    orders,
+    quality,
+    reports,
+    search,
+    tags,
+    trends,
+)
+from shoplens.sources import catalog
 from shoplens.streaming import jobs as streaming_jobs
 
-MODULES = (reports, trends, tags, search, datejobs, orders, approx, audience, identity, models, quality, streaming_jobs)
+MODULES = (reports, trends, tags, search, datejobs, orders, approx, audience, identity, journeys, models, quality, catalog, streaming_jobs)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -57,5 +57,22 @@ def member_identity_groups(members: DataFrame) -> DataFrame:
     )
 
 
+def customer_master(members: DataFrame, orders: DataFrame) -> DataFrame:
+    """One record per customer: linked accounts merged, with all their orders and money."""
+    bought = orders.groupBy(F.col("member_id").alias("id")).agg(F.count("*").alias("orders"), F.sum("pay_price").alias("money"))
+    groups = member_identity_groups(members).select(F.col("member_id").alias("id"), "group_id")
+    accounts = members.select("id", "create_time").join(groups, "id", "left").join(bought, "id", "left")
+    return accounts.groupBy(F.coalesce("group_id", "id").alias("customer_id")).agg(
+        F.count("*").alias("accounts"),
+        F.min("create_time").alias("first_registered"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("order_count"),
+        F.sum("money").cast("decimal(28,2)").alias("order_money"),
+    )
+
+
+def run_customer_master(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_master(*read_tables(spark, folder, "members", "shop_orders"))
+
+
 def run_member_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return member_identity_groups(*read_tables(spark, folder, "members"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import dates as D
@@ -210,6 +210,39 @@ def expiring_coupons_by_member(grants: DataFrame, as_of: dt.date = AS_OF, validi
     )
 
 
+def delivery_sla_breaches(deliveries: DataFrame, limit_seconds: float = 3600) -> DataFrame:
+    """Per pickup day, completed deliveries and those that took longer than ``limit_seconds``."""
+    taken = F.timestamp_diff("MICROSECOND", F.col("pick_time"), F.col("arrive_time"))
+    done = deliveries.where(F.col("arrive_time") >= F.col("pick_time")).distinct()
+    breaches = F.count_if(taken > F.lit(round(limit_seconds * 1_000_000)))
+    return done.groupBy(F.to_date("pick_time").alias("day")).agg(
+        F.count("*").alias("deliveries"), breaches.alias("breaches"), (breaches / F.count("*")).alias("breach_share")
+    )
+
+
+def commodity_recommendations(
+    orders: DataFrame, goods: DataFrame, as_of: dt.date = AS_OF, horizon_days: int = 30, k: int = 10
+) -> DataFrame:
+    """For every buyer the ``k`` commodities with the most buyers that they have not bought yet.
+
+    Only orders before ``as_of`` less ``horizon_days`` are learned from, so the days after can judge
+    the result.  A buyer of ``m`` commodities is matched with the first ``k + m`` places of the
+    ranking, which always hold ``k`` new ones: the work grows with what was bought, not with buyers
+    times commodities.  The ranking itself is one task over one row a commodity.
+    """
+    past = orders.where(F.col("member_id").isNotNull() & (F.col("create_time") < ntz(as_of - dt.timedelta(days=horizon_days))))
+    lines = goods.where(F.col("commodity_id").isNotNull())
+    bought = past.select("order_id", "member_id").join(lines, "order_id").select("member_id", "commodity_id").distinct()
+    buyers = bought.groupBy("commodity_id").agg(F.count("*").alias("buyers"))
+    place = F.row_number().over(Window.orderBy(F.desc("buyers"), "commodity_id"))
+    ranking = buyers.select("commodity_id", place.alias("place"))
+    offered = bought.groupBy("member_id").agg(F.count("*").alias("own"))
+    offered = offered.select("member_id", F.explode(F.sequence(F.lit(1), F.col("own").cast("int") + k)).alias("place"))
+    new = offered.join(ranking, "place").join(bought, ["member_id", "commodity_id"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("member_id").orderBy("place"))
+    return new.withColumn("rank", rank).where(F.col("rank") <= k).select("member_id", "rank", "commodity_id")
+
+
 # ---- runners over a folder of tables -------------------------------------------------
 
 
@@ -269,6 +302,14 @@ def run_expiring_coupons_by_member(spark: SparkSession, folder: str) -> DataFram
     return expiring_coupons_by_member(*read_tables(spark, folder, "coupon_grants"))
 
 
+def run_delivery_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery_sla_breaches(*read_tables(spark, folder, "deliveries"))
+
+
+def run_commodity_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return commodity_recommendations(*read_tables(spark, folder, "shop_orders", "order_goods"))
+
+
 # ---- reference SQL (DuckDB dialect) over the raw tables, used by the tests ------------
 
 LATEST_ORDER_PER_MEMBER_SQL = """
@@ -386,3 +427,10 @@ WHERE member_id IS NOT NULL
   AND create_time >= TIMESTAMP '2019-11-23 00:00:00' AND create_time < TIMESTAMP '2019-12-01 00:00:00'
 GROUP BY member_id
 """
+
+DELIVERY_SLA_BREACHES_SQL = """
+SELECT CAST(pick_time AS DATE) AS day, count(*)::BIGINT AS deliveries,
+       count(*) FILTER (arrive_time - pick_time > INTERVAL 3600 SECOND)::BIGINT AS breaches,
+       count(*) FILTER (arrive_time - pick_time > INTERVAL 3600 SECOND) / count(*) AS breach_share
+FROM (SELECT DISTINCT * FROM deliveries WHERE arrive_time >= pick_time) GROUP BY 1
+"""

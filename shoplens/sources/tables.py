@@ -128,10 +128,19 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+#: A folder argument that starts with this names a database of the catalog: ``catalog:shop``.
+CATALOG = "catalog:"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder`` and check it against its declared schema."""
+    """Read table ``name`` and check it against its declared schema.
+
+    ``folder`` is a folder of Parquet tables, or ``catalog:<database>`` for tables of the catalog.
+    """
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name!r}; known: {sorted(SCHEMAS)}")
+    if folder.startswith(CATALOG):
+        return check_schema(spark.table(f"`{folder.removeprefix(CATALOG)}`.`{name}`"), name)
     return check_schema(spark.read.parquet(table_path(folder, name)), name)
 
 
