@@ -13,7 +13,7 @@ Layout:
   fields, word matching, JSON field decoding, date layouts and calendar labels).
 * ``operators`` -- reusable relational building blocks (exact top-k pair counting,
   connected components, sketches with exact small groups, key-hashed sampling,
-  spreading single-file inputs, shared checkpoint folders).
+  shared checkpoint folders).
 * ``plans``     -- the jobs themselves: functions from DataFrames to a DataFrame, plus a
   ``run_*`` wrapper per job that takes ``(spark, folder)``.
 * ``streaming`` -- Structured Streaming versions of the incremental jobs.

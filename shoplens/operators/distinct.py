@@ -1,12 +1,8 @@
-"""Approximate distinct counts per group that are exact for small groups.
+"""Approximate distinct counts per group, exact for small groups.
 
-HyperLogLog++ keeps a fixed-size sketch per group, so the aggregation buffer does not
-grow with the data; its relative error is about ``rsd``.  For a handful of values the
-estimate can still be off by one when two values land in the same register.  Groups
-whose estimate is small are therefore recounted exactly: their rows are selected with a
-semi-join on the (few) small groups and reduced with a two-phase distinct aggregate,
-which ships at most one row per group and value from each map task.  Large groups keep
-the sketch estimate.
+A theta sketch keeps the smallest hashes of a group's values, and counts them exactly until it is
+full.  Every task builds one sketch of bounded size per group, and only the sketches cross the
+shuffle, so one pass serves groups of any size.
 """
 
 from __future__ import annotations
@@ -18,25 +14,12 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct_by(
-    df: DataFrame,
-    groups: Sequence[str | Column],
-    value: str | Column,
-    name: str,
-    rsd: float = 0.01,
-    exact_below: int = 100,
+    df: DataFrame, groups: Sequence[str | Column], value: str | Column, name: str, log_entries: int = 14
 ) -> DataFrame:
-    """``groups`` columns plus ``name``: distinct non-null ``value`` per group, estimated
-    with a sketch and exact when the estimate is below ``exact_below``."""
-    keyed = df.select(*groups, F.col(value) if isinstance(value, str) else value.alias("__v"))
-    keys = [c for c in keyed.columns[:-1]]
-    v = keyed.columns[-1]
-    estimate = keyed.groupBy(*keys).agg(F.approx_count_distinct(v, rsd).alias("__est"))
-    small = estimate.where(F.col("__est") < exact_below).select(*keys)
-    exact = (
-        keyed.join(small, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.countDistinct(v).alias("__exact"))
-    )
-    return estimate.join(exact, keys, "left").select(
-        *keys, F.coalesce("__exact", "__est").cast("long").alias(name)
-    )
+    """``groups`` columns plus ``name``: distinct non-null ``value`` per group.
+
+    Counts are exact below about ``2 ** log_entries``; above, the standard error is one part in
+    ``sqrt(2 ** log_entries)`` (0.8% for 14).
+    """
+    sketch = F.theta_sketch_agg(value, log_entries)
+    return df.groupBy(*groups).agg(F.theta_sketch_estimate(sketch).alias(name))

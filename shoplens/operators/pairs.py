@@ -55,6 +55,8 @@ def top_pairs(baskets: DataFrame, basket: str, item: str, k: int, start_items: i
     ``(item_a, item_b, together)`` with ``item_a < item_b``, ordered by ``together``
     descending, then ``item_a`` and ``item_b`` ascending.
     """
+    checkpoint_root(baskets.sparkSession)
+    baskets = baskets.checkpoint()
     freq = item_frequencies(baskets, basket, item)
     m = start_items or max(64, 4 * math.isqrt(2 * k) + 4)
     start = freq.orderBy(F.desc("n")).limit(m).agg(F.min("n")).first()[0]

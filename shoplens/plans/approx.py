@@ -1,6 +1,6 @@
 """Approximate dashboard figures for very large tables, and stratified member samples.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles use the
+Distinct counts use theta sketches and quantiles use the
 Greenwald-Khanna sketch behind ``percentile_approx``.  Both are mergeable aggregation
 buffers of fixed size: every map task builds a sketch per group, and only the sketches
 cross the shuffle, so a day holding a third of all orders costs one sketch per task.
@@ -16,18 +16,15 @@ from shoplens.operators.sampling import bernoulli_by_key
 from shoplens.plans.tags import whole_seconds
 from shoplens.sources.tables import read_tables
 
-# Relative standard deviation of the distinct-count sketch: 1% keeps every estimate
-# well inside 5% (five standard deviations) and is exact for very small counts.
-DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile sketch: error at most N / QUANTILE_ACCURACY ranks.
 QUANTILE_ACCURACY = 10_000
 COMPLETED_STATUS = 2
 
 
-def approx_daily_buyers(orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_buyers(orders: DataFrame) -> DataFrame:
     """Estimated distinct buyers per order day, exact for days with few buyers; the set
     of days is exact."""
-    return approx_distinct_by(orders, [F.to_date("create_time").alias("day")], "member_id", "buyers", rsd)
+    return approx_distinct_by(orders, [F.to_date("create_time").alias("day")], "member_id", "buyers")
 
 
 def approx_order_value_quantiles(

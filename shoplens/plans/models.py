@@ -145,6 +145,7 @@ def repeat_buyer_propensity(
         member_features(*tables, train_at)
         .join(ordered_within(orders, train_at, cutoff), "member_id", "left")
         .withColumn("label", F.coalesce("label", F.lit(0.0)))
+        .persist()  # the scaler and the model both read it
     )
     fitted = Pipeline(
         stages=[
@@ -153,6 +154,7 @@ def repeat_buyer_propensity(
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
         ]
     ).fit(train)
+    train.unpersist()
     scaler, lr = fitted.stages[1], fitted.stages[2]
     margin = F.lit(float(lr.intercept))
     for name, mean, std, w in zip(PROPENSITY_FEATURES, scaler.mean, scaler.std, lr.coefficients):
@@ -217,13 +219,15 @@ def member_segments_kmeans(
     """Every member's segment (0 to k-1) from k-means on standardised behaviour features,
     with the features themselves for profiling the segments."""
     feats = segment_features(members, orders, grants, deliveries, as_of)
+    train = feats.select("*").persist()  # the scaler and the model both read it
     fitted = Pipeline(
         stages=[
             VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
             KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=50),
         ]
-    ).fit(feats)
+    ).fit(train)
+    train.unpersist()
     scaler, kmeans = fitted.stages[1], fitted.stages[2]
     scaled = [
         (F.col(f) - F.lit(float(m))) / F.lit(float(sd) if sd > 0 else 1.0)

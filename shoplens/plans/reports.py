@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import MISSING_TEXT, action_stage, is_missing
+from shoplens.operators.workspace import new_run_folder
 from shoplens.sources.tables import read_tables
 
 COMPLETED_STATUS = 2
@@ -215,8 +216,11 @@ def run_member_heat(spark: SparkSession, folder: str) -> DataFrame:
     return member_heat(*read_tables(spark, folder, "members", "shop_orders", "coupon_grants"))
 
 
-def run_member_overview(spark: SparkSession, folder: str) -> DataFrame:
-    return member_overview(*read_tables(spark, folder, "members", "shop_orders", "coupon_grants"))
+def run_member_overview(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the overview as one JSON document into the new folder ``target`` and return it as read back."""
+    target = target or new_run_folder(spark, "member_overview")
+    member_overview(*read_tables(spark, folder, "members", "shop_orders", "coupon_grants")).write.text(target)
+    return spark.read.text(target).withColumnRenamed("value", "report")
 
 
 def run_conversion_funnel(spark: SparkSession, folder: str) -> DataFrame:

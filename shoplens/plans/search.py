@@ -21,8 +21,8 @@ from shoplens.operators.distinct import approx_distinct_by
 from shoplens.operators.workspace import checkpoint_root
 from shoplens.plans.datejobs import log_time_text
 from shoplens.plans.trends import AS_OF, date_lit
-from shoplens.sources.search_log import log_user, parse_search_log, read_search_log
-from shoplens.sources.tables import table_path
+from shoplens.sources.search_log import log_user, parse_search_log
+from shoplens.sources.tables import read_table
 
 TOP_K = 10
 
@@ -93,7 +93,9 @@ def rising_terms(log: DataFrame, as_of: dt.date = AS_OF, k: int = 20, period_day
     split = date_lit(as_of - dt.timedelta(days=period_days))
     start = date_lit(as_of - dt.timedelta(days=2 * period_days))
     day = F.col("day")
-    counts = term_days(log).groupBy("term").agg(
+    # Lines of other days fall into one group without a term, before anything is shuffled.
+    recent = F.when((day >= start) & (day < date_lit(as_of)), F.col("term"))
+    counts = term_days(log).groupBy(recent.alias("term")).agg(
         F.count(F.when((day >= start) & (day < split), 1)).alias("previous_count"),
         F.count(F.when((day >= split) & (day < date_lit(as_of)), 1)).alias("current_count"),
     )
@@ -119,13 +121,12 @@ def approx_heavy_terms(log: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("count") >= F.lit(share * total))
 
 
-def approx_distinct_searchers(log: DataFrame, k: int = 100, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_searchers(log: DataFrame, k: int = 100) -> DataFrame:
     """For the ``k`` most searched terms (exact), an estimate of their distinct users.
 
     The top ``k`` terms are computed first and brought to the driver (``k`` rows, a
-    bound set by the caller); only the lines of those terms then feed a HyperLogLog++
-    sketch per term, so sketch memory is bounded by ``k`` and not by the number of
-    distinct terms.  Terms with few users are recounted exactly.
+    bound set by the caller); only the lines of those terms then feed a sketch per
+    term, so sketch memory is bounded by ``k`` and not by the number of distinct terms.
     """
     spark = log.sparkSession
     top = hot_terms(log, k).collect()
@@ -135,7 +136,7 @@ def approx_distinct_searchers(log: DataFrame, k: int = 100, rsd: float = 0.01) -
         .where(F.col("term").isin([r["term"] for r in top]))
         .select("term", log_user().alias("user"))
     )
-    users = approx_distinct_by(lines, ["term"], F.when(F.col("user") != "", F.col("user")), "users", rsd)
+    users = approx_distinct_by(lines, ["term"], F.when(F.col("user") != "", F.col("user")), "users")
     return ranked.join(users, "term", "left").select(
         "term", "lines", F.coalesce("users", F.lit(0)).cast("long").alias("users")
     )
@@ -145,7 +146,7 @@ def approx_distinct_searchers(log: DataFrame, k: int = 100, rsd: float = 0.01) -
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_search_log(spark, table_path(folder, "search_log"), fmt="parquet")
+    return read_table(spark, folder, "search_log")
 
 
 def run_parse_search_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,15 +62,15 @@ def orphan_flag(df: DataFrame, name: str, tables: dict[str, DataFrame]) -> DataF
 def repeated_rows(tables: dict[str, DataFrame]) -> dict[str, int]:
     """Per table, rows identical in every column to an earlier row: rows minus distinct rows.
 
-    All tables are counted in one job: each row becomes its table name and its full text
-    (JSON keeps NULL apart from every value), and identical texts are counted with one
-    partially aggregated shuffle.
+    All tables are counted in one job: each row becomes its table name and a 128-bit digest of
+    its full text (JSON keeps NULL apart from every value), and equal digests are counted with
+    one partially aggregated shuffle.
     """
     rows = None
     for name, df in tables.items():
         part = df.select(
             F.lit(name).alias("table_name"),
-            F.to_json(F.struct(*[F.col(c) for c in df.columns]), EXACT_JSON_OPTIONS).alias("row"),
+            F.unhex(F.md5(F.to_json(F.struct(*[F.col(c) for c in df.columns]), EXACT_JSON_OPTIONS))).alias("row"),
         )
         rows = part if rows is None else rows.unionByName(part)
     counts = (
