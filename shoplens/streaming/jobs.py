@@ -29,7 +29,7 @@ from shoplens.plans.trends import FREE_CHANNEL, FREE_COUPON_ID
 from shoplens.sources.search_log import parse_search_log
 from shoplens.streaming.sessions import sessions_from_events, write_sessions
 from shoplens.streaming.tags import run_member_tags_stream
-from shoplens.streaming.upserts import read_upserts, start_upserts, stream_table
+from shoplens.streaming.upserts import is_unwritten, read_upserts, start_upserts, stream_table
 
 # Funnel events received more than this long after they happened are ignored.
 MAX_DELAY_SECONDS = 24 * 3600
@@ -72,6 +72,8 @@ def hourly_term_updates(log: DataFrame) -> DataFrame:
     return (
         D.with_normalized_dates(lines, "t", hourly)
         .select(D.hour_start("parsed").alias("hour_start"), "term")
+        # Lines without an hour share one state entry.
+        .withColumn("term", F.when(F.col("hour_start").isNotNull(), F.col("term")))
         .groupBy("hour_start", "term")
         .agg(F.count(F.when(F.col("hour_start").isNotNull(), 1)).alias("count"))
         .where(F.col("count") > 0)
@@ -138,8 +140,9 @@ def _current(spark: SparkSession, output: str, layout, schema: str) -> DataFrame
     keys, columns = layout
     try:
         return read_upserts(spark, output, keys, columns)
-    except AnalysisException:
-        # No micro-batch has written anything yet.
+    except AnalysisException as error:
+        if not is_unwritten(error):
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from shoplens.operators.workspace import new_run_folder
 from shoplens.plans.tags import TAG_COLUMNS, TAG_SCHEMA, member_tags
 from shoplens.sources.tables import SCHEMAS, read_table
-from shoplens.streaming.upserts import read_upserts, stream_table, write_batch
+from shoplens.streaming.upserts import is_unwritten, read_upserts, stream_table, write_batch
 
 FACT_TABLES = ("members", "shop_orders", "order_goods", "coupon_grants", "deliveries", "feedback")
 _MEMBER_COLUMN = {
@@ -117,7 +117,9 @@ def _stored(spark: SparkSession, store: str, name: str, buckets: list[int]) -> D
     columns = SCHEMAS[source].fieldNames()
     try:
         rows = spark.read.parquet(store)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_unwritten(error):
+            raise
         return spark.createDataFrame([], SCHEMAS[source])
     return rows.where((F.col(SOURCE_COLUMN) == name) & F.col(BUCKET_COLUMN).isin(buckets)).select(
         *[F.col(_field(source, c)).alias(c) for c in columns]
@@ -199,7 +201,9 @@ def read_member_tags_table(spark: SparkSession, tags_out: str) -> DataFrame:
     """The current tag table: the latest row written for every member."""
     try:
         return read_upserts(spark, tags_out, ["member_id"], TAG_COLUMNS)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_unwritten(error):
+            raise
         return spark.createDataFrame([], TAG_SCHEMA)
 
 

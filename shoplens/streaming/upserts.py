@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -75,6 +76,11 @@ def start_upserts(
     return writer.start()
 
 
+def is_unwritten(error: AnalysisException) -> bool:
+    """Whether reading a table failed because no micro-batch has written to it yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_upserts(spark: SparkSession, output: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The current content of a keyed output table: the latest row of every key."""
     log = spark.read.parquet(output)
