@@ -1,10 +1,12 @@
 """Run one shoplens job from the command line.
 
-    python -m shoplens JOB FOLDER OUTPUT [--format parquet|json|csv]
+    python -m shoplens JOB FOLDER OUTPUT [--format parquet|json|csv] [--state FOLDER]
     python -m shoplens --list
 
 JOB is a job name such as ``member_tags`` or ``hot_terms``; FOLDER holds the shop's
-tables as ``<table>.parquet``, or is ``catalog:<database>`` for tables of the catalog; the result is written to OUTPUT (replacing it).  The
+tables as ``<table>.parquet``, or is ``catalog:<database>`` for tables of the catalog, or
+``text:<folder>`` for a search log in text files; the result is written to OUTPUT (replacing it).
+A ``stream_*`` job with ``--state`` keeps its progress there and goes on from it next time.  The
 Spark session comes from ``spark-submit`` or the environment; set
 ``spark.checkpoint.dir`` to a shared folder on a cluster.
 """
@@ -54,6 +56,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("folder", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
+    parser.add_argument("--state", help="folder in which a stream_* job keeps its output and progress")
     parser.add_argument("--list", action="store_true", help="list the job names and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -64,8 +67,10 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("JOB, FOLDER and OUTPUT are required")
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; use --list")
+    if args.state and not args.job.startswith("stream_"):
+        parser.error("--state is for stream_* jobs")
     spark = SparkSession.builder.appName(f"shoplens-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.folder)
+    result = available[args.job](spark, args.folder, **({"state": args.state} if args.state else {}))
     writer = result.write.mode("overwrite").format(args.format)
     if args.format == "csv":
         writer = writer.option("header", "true")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import dates as D
 from shoplens.operators.distinct import approx_distinct_by
-from shoplens.operators.workspace import checkpoint_root
+from shoplens.operators.workspace import checkpoint_root, new_run_folder
 from shoplens.plans.datejobs import log_time_text
 from shoplens.plans.trends import AS_OF, date_lit
 from shoplens.sources.search_log import log_user, parse_search_log
@@ -54,6 +54,21 @@ def hot_terms(log: DataFrame, k: int = TOP_K, observation: Observation | None =
     return _ranked(term_counts(log, observation), k)
 
 
+def deliver_hot_terms(log: DataFrame, target: str, k: int = TOP_K) -> DataFrame:
+    """:func:`hot_terms`, with the log's quality written to ``target`` as a JSON document.
+
+    The document holds ``lines`` and ``lines_without_term``, counted in the pass that counts the terms.
+    """
+    spark = log.sparkSession
+    checkpoint_root(spark)
+    quality = Observation()
+    terms = hot_terms(log, k, quality).checkpoint()
+    found = quality.get
+    report = [(found["lines"], found["lines_without_term"])]
+    spark.createDataFrame(report, "lines long, lines_without_term long").coalesce(1).write.mode("overwrite").json(target)
+    return _ranked(terms, k)
+
+
 def log_top_lines(log: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` greatest raw lines in code-point order, repeats kept."""
     return log.select("value").orderBy(F.desc("value")).limit(k)
@@ -154,7 +169,9 @@ def run_parse_search_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_hot_terms(spark: SparkSession, folder: str) -> DataFrame:
-    return hot_terms(_log(spark, folder))
+    """The hottest terms of a log table or, for a folder ``text:<path>``, of text files; the numbers of
+    lines with and without a term go to a document under the checkpoint folder."""
+    return deliver_hot_terms(_log(spark, folder), new_run_folder(spark, "hot_terms"))
 
 
 def run_log_top_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,11 +96,12 @@ def _compatible(stored: T.DataType, declared: T.DataType) -> bool:
     return isinstance(declared, T.TimestampNTZType) and isinstance(stored, T.TimestampType)
 
 
-def check_schema(df: DataFrame, name: str) -> DataFrame:
+def check_schema(df: DataFrame, name: str, exact: bool = False) -> DataFrame:
     """Return ``df`` with exactly the declared columns of table ``name``, in order.
 
     Raises :class:`SchemaMismatch` when a declared column is missing or has another type.
-    Extra stored columns are dropped.
+    Extra stored columns are dropped and zone-aware times converted; with ``exact`` they are
+    mismatches too.
     """
     declared = SCHEMAS[name]
     stored = {f.name: f.dataType for f in df.schema.fields}
@@ -108,11 +109,13 @@ def check_schema(df: DataFrame, name: str) -> DataFrame:
     for field in declared.fields:
         if field.name not in stored:
             problems.append(f"missing column {field.name}")
-        elif not _compatible(stored[field.name], field.dataType):
+        elif stored[field.name] != field.dataType and (exact or not _compatible(stored[field.name], field.dataType)):
             problems.append(
                 f"column {field.name} is {stored[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}"
             )
+    if exact:
+        problems += [f"undeclared column {column}" for column in stored if column not in declared.fieldNames()]
     if problems:
         raise SchemaMismatch(f"table {name}: " + "; ".join(problems))
     return df.select(
@@ -131,17 +134,23 @@ def table_path(folder: str, name: str) -> str:
 #: A folder argument that starts with this names a database of the catalog: ``catalog:shop``.
 CATALOG = "catalog:"
 
+#: A folder argument that starts with this is a search log in plain text files: ``text:hdfs:///logs``.
+TEXT_LOG = "text:"
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` and check it against its declared schema.
 
-    ``folder`` is a folder of Parquet tables, or ``catalog:<database>`` for tables of the catalog.
+def read_table(spark: SparkSession, folder: str, name: str, exact: bool = False) -> DataFrame:
+    """Read table ``name`` and check it against its declared schema (see :func:`check_schema`).
+
+    ``folder`` is a folder of Parquet tables, ``catalog:<database>`` for tables of the catalog, or
+    ``text:<folder>`` for a search log in text files.
     """
     if name not in SCHEMAS:
         raise KeyError(f"unknown table {name!r}; known: {sorted(SCHEMAS)}")
     if folder.startswith(CATALOG):
-        return check_schema(spark.table(f"`{folder.removeprefix(CATALOG)}`.`{name}`"), name)
-    return check_schema(spark.read.parquet(table_path(folder, name)), name)
+        return check_schema(spark.table(f"`{folder.removeprefix(CATALOG)}`.`{name}`"), name, exact)
+    if folder.startswith(TEXT_LOG) and name == "search_log":
+        return spark.read.text(folder.removeprefix(TEXT_LOG))
+    return check_schema(spark.read.parquet(table_path(folder, name)), name, exact)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -128,5 +128,5 @@ def validate_tables(tables: dict[str, DataFrame], quarantine: str) -> DataFrame:
 
 
 def read_validated(spark: SparkSession, folder: str, names=SHOP_TABLES) -> dict[str, DataFrame]:
-    """Every named table read with its declared schema; raises on the first mismatch."""
-    return {name: read_table(spark, folder, name) for name in names}
+    """Every named table read with exactly its declared schema; raises on the first mismatch."""
+    return {name: read_table(spark, folder, name, exact=True) for name in names}

@@ -6,8 +6,10 @@ Spark's checkpointed state store and writes changed keys into a keyed output tab
 resumes after the last committed micro-batch, and a replayed batch replaces its own
 output, so rows are neither lost nor counted twice.
 
-The ``run_*`` functions process everything available (``availableNow``) into a fresh
-folder under the session's checkpoint folder and return the final table; the
+The ``run_*`` functions process everything available (``availableNow``) and return the final
+table.  Given a folder ``state``, they keep their output and progress there, and the next run
+handles only the files that are new; without it, each run starts afresh in a folder of its
+own under the session's checkpoint folder.  The
 ``start_*`` functions take explicit output and checkpoint folders and can keep running.
 """
 
@@ -146,86 +148,86 @@ def _current(spark: SparkSession, output: str, layout, schema: str) -> DataFrame
         return spark.createDataFrame([], schema)
 
 
-def _run(spark: SparkSession, folder: str, table: str, build, layout, schema: str, job: str) -> DataFrame:
-    run = new_run_folder(spark, job)
+def _run(spark: SparkSession, folder: str, table: str, build, layout, schema: str, job: str, state: str | None) -> DataFrame:
+    run = os.path.join(state, job) if state else new_run_folder(spark, job)
     output, checkpoint = os.path.join(run, "table"), os.path.join(run, "checkpoint")
     query = start_stream(build(stream_table(spark, folder, table)), output, checkpoint, name=None)
     query.awaitTermination()
     return _current(spark, output, layout, schema)
 
 
-def run_stream_daily_registrations(spark: SparkSession, folder: str) -> DataFrame:
+def run_stream_daily_registrations(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Registrations per day, kept current from the members stream."""
     return _run(
         spark, folder, "members", daily_registration_updates, DAILY_REGISTRATIONS,
-        "day date, reg_count bigint", "stream_daily_registrations",
+        "day date, reg_count bigint", "stream_daily_registrations", state,
     )
 
 
-def run_stream_daily_orders(spark: SparkSession, folder: str) -> DataFrame:
+def run_stream_daily_orders(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Orders and list value per day, kept current from the orders stream (backfills included)."""
     return _run(
         spark, folder, "shop_orders", daily_order_updates, DAILY_ORDERS,
-        "day date, order_count bigint, gmv decimal(28,2)", "stream_daily_orders",
+        "day date, order_count bigint, gmv decimal(28,2)", "stream_daily_orders", state,
     )
 
 
-def run_stream_coupon_reminders(spark: SparkSession, folder: str) -> DataFrame:
+def run_stream_coupon_reminders(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Free and other coupon grants per day, kept current from the grants stream."""
     return _run(
         spark, folder, "coupon_grants", coupon_reminder_updates, COUPON_REMINDERS,
-        "day date, kind string, grants bigint", "stream_coupon_reminders",
+        "day date, kind string, grants bigint", "stream_coupon_reminders", state,
     )
 
 
-def run_stream_hot_terms(spark: SparkSession, folder: str) -> DataFrame:
+def run_stream_hot_terms(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Running line count of every search term; the top terms are read from it."""
     return _run(
         spark, folder, "search_log", term_count_updates, HOT_TERMS,
-        "term string, count bigint", "stream_hot_terms",
+        "term string, count bigint", "stream_hot_terms", state,
     )
 
 
-def run_stream_term_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def run_stream_term_counts_hourly(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Search term counts per hour of log time, late lines included."""
     return _run(
         spark, folder, "search_log", hourly_term_updates, TERM_COUNTS_HOURLY,
-        "hour_start timestamp_ntz, term string, count bigint", "stream_term_counts_hourly",
+        "hour_start timestamp_ntz, term string, count bigint", "stream_term_counts_hourly", state,
     )
 
 
-def run_stream_action_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def run_stream_action_dedup(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Funnel events without redeliveries: the earliest-received copy of every event."""
     copies = _run(
         spark, folder, "member_actions", earliest_copies, ACTION_COPIES,
         "action_id bigint, member_id bigint, stage string, ts timestamp_ntz, received_time timestamp_ntz",
-        "stream_action_dedup",
+        "stream_action_dedup", state,
     )
     return copies.groupBy("action_id").agg(
         F.min_by(F.struct("member_id", "stage", "ts", "received_time"), "received_time").alias("e")
     ).select("action_id", "e.member_id", "e.stage", "e.ts", "e.received_time")
 
 
-def run_stream_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
+def run_stream_funnel_daily(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Distinct members per event day and funnel stage, late events (over 24 hours) ignored."""
     triples = _run(
         spark, folder, "member_actions", funnel_member_updates, FUNNEL_MEMBERS,
-        "day date, stage string, member_id bigint", "stream_funnel_daily",
+        "day date, stage string, member_id bigint", "stream_funnel_daily", state,
     )
     return triples.groupBy("day", "stage").agg(F.count(F.lit(1)).alias("members"))
 
 
-def run_stream_action_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def run_stream_action_sessions(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Sessions of every member's funnel events, cut from the deduplicated action stream."""
-    events = run_stream_action_dedup(spark, folder)
+    events = run_stream_action_dedup(spark, folder, state)
     output = os.path.join(new_run_folder(spark, "stream_action_sessions"), "sessions")
     write_sessions(sessions_from_events(events), output)
     return spark.read.parquet(output)
 
 
-def run_stream_member_tags_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def run_stream_member_tags_upsert(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The member tag table kept current from streams of all fact tables."""
-    return run_member_tags_stream(spark, folder)
+    return run_member_tags_stream(spark, folder, state)
 
 
 # ---- reference SQL (DuckDB dialect): each job's final table equals a batch query -------

@@ -136,9 +136,9 @@ def apply_batch(batch: DataFrame, batch_id: int, store: str, tags_out: str, coup
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        # One write for all tables: one task per (table, bucket), one file each.
+        # One write for all tables, dealt by table and bucket; adaptive execution splits large buckets.
         write_batch(
-            _bucketed_changes(batch).repartition(SOURCE_COLUMN, BUCKET_COLUMN),
+            _bucketed_changes(batch).hint("rebalance", F.col(SOURCE_COLUMN), F.col(BUCKET_COLUMN)),
             batch_id,
             store,
             [SOURCE_COLUMN, BUCKET_COLUMN],
@@ -207,9 +207,10 @@ def read_member_tags_table(spark: SparkSession, tags_out: str) -> DataFrame:
         return spark.createDataFrame([], TAG_SCHEMA)
 
 
-def run_member_tags_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The tag table built by the stream from all fact tables of ``folder``."""
-    run = new_run_folder(spark, "stream_member_tags")
+def run_member_tags_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The tag table built by the stream from all fact tables of ``folder``; a run with the folder
+    ``state`` of an earlier one goes on from there."""
+    run = os.path.join(state, "stream_member_tags") if state else new_run_folder(spark, "stream_member_tags")
     store, tags_out = os.path.join(run, "facts"), os.path.join(run, "tags")
     coupons = read_table(spark, folder, "coupons")
     query = start_member_tags_stream(spark, folder, coupons, store, tags_out, os.path.join(run, "checkpoint"))

@@ -23,15 +23,17 @@ from shoplens.sources.tables import SCHEMAS, table_path
 
 BATCH_COLUMN = "batch_id"
 
+#: Files of a table that one micro-batch takes at most, so that a backlog is worked off in steps.
+MAX_FILES = 200
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """Table ``name`` of ``folder`` read as a stream of Parquet files with its declared schema.
 
     The table may be a folder that new files are added to, or a single file in ``folder``.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(folder, name)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(folder)
@@ -64,8 +66,13 @@ def start_upserts(
     """Start writing an ``update``-mode streaming DataFrame into a keyed output table.
 
     By default the query processes everything available and stops; pass
-    ``processing_time`` (e.g. ``"1 minute"``) to keep it running.
+    ``processing_time`` (e.g. ``"1 minute"``) to keep it running.  Unless the session names a state
+    store, it is set to RocksDB, which keeps the state of all keys on disk and not in the heap.
     """
+    conf = updates.sparkSession.conf
+    if not conf.get(STATE_STORE, None):
+        conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(transform(batch, batch_id) if transform else batch, batch_id, output)
 

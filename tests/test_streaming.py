@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import collections
 import os
 
 import pytest
@@ -9,8 +10,9 @@ import pytest
 from shoplens.plans import tags
 from shoplens.streaming import jobs, sessions
 from shoplens.streaming import tags as stream_tags
-from shoplens.streaming.upserts import read_upserts, start_upserts, stream_table
+from shoplens.streaming.upserts import read_upserts, start_upserts, stream_table, write_batch
 from tests.oracle import assert_same, duck, spark_rows
+from tests.test_search_dates import log_lines, py_parse, py_term
 
 SQL_CASES = [
     ("stream_daily_registrations", jobs.run_stream_daily_registrations, jobs.STREAM_DAILY_REGISTRATIONS_SQL),
@@ -29,24 +31,34 @@ def test_stream_equals_batch(request, spark, name, run, sql, which):
     assert_same(run(spark, folder), duck(folder), sql)
 
 
-def test_hourly_term_counts_equal_batch(spark, sf001):
-    from pyspark.sql import functions as F
+def test_hourly_term_counts_equal_brute_force(spark, sf001):
+    want = collections.Counter()
+    for line in log_lines(sf001):
+        style, parsed = py_parse(line.split("\t", 1)[0])
+        if py_term(line) and style and all(part in style for part in ("yyyy", "MM", "dd", "HH")):
+            want[(parsed.replace(minute=0, second=0), py_term(line))] += 1
+    got = jobs.run_stream_term_counts_hourly(spark, sf001).collect()
+    assert {(r.hour_start, r.term): r["count"] for r in got} == want
 
-    from shoplens.functions import dates as D
-    from shoplens.plans.datejobs import normalize_log_times
-    from shoplens.sources.search_log import parse_search_log
-
-    log = spark.read.parquet(f"{sf001}/search_log.parquet")
-    norm = normalize_log_times(log).join(parse_search_log(log).select("value", "term", "valid").distinct(), "value")
-    hourly = D.styles_with("yMdH")
-    want = (
-        norm.where("valid" if False else F.col("term").isNotNull() & (F.col("term") != ""))
-        .where(F.col("style").isin(*hourly))
-        .groupBy(D.hour_start("parsed").alias("hour_start"), "term")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    got = jobs.run_stream_term_counts_hourly(spark, sf001)
-    assert spark_rows(got) == spark_rows(want)
+
+def test_a_run_with_state_goes_on_from_the_last_one(spark, sf001, scratch):
+    incoming, state = os.path.join(scratch, "in"), os.path.join(scratch, "state")
+    orders = spark.read.parquet(f"{sf001}/shop_orders.parquet")
+    for part in (0, 1):
+        orders.where(f"pmod(hash(order_id), 2) = {part}").write.mode("append").parquet(f"{incoming}/shop_orders.parquet")
+        got = jobs.run_stream_daily_orders(spark, incoming, state)
+    assert_same(got, duck(sf001), jobs.STREAM_DAILY_ORDERS_SQL)
+    batches = spark.read.parquet(f"{state}/stream_daily_orders/table").select("batch_id").distinct().count()
+    assert batches == 2
+
+
+def test_a_replayed_batch_replaces_its_own_rows(spark, scratch):
+    rows = spark.createDataFrame([(1, 5), (2, 7)], "key long, n long")
+    for _ in range(2):
+        write_batch(rows, 0, f"{scratch}/out")
+    write_batch(spark.createDataFrame([(1, 6)], "key long, n long"), 1, f"{scratch}/out")
+    assert spark.read.parquet(f"{scratch}/out").count() == 3
+    assert sorted(map(tuple, read_upserts(spark, f"{scratch}/out", ["key"], ["key", "n"]).collect())) == [(1, 6), (2, 7)]
 
 
 def _split_copy(spark, folder, name, target, parts):
