@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.pretokens import WordMemo, split
+from shoplens.llm.pretokens import WordMemo, small_batches, split
 
 NONE = 1 << 40  # above every rank
 
@@ -104,6 +104,7 @@ class Encoder(WordMemo):
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", into: str = "token_ids") -> DataFrame:
     """``docs`` with the packed token ids of column ``text`` in the new binary column ``into``."""
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(ranks))
 
     @F.pandas_udf("binary")
@@ -117,6 +118,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", into: s
 
 def decode(docs: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that the packed ids of column ``ids`` stand for, in column ``into``."""
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast({rank: piece for piece, rank in ranks.items()})
 
     @F.pandas_udf("binary")

@@ -34,7 +34,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.pretokens import WordMemo
+from shoplens.llm.pretokens import small_batches
 from shoplens.operators.components import connected_components
 from shoplens.operators.workspace import checkpoint_root
 
@@ -49,13 +49,6 @@ PLACES = _RANDOM.integers(1, 1 << 63, 16, dtype="u8") * np.uint64(2) + np.uint64
 DIGEST = "set_key long, n_shingles long, bands array<long>, sketch array<long>"
 
 
-class Words(WordMemo):
-    """64-bit hashes of words."""
-
-    def work(self, word: bytes) -> int:
-        return xxhash.xxh3_64_intdigest(word)
-
-
 def _mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit numbers over all bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -63,10 +56,10 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(text: str | None, words: int, memo: Words) -> np.ndarray:
+def shingles(text: str | None, words: int) -> np.ndarray:
     """Sorted distinct hashes of the runs of ``words`` words; A-Z count as a-z.  A shorter text is one run."""
     tokens = (text or "").encode().lower().split()  # bytes: only ASCII letters and white space are special
-    codes = np.fromiter(map(memo.__getitem__, tokens), "u8", len(tokens))
+    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), "u8", len(tokens))
     size = min(words, len(codes))
     if not size:
         return codes
@@ -104,9 +97,8 @@ def _digests(docs: DataFrame, words: int) -> DataFrame:
 
     @F.pandas_udf(DIGEST)
     def digested(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        memo = Words()
         for texts in batches:
-            rows = [digest(shingles(t, words, memo)) for t in texts]
+            rows = [digest(shingles(t, words)) for t in texts]
             frame = pd.DataFrame(rows, columns=["set_key", "n_shingles", "bands", "sketch"])
             yield frame.astype({"set_key": "Int64"})
 
@@ -122,9 +114,8 @@ def _sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
 
     @F.pandas_udf("array<long>")
     def coded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        memo = Words()
         for texts in batches:
-            yield pd.Series([shingles(t, words, memo).view("i8") for t in texts])
+            yield pd.Series([shingles(t, words).view("i8") for t in texts])
 
     found = docs.select("text", _row_key()).join(nodes, "row_key")
     return found.select("set_key", coded("text").alias("codes")).dropDuplicates(["set_key"])
@@ -227,8 +218,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     union.  ``component_id`` is the smallest ``doc_id`` of a document's group; ``near_group`` is the
     group's own key, null for documents without words.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(docs.sparkSession)
+    small_batches(docs.sparkSession)
     rows = _digests(docs, words).checkpoint()
     nodes = rows.where("set_key is not null").dropDuplicates(["set_key"]).select("set_key", "row_key", "bands", "sketch")
     met = nodes.select("set_key", F.explode("bands").alias("meeting"))

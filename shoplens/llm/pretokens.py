@@ -7,12 +7,25 @@ one after the other, and each distinct pre-token has to be worked out only once.
 from __future__ import annotations
 
 import regex
+from pyspark.sql import SparkSession
 
 #: English contractions, letters, digits and other signs each with one leading space, and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 split = regex.compile(PATTERN).findall
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def small_batches(spark: SparkSession, rows: int = 500) -> None:
+    """Send ``rows`` texts at a time to Python workers, unless the session names a number itself.
+
+    Spark's own 10,000 suits short rows.  As many whole texts take up hundreds of megabytes, several
+    times over: in the executor, on the way, and in the worker.
+    """
+    if not spark.conf.get(BATCH_ROWS, None):
+        spark.conf.set(BATCH_ROWS, str(rows))
+
 
 class WordMemo(dict):
     """A per-worker memo of what ``work`` returns for a pre-token, over fixed ``known`` entries.

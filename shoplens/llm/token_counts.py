@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, pre_tokenizers
 
-from shoplens.llm.pretokens import WordMemo, split
+from shoplens.llm.pretokens import WordMemo, small_batches, split
 
 BYTE_LEVEL = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
@@ -72,6 +72,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", into:
     ``tokenizer_file`` is a byte-level BPE tokenizer in the JSON format of the tokenizers
     library; it is read by the caller's process and sent to the workers, whose size it bounds.
     """
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(TokenCounter(Tokenizer.from_file(tokenizer_file)))
 
     @F.pandas_udf("long")
