@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from shoplens.llm.pretokens import WordMemo
+from shoplens.llm.pretokens import WordMemo, small_batches
 
 words = re.compile(r"[^\W_]+").findall
 
@@ -57,10 +57,10 @@ def _sigmoid(x):
 def _batch(rows: list[np.ndarray]) -> tuple[np.ndarray, ...]:
     """Terms of several documents one after the other, prepared for sums by document and by term."""
     places = np.concatenate(rows)
-    order = np.argsort(places, kind="stable")
+    order = np.argsort(places, kind="stable").astype("i4")
     used, starts = np.unique(places[order], return_index=True)
     lengths = np.array([len(r) for r in rows])
-    return places, np.repeat(np.arange(len(rows)), lengths), np.cumsum(lengths) - lengths, order, used, starts
+    return places, np.repeat(np.arange(len(rows), dtype="i4"), lengths), np.cumsum(lengths) - lengths, order, used, starts
 
 
 def _terms(rows, toxic, rate_toxic, least_documents, frequent) -> np.ndarray:
@@ -72,8 +72,11 @@ def _terms(rows, toxic, rate_toxic, least_documents, frequent) -> np.ndarray:
     """
     if not rows:
         return np.empty(0, "u4")
-    terms, places, counts = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
-    found = np.bincount(places, np.repeat(toxic, [len(r) for r in rows]), len(terms))
+    terms, counts = np.unique(np.concatenate(rows), return_counts=True)
+    found = np.zeros(len(terms))
+    if toxic.any():
+        seen, often = np.unique(np.concatenate([r for r, label in zip(rows, toxic, strict=True) if label]), return_counts=True)
+        found[np.searchsorted(terms, seen)] = often
     lean = np.abs(found - counts * rate_toxic) >= 4 * np.sqrt(counts * rate_toxic * (1 - rate_toxic))
     return terms[(counts >= least_documents) & (lean | (counts >= frequent * len(rows)))]
 
@@ -98,7 +101,7 @@ def fit(
     if not 0 < rate_toxic < 1:
         model.vectors[:] = 0
         return model
-    known = [np.searchsorted(terms, r[np.isin(r, terms, assume_unique=True)]) for r in rows]
+    known = [np.searchsorted(terms, r[np.isin(r, terms, assume_unique=True)]).astype("i4") for r in rows]
     kept = rng.permutation([i for i, r in enumerate(known) if len(r)])
     batches = [(_batch([known[i] for i in part]), toxic[part]) for part in (kept[a : a + size] for a in range(0, len(kept), size))]
     seen_base, seen_w, seen_v = 1e-6, np.full(len(terms), 1e-6), np.full((len(terms), factors), 1e-6, "f4")
@@ -134,6 +137,7 @@ def term_hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 def learn(docs: DataFrame, labels: DataFrame, sample: int = 20_000, **options) -> FactorizationMachine:
     """Fit on ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic 0/1) for at most ``sample`` ids."""
+    small_batches(docs.sparkSession)
     chosen = (
         labels.where("doc_id is not null and toxic is not null")
         .groupBy("doc_id")
@@ -171,6 +175,7 @@ class Terms(WordMemo):
 
 def score(docs: DataFrame, model: FactorizationMachine, text: str = "text") -> Column:
     """The toxicity of column ``text`` from 0 to 1, as a column for ``docs``."""
+    small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((model, Terms(model.terms)))
 
     @F.pandas_udf("double")
