@@ -10,7 +10,14 @@ Kinds of spans:
 * ``assign``: a name such as ``password`` or ``api_key``, a sign and a value of 12 characters or more
 * ``access``: an access key id of 18 characters or more
 * ``hex``: 16 hexadecimal digits or more
-* ``live``: another run of 20 or more key characters with letters and digits, found with one owner only
+* ``live``: another run of 20 or more key characters that looks random, found with one owner only
+
+A run looks random if 16 characters or more are left without its words, numbers and UUIDs, and in
+these at least every fifth character follows the one before as it hardly does in words: a digit and
+a letter, a capital that starts no word, or a rare pair of letters.  So addresses, slugs and names in
+code stay.  Of drawn keys of 20 characters, some 2 or 3 in 100 look like words by chance and stay too.
+In a path, only the part without plain words is taken.  Repositories are counted for the reader of
+the spans; owners alone decide.
 
 The first three stand by their form, whoever has them.  Everything runs in built-in SQL functions.
 Positions are code points from 0, the end exclusive.
@@ -29,17 +36,36 @@ from pyspark.sql import functions as F
 from shoplens.operators.workspace import checkpoint_root
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+UUID = "[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
+#: Words (``video``, ``mp4``), numbers and sizes (``640x480``) between separators.
+PLAIN = rf"(?<![A-Za-z0-9])(?:{UUID}|[A-Z]?[a-z]+[0-9]{{0,3}}|[A-Z]+|[0-9]+(?:x[0-9]+)?)(?![A-Za-z0-9])[+/_-]*"
+#: A character that hardly follows the one before it in words.
+ODD = (
+    "(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]|(?<=[a-z])[A-Z](?![a-z]{2})"
+    "|(?<=[jqvxzJQVXZ])[bdfghjkmnqrsvwxzBDFGHJKMNQRSVWXZ]|(?<=[bcfghjkmpqtvwxzBCFGHJKMPQTVWXZ])[jqvxzJQVXZ]"
+)
+#: Not before a path with a part of plain words; it looks 200 characters ahead, so that long runs take linear time.
+NO_PATH = "(?![A-Za-z0-9+/_-]{0,200}(?<![A-Za-z0-9+_-])[A-Z]?[a-z]{2}[a-z_-]*(?![A-Za-z0-9+_-]))"
+BARE = (
+    "(?<![A-Za-z0-9+_-])((?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])"
+    f"(?:{NO_PATH}[A-Za-z0-9+/_-]{{20,}}|[A-Za-z0-9+_-]{{20,}}))"
+)
 #: Kinds in the order of spans that start together: pattern, group that holds the value, its least length.
 KINDS = {
     "assign": (ASSIGN, 1, 12),
     "access": (r"(AKIA[A-Z0-9]{14,})", 1, 18),
     "hex": (r"([0-9a-f]{16,})", 1, 16),
-    "live": (r"((?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,})", 1, 20),
+    "live": (BARE, 1, 20),
 }
 NO_SPANS = "array<struct<start: int, rank: int, end: int, value: bigint>>"
 ROW = ["_row_a", "_row_b"]
 
 
+def _looks_random(value: Column) -> Column:
+    rest = F.regexp_replace(value, PLAIN, "")
+    return (F.char_length(rest) >= 16) & (F.regexp_count(rest, F.lit(ODD)) * 5 >= F.char_length(rest))
+
+
 def _spans(rank: int, pattern: str, group: int, least: int) -> Column:
     """All matches of a kind in column ``text``, leftmost first and without overlap.
 
@@ -56,7 +82,9 @@ def _spans(rank: int, pattern: str, group: int, least: int) -> Column:
         span = F.struct(
             start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.xxhash64(piece["value"]).alias("value")
         )
-        kept = F.when(F.char_length(piece["value"]) >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+        fits = F.char_length(piece["value"]) >= least
+        fits = fits & _looks_random(piece["value"]) if pattern == BARE else fits
+        kept = F.when(fits, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct(end.alias("at"), kept.alias("spans"))
 
     none = F.array().cast(NO_SPANS)
