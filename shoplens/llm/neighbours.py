@@ -86,13 +86,18 @@ def _compare(k: int):
             if cell not in held:
                 continue
             base, ids = _matrix(held[cell]["embedding"]), held[cell]["vec_id"].to_numpy()
+            repeated = not held[cell]["vec_id"].is_unique
             for query_id, vector in zip(asking["query_id"], asking["vector"], strict=True):
                 far = np.sqrt(((base - np.asarray(vector, dtype=float)) ** 2).sum(axis=1))
-                best = np.lexsort((ids, far))[: k + 1]
+                order = np.lexsort((ids, far))
+                order = order[ids[order] != query_id]
+                if repeated:
+                    order = order[np.sort(np.unique(ids[order], return_index=True)[1])]
+                best = order[:k]
                 found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[best], "score": far[best]}))
         if not found:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "i8", "vec_id": "i8"})
-        rows = pd.concat(found).query("query_id != vec_id").sort_values(["query_id", "score", "vec_id"])
+        rows = pd.concat(found).sort_values(["query_id", "score", "vec_id"])
         return rows.drop_duplicates(["query_id", "vec_id"]).groupby("query_id").head(k)
 
     return compare

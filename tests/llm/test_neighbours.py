@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from shoplens.llm import neighbours
@@ -31,6 +32,20 @@ def test_recall(spark, data_root, table):
     assert np.mean(hits) >= 0.9
 
 
+def test_repeated_rows_leave_room_for_other_neighbours(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(60)]
+    near_first = (60, [x + 0.01 for x in rows[0][1]])
+    table = spark.createDataFrame(rows * 2 + [rows[0]] * 20 + [near_first] * 40, "vec_id long, embedding array<double>")
+    exact = _brute([*rows, near_first])[0]
+    got = neighbours.nearest(table, table.where("vec_id = 0").limit(1), probes=1).orderBy("rank").collect()
+    assert len(got) == 10 and got[0].vec_id == 60
+    compared = neighbours._compare(10)(
+        pd.DataFrame({"query_id": [0], "vector": [rows[0][1]], "cell": [1]}), table.toPandas().assign(cell=1)
+    )
+    assert list(compared["vec_id"]) == [i for _, i in exact]
+
+
 def test_few_and_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 9.0]), (3, None), (4, [0.0, 0.0]), (5, [nan, 1.0]), (6, [inf, 1.0])]
