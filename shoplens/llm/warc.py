@@ -8,8 +8,10 @@ gzip member ends with its size, whose last byte is zero below 16 MB, and that ze
 the writer as its line separator.  A larger record is followed by an empty member, which ends
 with a zero in any case.
 
-**Reading.**  Members are read one after the other.  Each is checked by the gzip checksum, and
-each payload by the record's length and SHA-1 digest.  After a failed check the reader searches
+**Reading.**  Members are read one after the other, with all records that they hold.  Each member is
+checked by the gzip checksum, and each record by its length and its digest: that of the whole block
+if it has one, or else that of the payload.  In HTTP records the payload is the body after the HTTP
+headers.  A digest of unknown algorithm or form says nothing, and the record is kept.  After a failed check the reader searches
 for the next gzip member or, in uncompressed archives, the next version line that starts a
 valid record, goes on from there, and reports the bytes in between as a gap.  An archive's
 records are one task's work, so write archives of a bounded number of records.
@@ -37,7 +39,7 @@ VERSION = b"WARC/1.1\r\n"
 MAGIC = b"\x1f\x8b\x08"
 RECORD = (
     "archive string, start long, end long, status string, record_type string, page_id long, url string, "
-    "refers_to long, payload_bytes long, payload_digest string, payload binary"
+    "refers_to long, payload_bytes long, payload_digest string, http_head binary, payload binary"
 )
 #: A revisit record stores no payload; its full length is kept in this extension field.
 LENGTH_FIELD = "Payload-Length"
@@ -101,6 +103,36 @@ def _page(urn: str | None) -> int | None:
     return int(number) if re.fullmatch(r"-?\d+", number) else None
 
 
+def _unchunked(body: bytes) -> bytes:
+    """An HTTP body without the sizes of its chunks."""
+    parts, at, size_line = [], 0, re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n")
+    while (size := size_line.match(body, at)) and int(size[1], 16):
+        at = size.end() + int(size[1], 16)
+        parts.append(body[size.end() : at])
+        at += 2
+    return b"".join(parts)
+
+
+def _digest(field: str) -> tuple[str, str] | None:
+    """Algorithm and hexadecimal value of a digest field, or None if it cannot be checked.
+
+    A value of the right length with wrong characters is damaged: it comes back empty.
+    """
+    name, _, value = field.partition(":")
+    name = name.strip().lower().replace("-", "")
+    if name not in {"md5", "sha1", "sha224", "sha256", "sha384", "sha512"}:
+        return None
+    size, value = hashlib.new(name).digest_size, value.strip().rstrip("=")
+    try:
+        if len(value) == 2 * size:
+            return name, bytes.fromhex(value).hex()
+        if len(value) == -(-8 * size // 5):
+            return name, base64.b32decode(value.upper() + "=" * (-len(value) % 8)).hex()
+    except ValueError:
+        return name, ""
+    return None
+
+
 def _parse(data: bytes, at: int) -> tuple[int, dict | None]:
     """The record that starts at ``at`` in plain bytes and where it ends, or None if it fails a check."""
     close = data.find(b"\r\n\r\n", at)
@@ -114,14 +146,25 @@ def _parse(data: bytes, at: int) -> tuple[int, dict | None]:
     start, end = close + 4, close + 4 + int(length)
     if data[end : end + 4] != b"\r\n\r\n":
         return at, None
-    payload, kind = data[start:end], fields.get("warc-type")
-    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    try:
-        digest = base64.b32decode(digest).hex() if digest else hashlib.sha1(payload).hexdigest()
-    except ValueError:
-        return at, None
-    if kind != "revisit" and hashlib.sha1(payload).hexdigest() != digest:
-        return at, None
+    block, kind = data[start:end], fields.get("warc-type")
+    head, payload = None, block
+    if fields.get("content-type", "").lower().startswith("application/http") and b"\r\n\r\n" in block:
+        cut = block.index(b"\r\n\r\n") + 4
+        head, payload = block[:cut], block[cut:]
+    named = fields.get("warc-payload-digest", "")
+    whole, stored = _digest(fields.get("warc-block-digest", "")), _digest(named)
+    if whole:
+        if hashlib.new(whole[0], block).hexdigest() != whole[1]:
+            return at, None
+    elif stored and kind != "revisit":
+        # Some writers take the digest of a body without its chunk sizes, or of the whole block.
+        forms = (form() for form in (lambda: payload, lambda: _unchunked(payload), lambda: block))
+        if all(hashlib.new(stored[0], form).hexdigest() != stored[1] for form in forms):
+            return at, None
+    if kind != "revisit":
+        digest = hashlib.sha1(payload).hexdigest()
+    else:
+        digest = stored[1] if stored and stored[0] == "sha1" else named or None
     full = fields.get(LENGTH_FIELD.lower(), "")
     return end + 4, {
         "record_type": kind,
@@ -130,12 +173,13 @@ def _parse(data: bytes, at: int) -> tuple[int, dict | None]:
         "refers_to": _page(fields.get("warc-refers-to")),
         "payload_bytes": int(full) if full.isdigit() else len(payload),
         "payload_digest": digest,
+        "http_head": head,
         "payload": None if kind == "revisit" else payload,
     }
 
 
-def _next(data: bytes, at: int) -> tuple[int, dict | None]:
-    """The record or empty member at ``at`` and its end; the end is ``at`` if a check failed."""
+def _next(data: bytes, at: int) -> tuple[int, list[dict | None]]:
+    """What the record or member at ``at`` holds, and its end; the end is ``at`` if a check failed."""
     if data.startswith(MAGIC, at):
         unpacker, plain, end = zlib.decompressobj(31), [], at
         try:
@@ -143,27 +187,31 @@ def _next(data: bytes, at: int) -> tuple[int, dict | None]:
                 plain.append(unpacker.decompress(data[end : end + 65536]))
                 end += 65536
         except zlib.error:
-            return at, None
+            return at, []
         if not unpacker.eof:
-            return at, None
+            return at, []
         end = min(end, len(data)) - len(unpacker.unused_data)
         whole = b"".join(plain)
         if not whole:
-            return end, None
-        stop, record = _parse(whole, 0)
-        return (end, record) if record and stop == len(whole) else (at, None)
-    return _parse(data, at)
+            return end, []
+        records = [record for _, _, record in salvage(whole)] if whole.startswith(b"WARC/") else []
+        return (end, records) if any(records) else (at, [])
+    end, record = _parse(data, at)
+    return end, [record]
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict | None]]:
-    """All that an archive holds, in order: (start, end, record), with None for a damaged gap."""
+    """All that an archive holds, in order: (start, end, record), with None for a damaged gap.
+
+    The records and gaps within one gzip member all have the member's start and end.
+    """
     at = lost = 0
     while at < len(data):
-        end, record = _next(data, at)
+        end, records = _next(data, at)
         if end > at:
             if lost < at:
                 yield lost, at, None
-            if record:
+            for record in records:
                 yield at, end, record
             at = lost = end
         else:
@@ -181,7 +229,7 @@ def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for start, end, record in salvage(data):
                 status = {"archive": path, "start": start, "end": end, "status": "record" if record else "gap"}
                 rows.append(status | (record or {}))
-                held += end - start
+                held += len(record["payload"] or b"") if record else 0
                 if held > 4_000_000:
                     yield _frame(rows, names)
                     rows, held = [], 0
@@ -198,8 +246,11 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     ``status`` is ``record``, or ``gap`` for the quarantined bytes ``start`` to ``end`` of
     ``archive``.  Revisits carry the digest and length of the full payload, but no payload.
+    ``payload_digest`` is a hexadecimal SHA-1; a revisit with another digest has it as written.
+    ``http_head`` holds the HTTP headers of records that have them.  Every file is read, whatever its
+    name, except those that Spark takes as hidden (``_`` or ``.`` in front).
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
+    files = spark.read.format("binaryFile").load(folder)
     return files.select("path", "content").mapInPandas(_read, RECORD)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import glob
 import gzip
 import hashlib
@@ -78,3 +79,43 @@ def test_tables(spark, data_root, scratch):
         got = warc.run_warc_round_trip(spark, folder).collect()
         assert sorted((str(r.page_id), r.payload_digest) for r in got) == expected
     assert warc.read_archives(spark, _archive(spark, scratch, [])).count() == 0
+
+
+def _crawled(kind, block, **fields):
+    """A record as crawlers write it; the pages are made up for the test."""
+    fields = {"WARC-Type": kind, "WARC-Record-ID": "<urn:uuid:0>", "Content-Length": len(block)} | {
+        name.replace("_", "-"): value for name, value in fields.items()
+    }
+    return b"WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_writers(spark, scratch):
+    head, body, http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n", b"<p>hello</p>", "application/http; msgtype=response"
+    sha1 = "sha1:" + base64.b32encode(hashlib.sha1(body).digest()).decode()
+    chunked = b"5\r\n<p>he\r\n7\r\nllo</p>\r\n0\r\n\r\n"
+    records = [
+        _crawled("warcinfo", b"software: x\r\n", Content_Type="application/warc-fields"),
+        _crawled("response", head + body, Content_Type=http, WARC_Payload_Digest=sha1),
+        _crawled("response", head + chunked, Content_Type=http, WARC_Payload_Digest=sha1),
+        _crawled("response", head + body, Content_Type=http, WARC_Payload_Digest="sha256:" + hashlib.sha256(body).hexdigest()),
+        _crawled("response", head + body, Content_Type=http, WARC_Payload_Digest="blake3:abc"),
+        _crawled("revisit", head, Content_Type=http, WARC_Payload_Digest=sha1),
+    ]
+    damaged = _crawled("response", head + b"<p>jello</p>", Content_Type=http, WARC_Payload_Digest=sha1)
+    os.makedirs(f"{scratch}/crawl")
+    files = {
+        "plain.warc": b"".join([*records, damaged]),
+        "each.warc.gz": b"".join(map(gzip.compress, [*records, damaged])),
+        "one.warc.gz": gzip.compress(b"".join([*records[:3], damaged, *records[3:]])),
+    }
+    for name, data in files.items():
+        with open(f"{scratch}/crawl/{name}", "wb") as file:
+            file.write(data)
+    rows = warc.read_archives(spark, f"{scratch}/crawl").collect()
+    for name in files:
+        found = [r for r in rows if r.archive.endswith(name)]
+        kept = [r for r in found if r.status == "record"]
+        assert len(found) == len(kept) + 1
+        assert [r.payload for r in kept] == [b"software: x\r\n", body, chunked, body, body, None]
+        assert [r.http_head for r in kept] == [None] + [head] * 5
+        assert kept[1].payload_digest == kept[5].payload_digest == hashlib.sha1(body).hexdigest()
