@@ -8,8 +8,8 @@ Groups are the connected components of these links.
    32 is below one in 100,000.  Documents with equal sets are one node from here on.
 2. All samples are folded into an odd sketch, a bitmap of the parity of the samples on each bit.
    Two sketches differ (XOR) in about twice as many bits as there are differing samples, which is
-   most precise where similarity is high.  Pairs that differ by five standard deviations more
-   than a linked pair would are dropped without a look at their sets.
+   most precise where similarity is high.  Pairs that differ in more bits than a linked pair does
+   once in a million times, or less often, are dropped without a look at their sets.
 3. What is left falls into families, the components of near sketches.  Within a family the links are
    decided on the full sets, read again from the texts.
 
@@ -87,9 +87,20 @@ def digest(codes: np.ndarray) -> tuple:
 
 
 def most_bits(similarity: float) -> int:
-    """Bits in which the sketches of a linked pair may differ: the mean at this similarity and five deviations."""
-    differing = SAMPLES * (1 - similarity) + 5 * math.sqrt(SAMPLES * similarity * (1 - similarity))
-    return math.ceil(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * differing)))
+    """Bits in which the sketches of a linked pair may differ.
+
+    At this similarity the chance of more is at most one in a million, and no higher than the chance
+    that no band finds the pair.  It covers both the samples that differ and the bits they fall on.
+    """
+    missed = min(1e-6, (1 - similarity**ROWS) ** BANDS)
+    bits = np.arange(SKETCH_BITS + 1) / SKETCH_BITS
+    odd, chances = (bits == 0).astype(float), np.zeros(SKETCH_BITS + 1)
+    for differing in range(SAMPLES + 1):
+        chances += math.comb(SAMPLES, differing) * (1 - similarity) ** differing * similarity ** (SAMPLES - differing) * odd
+        for _ in range(2):  # each of the two samples turns over a bit
+            odd = np.roll(odd * (1 - bits), 1) + np.roll(odd * bits, -1)
+    at_least = chances[::-1].cumsum()[::-1]
+    return int(np.argmax(np.append(at_least[1:], 0) <= missed))
 
 
 def _digests(docs: DataFrame, words: int) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from shoplens.llm import near_duplicates
@@ -76,5 +77,16 @@ def test_a_drifting_family_is_one_group(spark, docs):
     assert kept.columns == table.columns and sorted(r.doc_id for r in kept.collect()) == sorted(expected)
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.85])
+def test_sketches_rarely_part_linked_pairs(similarity):
+    """The limit lies about five deviations or more above the mean, with the spread of samples and of bits."""
+    bits, samples = near_duplicates.SKETCH_BITS, near_duplicates.SAMPLES
+    rng = np.random.default_rng(1)
+    differing = rng.binomial(samples, 1 - similarity, 20_000)
+    odd = [(np.bincount(rng.integers(0, bits, 2 * n), minlength=bits) & 1).sum() for n in differing]
+    limit = near_duplicates.most_bits(similarity)
+    assert np.mean(odd) + 4.8 * np.std(odd) < limit < np.mean(odd) + 7 * np.std(odd)
+
+
 def test_empty_table(spark, docs):
     assert near_duplicates.group_near_duplicates(docs([])).count() == 0
