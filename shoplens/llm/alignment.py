@@ -33,11 +33,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.byte_bpe import read_ranks
-from shoplens.llm.pretokens import PATTERN, WordMemo
+from shoplens.llm.pretokens import PATTERN, WordMemo, batches_of
 from shoplens.operators.workspace import new_run_folder
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links_a array<int>, links_b array<int>"
 SPACE = "▁"
+ROWS = 500  # documents at a time in a Python worker
 
 #: Words with the white space before them.  Tokens of neither tokenizer reach over such a border.
 words = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*").findall
@@ -130,17 +131,13 @@ def align_tokens(a: pa.ListArray, b: pa.ListArray, a_sizes: np.ndarray, b_sizes:
     }
 
 
-def _pieces(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(start, rows) for start in range(0, len(batch), rows))
-
-
 def align(docs: DataFrame, ranks: dict[bytes, int], model: bytes) -> DataFrame:
     """Each document's groups, written as ``a1,a2|b1;a3|b2,b3`` in order, and the ids of its links."""
     shared = docs.sparkSession.sparkContext.broadcast(TokenPairs(ranks, model))
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = shared.value
-        for batch in (piece for whole in batches for piece in _pieces(whole)):
+        for batch in batches:
             a, b = pairs.tokens(batch.column("text").to_pylist())
             yield pa.record_batch({"doc_id": batch.column("doc_id"), **align_tokens(a, b, pairs.a_sizes, pairs.b_sizes)})
 
@@ -162,7 +159,7 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, waiting = [], 0
-        for batch in (piece for whole in batches for piece in _pieces(whole)):
+        for batch in batches:
             pairs = _pairs(batch)
             parts.append(pa.table({"pair": pairs, "count": pa.array(np.ones(len(pairs), "i8"))}))
             waiting += len(pairs)
@@ -172,7 +169,8 @@ def count_pairs(aligned: DataFrame) -> DataFrame:
             yield from added(parts).select(["pair", "count"]).to_batches(100_000)
 
     links = aligned.select("links_a", "links_b").mapInArrow(partial, "pair long, count long")
-    counts = links.groupBy("pair").agg(F.sum("count").alias("count")).checkpoint()
+    with batches_of(aligned.sparkSession, ROWS):
+        counts = links.groupBy("pair").agg(F.sum("count").alias("count")).checkpoint()
     b = F.col("pair").bitwiseAND(0xFFFFFFFF).alias("b")
     highest = counts.groupBy(b).agg(F.max("count").alias("highest"))
     return counts.withColumn("b", b).join(highest, "b").select("pair", "count", (F.col("count") == F.col("highest")).alias("best"))
@@ -201,7 +199,7 @@ def weigh_links(aligned: DataFrame, counts: DataFrame, room: int = 500_000) -> D
         known = shared.value.combine_chunks()
         held = known["pair"].combine_chunks() if len(known) else pa.array([], pa.int64())
         count, best = np.append(known["count"].to_numpy(), 0), np.append(known["best"].to_numpy(), False)
-        for batch in (piece for whole in batches for piece in _pieces(whole, 2000)):
+        for batch in batches:
             pairs, ends = _pairs(batch), batch.column("links_a").offsets.to_numpy()
             ends = ends - ends[0]
             place = pc.fill_null(pc.index_in(pairs, held), len(held)).to_numpy()
@@ -216,7 +214,9 @@ def weigh_links(aligned: DataFrame, counts: DataFrame, room: int = 500_000) -> D
             yield pa.record_batch({**columns, "rest": pa.ListArray.from_arrays(rest, pairs.filter(pa.array(rare)))})
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in aligned.select(*kept).schema)
-    found = aligned.mapInArrow(looked_up, f"{schema}, n_links long, count_sum long, n_best long, rest array<long>").checkpoint()
+    found = aligned.mapInArrow(looked_up, f"{schema}, n_links long, count_sum long, n_best long, rest array<long>")
+    with batches_of(aligned.sparkSession, ROWS):
+        found = found.checkpoint()
     rare = found.select("row", F.explode("rest").alias("pair")).join(counts, "pair").groupBy("row")
     rare = rare.agg(F.sum("count").alias("rare_sum"), F.count_if("best").alias("rare_best"))
     return found.join(rare, "row", "left").select(
@@ -239,7 +239,8 @@ def run_alignment(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("row"), "doc_id", "n_a", "n_b", "n_groups", digest, "links_a", "links_b"
     )
     stored = f"{new_run_folder(spark, 'alignment')}/links"
-    numbered.write.option("compression", "zstd").parquet(stored)
+    with batches_of(spark, ROWS):
+        numbered.write.option("compression", "zstd").parquet(stored)
     aligned = spark.read.parquet(stored)
     return weigh_links(aligned, count_pairs(aligned).checkpoint()).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"

@@ -6,6 +6,9 @@ one after the other, and each distinct pre-token has to be worked out only once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import regex
 from pyspark.sql import SparkSession
 
@@ -27,6 +30,17 @@ def small_batches(spark: SparkSession, rows: int = 500) -> None:
         spark.conf.set(BATCH_ROWS, str(rows))
 
 
+@contextmanager
+def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Send ``rows`` rows at a time to Python workers in the jobs that run inside the block."""
+    before = spark.conf.get(BATCH_ROWS, None)
+    spark.conf.set(BATCH_ROWS, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.unset(BATCH_ROWS) if before is None else spark.conf.set(BATCH_ROWS, before)
+
+
 class WordMemo(dict):
     """A per-worker memo of what ``work`` returns for a pre-token, over fixed ``known`` entries.
 
