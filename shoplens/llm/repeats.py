@@ -31,6 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,11 +44,21 @@ WHOLE = 255  # stands for all strings of a suffix
 #: Where an entry comes from: its document, its run, its number there and, for single strings, the bytes before the anchor.
 ORIGIN = np.dtype([("owner", "<i8"), ("run", "<i4"), ("entry", "<i4"), ("before", "u1")])
 SORTED = "part int, shared binary, sizes binary, rest binary, origins binary"
-ANSWER = np.dtype([("entry", "<i4"), ("before", "u1")])
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compressed with all first bytes first, then all second ones: sorted numbers share most of their high bytes."""
+    planes = np.ascontiguousarray(values).view("u1").reshape(-1, values.dtype.itemsize).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def unpack(data: bytes, kind: str | np.dtype) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), "u1")
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _hashes(text: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the ``GRAM`` bytes from each position on."""
+    """A hash of the ``GRAM`` bytes from each position on, in the upper 48 of 64 bits."""
     eight = np.ndarray(len(text) - 7, "<u8", buffer=text, strides=(1,))
     h, n = np.uint64(0x9E3779B97F4A7C15) * eight[: len(text) - GRAM + 1], len(text) - GRAM + 1
     for k in range(8, GRAM, 8):
@@ -55,7 +66,7 @@ def _hashes(text: np.ndarray) -> np.ndarray:
         h += eight[k : k + n]
         h *= np.uint64(0xBF58476D1CE4E5B9)
     h ^= h >> np.uint64(32)
-    return h
+    return h * np.uint64(0x94D049BB133111EB) & ~np.uint64(0xFFFF)
 
 
 def anchors(text: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, ...]:
@@ -104,7 +115,7 @@ def front_code(strings: np.ndarray, origins: np.ndarray, bounds: np.ndarray) ->
             rest = cells[a:b][(columns >= same[:, None]) & (columns < lengths[a:b, None])]
             sizes = (lengths[a:b] - same).astype("u1")
             coded = {"shared": same.astype("u1"), "sizes": sizes, "rest": rest, "origins": origins[a:b]}
-            yield {"part": part} | {name: values.tobytes() for name, values in coded.items()}
+            yield {"part": part} | {name: pack(values) for name, values in coded.items()}
 
 
 def _shared_length(a: bytes, b: bytes, known: int) -> int:
@@ -226,7 +237,7 @@ def _marks(buckets: int, least: int):
             {
                 "bucket": pa.array(range(len(cuts) - 1), pa.int32()),
                 "run": pa.array([key[0].as_py()] * (len(cuts) - 1), pa.int32()),
-                "marks": pa.array([told[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
+                "marks": pa.array([pack(told[a:b]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()),
             }
         )
 
@@ -235,17 +246,17 @@ def _marks(buckets: int, least: int):
 
 def _shared_marks(told: pa.Table) -> pa.Table:
     """The anchors of a bucket that several documents have, for each run that has them."""
-    runs = [np.frombuffer(m, "<u8") for m in told["marks"].to_pylist()]
+    runs = [unpack(m, "<u8") for m in told["marks"].to_pylist()]
     every = np.sort(np.concatenate(runs))
     plain = every | np.uint64(1)
     again = np.append(plain[1:] == plain[:-1], False)[: len(plain)]
     shared = np.unique(plain[again | (every == plain)])
-    found = [np.intersect1d(run | np.uint64(1), shared, assume_unique=True).tobytes() for run in runs]
+    found = [pack(np.intersect1d(run | np.uint64(1), shared, assume_unique=True)) for run in runs]
     return pa.table({"run": told["run"], "marks": pa.array(found, pa.binary())})
 
 
 def _told(replies: pa.Table, column: str, kind: str | np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(m for m in replies[column].to_pylist() if m), kind)
+    return np.concatenate([np.zeros(0, kind), *(unpack(m, kind) for m in replies[column].to_pylist() if m)])
 
 
 def _coded_rows(rows: list[dict]) -> pa.Table:
@@ -271,7 +282,7 @@ def _sorted_suffixes(bounds: np.ndarray, least: int):
 
 def _answers(origins: np.ndarray) -> list[dict]:
     """Rows that carry what was found to its run; they have no strings."""
-    return [{"part": int(run), "origins": origins[origins["run"] == run].tobytes()} for run in np.unique(origins["run"])]
+    return [{"part": int(run), "origins": pack(origins[origins["run"] == run])} for run in np.unique(origins["run"])]
 
 
 def _merged(bounds: np.ndarray, least: int, again: bool):
@@ -284,11 +295,11 @@ def _merged(bounds: np.ndarray, least: int, again: bool):
         rows = coded.to_pylist()
         passed = [row for row in rows if row["rest"] is None]
         rows = [row for row in rows if row["rest"] is not None]
-        origins = [np.frombuffer(row["origins"], ORIGIN) for row in rows]
+        origins = [unpack(row["origins"], ORIGIN) for row in rows]
         base = np.cumsum([0, *map(len, origins)])
         taken, order, starts, strings, known = base[:-1].tolist(), [], [], [], []
         last = b""
-        for shared, string, run in merge_runs([(row["shared"], row["sizes"], row["rest"]) for row in rows]):
+        for shared, string, run in merge_runs([tuple(unpack(row[c], "u1").tobytes() for c in ("shared", "sizes", "rest")) for row in rows]):
             if shared < len(string) or len(string) != len(last) or not order:
                 starts.append(len(order))
                 if again:

@@ -87,7 +87,7 @@ def test_loser_tree_merges_front_coded_runs():
     for run in runs:
         strings = np.array(run, dtype="S12")
         (row,) = repeats.front_code(strings, np.zeros(len(run), repeats.ORIGIN), np.array([], "S12"))
-        coded.append((row["shared"], row["sizes"], row["rest"]))
+        coded.append(tuple(repeats.unpack(row[c], "u1").tobytes() for c in ("shared", "sizes", "rest")))
     merged = list(repeats.merge_runs(coded))
     assert [s for _, s, _ in merged] == sorted(s for run in runs for s in run)
     for (_, before, _), (shared, string, _) in zip(merged, merged[1:], strict=False):
