@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 GRAM = 24  # bytes of an anchor
 RUN_BYTES = 16 << 20
+MOST_RUNS = 100_000  # every run has something for every range, so beyond 1.6 TB the runs grow instead
 SEGMENT = 1 << 20  # positions hashed at a time
 LAST_ID = (1 << 63) - 1
 WHOLE = 255  # stands for all strings of a suffix
@@ -382,24 +383,26 @@ def _cut(least: int):
     return cut
 
 
-def _bounds(docs: DataFrame, parts: int, sample: int) -> np.ndarray:
-    """Strings that cut the sorted suffixes into ``parts`` ranges of like size, from places in ``sample`` texts.
+def _bounds(docs: DataFrame, parts: int, share: float) -> np.ndarray:
+    """Strings that cut the sorted suffixes into ``parts`` ranges of like size, from places in a ``share`` of the texts.
 
     They only balance the work, so it is enough to look at 4,000 characters of each."""
-    place = F.pmod(F.xxhash64("text"), F.greatest(F.char_length("text") - 4000, F.lit(1))) + 1
-    some = docs.where("text <> ''").select(F.xxhash64("doc_id", "text").alias("draw"), F.substring("text", place, F.lit(4000)).alias("text"))
-    suffixes = sorted(
-        text[i : i + GRAM] for row in some.orderBy("draw").limit(sample).collect() for text in [row.text.encode()] for i in range(0, len(text), 61)
-    )
+    place = (F.rand(2) * F.greatest(F.char_length("text") - 4000, F.lit(1))).cast("int") + 1
+    drawn = docs.sample(share, 1).select(F.substring("text", place, F.lit(4000)).alias("text")).where("text <> ''").collect()
+    texts = [row.text.encode() for row in drawn]
+    suffixes = sorted(text[i : i + GRAM] for text in texts for i in range(0, len(text), 61))
     chosen = sorted({suffixes[len(suffixes) * i // parts] for i in range(1, parts)}) if suffixes else []
     return np.array(chosen, dtype=f"S{GRAM}")
 
 
 def remove_repeats(docs: DataFrame, least: int = 50, sample: int = 1000) -> DataFrame:
-    """``(doc_id, n_bytes, removed, kept)``: each text's length in bytes, the spans that go, and the bytes that stay."""
-    size = docs.agg(F.sum(F.octet_length("text")).alias("bytes")).first()["bytes"] or 0
-    parts = size // RUN_BYTES + 1
-    bounds = _bounds(docs, parts, sample)
+    """``(doc_id, n_bytes, removed, kept)``: each text's length in bytes, the spans that go, and the bytes that stay.
+
+    About ``sample`` texts are looked at to cut the suffixes into even ranges.
+    """
+    size = docs.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("rows")).first()
+    parts = min((size["bytes"] or 0) // RUN_BYTES + 1, MOST_RUNS)
+    bounds = _bounds(docs, parts, min(1.0, sample / max(size["rows"], 1)))
     run = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("run")
     texts = docs.select(run, F.col("doc_id").cast("long"), "text").repartition(parts, "run")
     told = texts.groupBy("run").applyInArrow(_marks(parts, least), "bucket int, run int, marks binary")
