@@ -30,13 +30,14 @@ from shoplens.plans import (
     quality,
     reports,
     search,
+    suggestions,
     tags,
     trends,
 )
 from shoplens.sources import catalog
 from shoplens.streaming import jobs as streaming_jobs
 
-MODULES = (reports, trends, tags, search, datejobs, orders, approx, audience, identity, journeys, models, quality, catalog, streaming_jobs)
+MODULES = (reports, trends, tags, search, suggestions, datejobs, orders, approx, audience, identity, journeys, models, quality, catalog, streaming_jobs)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -41,3 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder path, unique to this run, under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "shoplens", job, uuid.uuid4().hex)
+
+
+def lasting_folder(spark: SparkSession, job: str) -> str:
+    """The job's own output folder, the same in every run of it, under the shared checkpoint folder."""
+    return os.path.join(checkpoint_root(spark), "shoplens", "output", job)

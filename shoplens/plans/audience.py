@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from shoplens.functions.json_fields import decode_user, integer_field, parse_body, string_field
 from shoplens.functions.text import word_match
-from shoplens.operators.workspace import new_run_folder
+from shoplens.operators.workspace import lasting_folder
 from shoplens.plans.tags import TAG_SCHEMA, read_member_tags
 from shoplens.sources.documents import write_documents_checked
 from shoplens.sources.tables import read_tables
@@ -126,16 +126,22 @@ def run_audience_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_write_user_docs(spark: SparkSession, folder: str, target: str | None = None, fmt: str = "json") -> DataFrame:
-    """Write the typed user records keyed by ``doc_id`` and return them as read back."""
+    """Write the typed user records keyed by ``doc_id`` and return them as read back.
+
+    Without a ``target`` they go to one folder of the job, whose documents each run replaces.
+    """
     records = user_records(*read_tables(spark, folder, "user_docs"))
     return write_documents_checked(
-        records, target or new_run_folder(spark, "user_docs"), "doc_id", USER_SCHEMA, fmt
+        records, target or lasting_folder(spark, "user_docs"), "doc_id", USER_SCHEMA, fmt
     )
 
 
 def run_member_tags_export(spark: SparkSession, folder: str, target: str | None = None, fmt: str = "json") -> DataFrame:
-    """Build the tag table, write one document per member and return the documents read back."""
-    return export_tags(read_member_tags(spark, folder), target or new_run_folder(spark, "member_tags"), fmt)
+    """Build the tag table, write one document per member and return the documents read back.
+
+    Without a ``target`` they go to one folder of the job, whose documents each run replaces.
+    """
+    return export_tags(read_member_tags(spark, folder), target or lasting_folder(spark, "member_tags"), fmt)
 
 
 def run_audience_from_tags(spark: SparkSession, folder: str) -> DataFrame:

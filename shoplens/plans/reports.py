@@ -57,8 +57,8 @@ def member_subscription_split(members: DataFrame, as_written: bool = False) -> D
     )
 
 
-def _orders_per_member(orders: DataFrame, status: int | None = None) -> DataFrame:
-    rows = orders.where(F.col("member_id").isNotNull())
+def _orders_per_member(orders: DataFrame, status: int | None = None, keep_unknown: bool = False) -> DataFrame:
+    rows = orders if keep_unknown else orders.where(F.col("member_id").isNotNull())
     if status is not None:
         rows = rows.where(F.col("order_status") == status)
     return rows.groupBy("member_id").agg(F.count(F.lit(1)).alias("n"))
@@ -160,13 +160,15 @@ def conversion_funnel(
     grants: DataFrame,
     completed_status: int = COMPLETED_STATUS,
     recharge_channel: int = RECHARGE_CHANNEL,
+    as_written: bool = False,
 ) -> DataFrame:
     """Distinct members at each funnel stage, in one row.
 
     ``present``, ``click``, ``add_cart``: members with an action of that stage (trimmed,
     case-folded; other spellings count nowhere).  ``ordered``: members with a completed
     order; ``order_again``: two or more; ``charge_coupon``: repeat buyers who also hold a
-    recharge-channel grant.  Stages are not ordered in time.
+    recharge-channel grant.  Stages are not ordered in time.  Rows without a member count nowhere; with
+    ``as_written`` all orders without one are those of a single buyer, who never holds a coupon.
     """
     stage = action_stage("stage")
     seen = (
@@ -181,7 +183,7 @@ def conversion_funnel(
         .agg(F.lit(True).alias("charged"))
     )
     buyers = (
-        _orders_per_member(orders, completed_status)
+        _orders_per_member(orders, completed_status, keep_unknown=as_written)
         .join(rechargers, "member_id", "left")
         .select(F.lit("orders").alias("src"), "n", "charged")
     )

@@ -1,19 +1,20 @@
 """The shop's tables in the warehouse catalog: storing them, and a profile of what is stored.
 
 Every load writes new files and points the table at them in one step, so readers never find a
-table half replaced.  Files of earlier loads stay until the warehouse's own clean-up removes them.
+table half replaced.  Files lie in the database's own location; those of earlier loads stay until the
+warehouse's clean-up removes them.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators.workspace import new_run_folder
 from shoplens.sources.tables import CATALOG, read_table
 
 WAREHOUSE_TABLES = (
@@ -47,7 +48,7 @@ def load_warehouse(tables: dict[str, DataFrame], database: str = "shop") -> Data
     """Store ``tables`` in the catalog and return the :func:`profile` of what it then holds."""
     spark = next(iter(tables.values())).sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    run = new_run_folder(spark, "warehouse")
+    run = os.path.join(spark.catalog.getDatabase(database).locationUri, "loads", uuid.uuid4().hex)
     for name, df in tables.items():
         store_table(df, database, name, os.path.join(run, name))
     return profile({name: read_table(spark, CATALOG + database, name) for name in tables})
@@ -77,4 +78,5 @@ def _profile(name: str, columns: Sequence[str], df: DataFrame) -> DataFrame:
 
 
 def run_warehouse_load(spark: SparkSession, folder: str, database: str = "shop") -> DataFrame:
-    return load_warehouse({name: read_table(spark, folder, name) for name in WAREHOUSE_TABLES}, database)
+    """Load all raw tables; one with a column that is not declared fails the job, as it would not be stored whole."""
+    return load_warehouse({name: read_table(spark, folder, name, exact=True) for name in WAREHOUSE_TABLES}, database)

@@ -35,13 +35,19 @@ def write_documents(
     if fmt in FILE_FORMATS:
         df.write.mode("overwrite").format(fmt).options(**opts).save(target)
     else:
-        opts.setdefault("es.mapping.id", id_column)
-        opts.setdefault("es.index.auto.create", "true")
-        opts.setdefault("es.write.operation", "index")
+        opts = {"es.mapping.id": id_column, "es.index.auto.create": "true", "es.write.operation": "index"} | opts
         df.write.mode("append").format(fmt).options(**opts).save(target)
     return target
 
 
+def delete_documents(
+    ids: DataFrame, target: str, id_column: str, fmt: str = INDEX_FORMAT, options: dict[str, str] | None = None
+) -> None:
+    """Remove the documents of an index whose ids are in column ``id_column`` of ``ids``."""
+    opts = {"es.mapping.id": id_column, "es.write.operation": "delete"} | (options or {})
+    ids.select(id_column).write.mode("append").format(fmt).options(**opts).save(target)
+
+
 def read_documents(
     spark: SparkSession,
     target: str,
@@ -102,11 +108,14 @@ def write_documents_checked(
 
     The written rows are fingerprinted while they are written (an observed metric of
     the write job), so the check costs one extra scan of the written documents only.
-    Returns the documents read back.
+    An index may hold documents of other ids from before; only those written are compared.
+    Returns these documents as read back.
     """
     observation = Observation()
     write_documents(df.observe(observation, *_fingerprint_columns(df.columns)), target, id_column, fmt, options)
     back = read_documents(df.sparkSession, target, schema, fmt, options).select(*df.columns)
+    if fmt not in FILE_FORMATS:
+        back = back.join(df.select(id_column), id_column, "left_semi").select(*df.columns)
     wrote = (int(observation.get["rows"]), int(observation.get["checksum"]))
     found = fingerprint(back)
     if wrote != found:

@@ -14,6 +14,10 @@ from shoplens.functions.text import QUERY_FIELD, USER_FIELD, split_field
 from shoplens.sources.tables import check_schema
 
 
+#: Lines end here and nowhere else: a carriage return belongs to the field it stands in.
+LINE_END = "\n"
+
+
 def read_search_log(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
     """Log lines from ``path`` as a one-column ``value`` DataFrame.
 
@@ -21,7 +25,7 @@ def read_search_log(spark: SparkSession, path: str, fmt: str = "text") -> DataFr
     ``fmt="parquet"`` reads a table that already holds the lines in a ``value`` column.
     """
     if fmt == "text":
-        return spark.read.text(path)
+        return spark.read.option("lineSep", LINE_END).text(path)
     return check_schema(spark.read.format(fmt).load(path), "search_log")
 
 

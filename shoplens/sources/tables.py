@@ -149,7 +149,7 @@ def read_table(spark: SparkSession, folder: str, name: str, exact: bool = False)
     if folder.startswith(CATALOG):
         return check_schema(spark.table(f"`{folder.removeprefix(CATALOG)}`.`{name}`"), name, exact)
     if folder.startswith(TEXT_LOG) and name == "search_log":
-        return spark.read.text(folder.removeprefix(TEXT_LOG))
+        return spark.read.option("lineSep", "\n").text(folder.removeprefix(TEXT_LOG))  # a carriage return is part of a field
     return check_schema(spark.read.parquet(table_path(folder, name)), name, exact)
 
 

@@ -89,15 +89,16 @@ def _bounded(df: DataFrame, retention: str | None) -> DataFrame:
 
 
 def earliest_copies(actions: DataFrame, retention: str | None = None) -> DataFrame:
-    """Per event id (and event time), its earliest-received copy.
+    """Per event id, its earliest-received copy.
 
     Without ``retention`` every event id stays in the state store, which makes the result
     exact whatever the redelivery delay.  With ``retention`` (longer than any redelivery
     or arrival delay), state of events older than that behind the newest event is
-    dropped, bounding the state of an endless stream.
+    dropped, bounding the state of an endless stream; copies that state another event time are then
+    kept as events of their own.
     """
     copies = _bounded(actions, retention)
-    keys = ["action_id", "event_time"] if retention else ["action_id", "ts"]
+    keys = ["action_id", "event_time"] if retention else ["action_id"]
     return copies.groupBy(*keys).agg(
         F.min_by(F.struct("member_id", "stage", "ts", "received_time"), "received_time").alias("first")
     ).select("action_id", "first.member_id", "first.stage", "first.ts", "first.received_time")
@@ -130,7 +131,7 @@ DAILY_ORDERS = (["day"], ["day", "order_count", "gmv"])
 COUPON_REMINDERS = (["day", "kind"], ["day", "kind", "grants"])
 HOT_TERMS = (["term"], ["term", "count"])
 TERM_COUNTS_HOURLY = (["hour_start", "term"], ["hour_start", "term", "count"])
-ACTION_COPIES = (["action_id", "ts"], ["action_id", "member_id", "stage", "ts", "received_time"])
+ACTION_COPIES = (["action_id"], ["action_id", "member_id", "stage", "ts", "received_time"])
 FUNNEL_MEMBERS = (["day", "stage", "member_id"], ["day", "stage", "member_id"])
 
 
@@ -198,14 +199,11 @@ def run_stream_term_counts_hourly(spark: SparkSession, folder: str, state: str |
 
 def run_stream_action_dedup(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Funnel events without redeliveries: the earliest-received copy of every event."""
-    copies = _run(
+    return _run(
         spark, folder, "member_actions", earliest_copies, ACTION_COPIES,
         "action_id bigint, member_id bigint, stage string, ts timestamp_ntz, received_time timestamp_ntz",
         "stream_action_dedup", state,
     )
-    return copies.groupBy("action_id").agg(
-        F.min_by(F.struct("member_id", "stage", "ts", "received_time"), "received_time").alias("e")
-    ).select("action_id", "e.member_id", "e.stage", "e.ts", "e.received_time")
 
 
 def run_stream_funnel_daily(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:

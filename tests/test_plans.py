@@ -8,6 +8,7 @@ import io
 import pytest
 
 from shoplens.plans import audience, datejobs, orders, reports, search, tags, trends
+from shoplens.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -18,7 +19,7 @@ def plan_text(df) -> str:
 
 
 def test_hot_terms_uses_top_k(spark, sf001):
-    text = plan_text(search.run_hot_terms(spark, sf001))
+    text = plan_text(search.hot_terms(read_table(spark, sf001, "search_log")))
     assert "TakeOrderedAndProject" in text
     assert "partial_count" in text
 
