@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.plans import (
     approx,
     audience,
+    campaigns,
     datejobs,
+    forecasts,
     identity,
     journeys,
     models,
@@ -37,7 +39,10 @@ from shoplens.plans import (
 from shoplens.sources import catalog
 from shoplens.streaming import jobs as streaming_jobs
 
-MODULES = (reports, trends, tags, search, suggestions, datejobs, orders, approx, audience, identity, journeys, models, quality, catalog, streaming_jobs)
+MODULES = (
+    reports, trends, tags, search, suggestions, campaigns, forecasts, datejobs, orders, approx, audience, identity, journeys,
+    models, quality, catalog, streaming_jobs,
+)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

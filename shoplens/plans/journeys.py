@@ -58,6 +58,71 @@ def funnel_by_day(actions: DataFrame) -> DataFrame:
     )
 
 
+def funnel_late_events(actions: DataFrame, max_delay_hours: int = 24) -> DataFrame:
+    """Per event day and funnel stage, its members, and those whose rows all came later than ``max_delay_hours``.
+
+    These are the members that a streaming funnel with this delay limit leaves out.
+    """
+    stage = action_stage("stage")
+    late = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_time")) > max_delay_hours * 3_600_000_000
+    known = actions.where(F.col("member_id").isNotNull() & stage.isin(*FUNNEL_STAGES))
+    per_member = known.groupBy(F.to_date("ts").alias("day"), stage.alias("stage"), "member_id").agg(F.every(late).alias("late"))
+    return per_member.groupBy("day", "stage").agg(F.count("*").alias("members"), F.count_if("late").alias("left_out"))
+
+
+def _funnel_events(actions: DataFrame) -> DataFrame:
+    """``(member_id, ts, stage)`` of each event's earliest-received copy, if it has a member and a funnel stage."""
+    first = actions.groupBy("action_id").agg(F.min_by(F.struct("member_id", "stage", "ts"), "received_time").alias("e"))
+    events = first.select("e.member_id", "e.ts", action_stage("e.stage").alias("stage"))
+    return events.where(F.col("member_id").isNotNull() & F.col("stage").isin(*FUNNEL_STAGES))
+
+
+def paths_to_order(actions: DataFrame, orders: DataFrame, lookback_days: int = 7, max_steps: int = 4) -> DataFrame:
+    """How many completed orders each sequence of up to ``max_steps`` funnel stages led to.
+
+    A sequence leads to an order if its member has events of these stages, one after the other, in the
+    ``lookback_days`` before the order.  It does so exactly if its latest possible beginning lies in that time.  The
+    latest beginning of a sequence that ends with some event is that of the sequence without its last stage, just
+    before the event.  So one pass over a member's events in order of time, with a running maximum for each
+    sequence, finds all of them, and neither events nor orders are paired with each other.
+
+    Events are filed under the period of ``lookback_days`` they lie in and under the next one, which is all that the orders of
+    a period look back on.  A member with a large part of all rows is thus spread over many tasks.
+    """
+    length = lookback_days * 86_400_000_000
+    sold = orders.where((F.col("order_status") == COMPLETED_STATUS) & F.col("member_id").isNotNull())
+    # An order sees events of its own microsecond; an event only sees earlier ones.
+    placed = sold.select("member_id", (_micros("create_time") + 1).alias("at"), F.lit(None).cast("string").alias("stage"))
+    placed = placed.withColumn("period", F.expr(f"(at - 1) div {length}"))
+    events = _funnel_events(actions).select("member_id", _micros("ts").alias("at"), "stage").distinct()
+    filed = events.withColumn("period", F.explode(F.array(F.expr(f"at div {length}"), F.expr(f"at div {length} + 1"))))
+    filed = filed.join(placed.select("member_id", "period").distinct(), ["member_id", "period"], "left_semi")
+
+    earlier = Window.partitionBy("member_id", "period").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    rows, begins = placed.unionByName(filed), {(): F.col("at")}
+    names: list[tuple[str, ...]] = []
+    for _ in range(max_steps):
+        longer = {(*path, stage): F.max(F.when(F.col("stage") == stage, begin)).over(earlier) for path, begin in begins.items() for stage in FUNNEL_STAGES}
+        columns = {f"p{len(names) + i}": begin for i, begin in enumerate(longer.values())}
+        rows = rows.withColumns(columns)
+        begins = dict(zip(longer, map(F.col, columns), strict=True))
+        names += longer
+    found = [
+        F.when(F.col(f"p{i}") >= F.col("at") - 1 - length, F.struct(F.lit(" > ".join(path)).alias("path"), F.lit(len(path)).alias("steps")))
+        for i, path in enumerate(names)
+    ]
+    # Every order also counts for the empty path, whose orders are thus all there are.
+    found.append(F.struct(F.lit("").alias("path"), F.lit(0).alias("steps")))
+    paths = rows.where("stage IS NULL").select(F.explode(F.array_compact(F.array(*found))).alias("p"))
+    counts = paths.groupBy("p").agg(F.count("*").alias("orders"))
+    share = F.col("orders") / F.max(F.when(F.col("p.steps") == 0, F.col("orders"))).over(Window.partitionBy())
+    return counts.select("p.path", "p.steps", "orders", share.alias("order_share")).where("steps > 0")
+
+
+def _micros(c: str) -> Column:
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(c))
+
+
 def order_attribution(orders: DataFrame, actions: DataFrame, lookback_days: int = 7) -> DataFrame:
     """Every completed order with its member's latest funnel event in the ``lookback_days`` before it.
 
@@ -156,6 +221,14 @@ def coupon_response(grants: DataFrame, orders: DataFrame, validity_days: int = V
 # ---- runners over a folder of tables -------------------------------------------------
 
 
+def run_funnel_late_events(spark: SparkSession, folder: str) -> DataFrame:
+    return funnel_late_events(*read_tables(spark, folder, "member_actions"))
+
+
+def run_paths_to_order(spark: SparkSession, folder: str) -> DataFrame:
+    return paths_to_order(*read_tables(spark, folder, "member_actions", "shop_orders"))
+
+
 def run_cart_reminders(spark: SparkSession, folder: str) -> DataFrame:
     return cart_reminders(*read_tables(spark, folder, "member_actions", "shop_orders", "members"))
 
@@ -232,3 +305,12 @@ SELECT coupon_id, count(*)::BIGINT AS grants, coalesce(any_value(answered), 0)::
 FROM given LEFT JOIN answers USING (coupon_id) LEFT JOIN money USING (coupon_id)
 GROUP BY coupon_id
 """
+
+FUNNEL_LATE_EVENTS_SQL = """
+SELECT day, stage, count(*)::BIGINT AS members, count(*) FILTER (WHERE late)::BIGINT AS left_out FROM (
+  SELECT CAST(ts AS DATE) AS day, lower(trim(stage)) AS stage, member_id,
+         bool_and(epoch_us(received_time) - epoch_us(ts) > 86400000000) AS late
+  FROM member_actions
+  WHERE member_id IS NOT NULL AND lower(trim(stage)) IN ('present', 'click', 'add_cart') GROUP BY 1, 2, 3
+) GROUP BY 1, 2
+"""

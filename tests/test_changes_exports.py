@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens.operators.workspace import lasting_folder
-from shoplens.plans import audience, reports, search
+from shoplens.plans import audience, reports, search, tags
 from shoplens.sources import catalog, changes, documents
 from shoplens.sources.search_log import read_search_log
 from shoplens.sources.tables import SchemaMismatch, read_table
@@ -79,6 +79,39 @@ def test_a_column_that_is_not_declared_fails_the_load(spark, scratch, sf0001):
         catalog.run_warehouse_load(spark, scratch, "shop_extra")
 
 
+def _exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_tables_stored_by_member_join_without_a_shuffle(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    catalog.run_bucketed_shop_tables(spark, os.path.join(data_root, "sf0.001"), "shop_buckets")
+    found = {r.table_name: r for r in catalog.run_bucketed_shop_tables(spark, folder, "shop_buckets").collect()}
+    raw = {name: read_table(spark, folder, name) for name in catalog.MEMBER_TABLES}
+    stored = {name: read_table(spark, "catalog:shop_buckets", name) for name in raw}
+    for name, df in raw.items():
+        assert spark_rows(stored[name]) == spark_rows(df)
+        assert found[name].row_count == df.count() >= found[name].largest_bucket > 0
+    goods, coupons = (read_table(spark, folder, name) for name in ("order_goods", "coupons"))
+
+    def built(t):
+        return tags.member_tags(t["members"], t["shop_orders"], goods, t["coupon_grants"], coupons, t["deliveries"], t["feedback"])
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        per_member = [stored[n].groupBy("member_id").agg(F.count("*").alias(n)) for n in ("coupon_grants", "deliveries", "feedback", "member_actions")]
+        joined = stored["members"].withColumnRenamed("id", "member_id")
+        for part in per_member:
+            joined = joined.join(part, "member_id", "left")
+        assert _exchanges(joined) == 0
+        # What is left are the joins by order and by coupon, and the groupings that follow them.
+        assert _exchanges(built(stored)) < _exchanges(built(raw))
+        assert spark_rows(built(stored)) == spark_rows(built(raw))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_a_carriage_return_is_part_of_a_term(spark, scratch):
     log = spark.createDataFrame([("0\tu\tred\rshoes\t1",), ("0\tu\tred\rshoes\t1",), ("0\tu\tred\t1",)], "value string")
     log.write.option("lineSep", "\n").text(scratch + "/log")
