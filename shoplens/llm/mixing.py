@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from shoplens.operators.workspace import checkpoint_root
 
 LEAF, FAN_IN = 1000, 64
+SALTS = 64  # parts of a source that are joined with its target on their own
 WORD = r"[^\x20\x09-\x0D]+"
 KEY = ["doc_id", "source", "size"]
 
@@ -91,6 +92,11 @@ def _settle(rows: pd.DataFrame) -> pd.DataFrame:
     return rows
 
 
+def _settled(level: DataFrame) -> DataFrame:
+    """Settle every node of a level.  The nodes of a source are dealt out, wherever its rows lay before."""
+    return level.repartition("name", "leaf").groupBy("name", "leaf").applyInPandas(_settle, level.schema)
+
+
 def copies(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     """How often the mix takes each document: ``(doc_id, source, size, rows, source_size, target, copies)``,
     one row for each distinct ``(doc_id, source, size)``."""
@@ -100,11 +106,14 @@ def copies(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     leaf = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", "size"), F.ceil(F.col("documents") / LEAF))
     # The few rows of the targets are joined by a text, since join keys that are null never match.
     name = F.concat(F.when(F.col("source").isNull(), "-").otherwise("+"), F.coalesce("source", F.lit("")))
+    salted = targets.withColumn("name", name).drop("source").withColumn("salt", F.explode(F.expr(f"sequence(0L, {SALTS - 1}L)")))
     units = (
         sized.groupBy(*KEY)
         .agg(F.count("*").alias("rows"))
         .withColumn("name", name)
-        .join(targets.withColumn("name", name).drop("source"), "name")
+        .withColumn("salt", F.pmod(F.xxhash64("doc_id", "size"), F.lit(SALTS)))
+        .join(salted, ["name", "salt"])
+        .drop("salt")
         .withColumn("whole", F.floor(rate))
         .withColumn("chance", rate - F.floor(rate))
         .withColumn("weight", (F.col("size") * F.col("rows")).cast("double"))
@@ -117,7 +126,7 @@ def copies(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     most = targets.agg(F.max("documents")).first()[0] or 0
     nodes = math.ceil(most / LEAF)
     while nodes:
-        level = level.groupBy("name", "leaf").applyInPandas(_settle, units.schema).checkpoint()
+        level = _settled(level).checkpoint()
         if nodes == 1:
             drawn = (F.col("draw") < F.col("chance")).cast("double")
             done.append(level.withColumn("chance", F.when(F.col("open"), drawn).otherwise(F.col("chance"))))

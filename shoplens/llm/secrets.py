@@ -134,8 +134,13 @@ def _without_repeats() -> Column:
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[SECRET]", **places) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mask``; texts without secrets stay as they are."""
-    found = find_secrets(docs, **places).where(F.size("spans") > 0).select(*ROW, F.col("spans").alias("_spans")).dropDuplicates(ROW)
+    """``docs`` with every secret in ``text`` replaced by ``mask``; texts without secrets stay as they are.
+
+    What more than one owner has is no secret, whatever its form: order numbers, checksums and the sample
+    keys of manuals stay.
+    """
+    found = find_secrets(docs, **places).withColumn("spans", F.filter("spans", lambda span: span["live"]))
+    found = found.where(F.size("spans") > 0).select(*ROW, F.col("spans").alias("_spans")).dropDuplicates(ROW)
 
     def add(state: Column, span: Column) -> Column:
         before = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])

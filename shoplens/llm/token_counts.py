@@ -67,7 +67,7 @@ def _counter(definition: str) -> TokenCounter:
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, text: str = "text", into: str = "n_tokens") -> DataFrame:
-    """``docs`` with the token count of column ``text`` in the new column ``into`` (long).
+    """``docs`` with the token count of column ``text`` in column ``into`` (long), which it replaces if there is one.
 
     ``tokenizer_file`` is a byte-level BPE tokenizer in the JSON format of the tokenizers
     library; it is read by the caller's process and sent to the workers, whose size it bounds.

@@ -66,6 +66,13 @@ def test_tree_keeps_sources_on_target(spark):
         assert abs(row.taken - row.target) < 900 and row.most <= 2, row
 
 
+def test_nodes_of_a_source_are_dealt_to_many_tasks(spark):
+    level = spark.range(10).selectExpr("string(id % 2) AS name", "id AS leaf", "id AS doc_id", "1D AS weight", "0.5D AS chance", "0.5D AS draw", "true AS open")
+    settled = mixing._settled(level.repartition("name"))
+    assert "hashpartitioning(name" in (plan := settled._jdf.queryExecution().executedPlan().toString())
+    assert any("leaf" in line for line in plan.splitlines() if "Exchange hashpartitioning(name" in line)
+
+
 def test_mixed_corpus_repeats_whole_rows(spark, docs):
     table = docs([(i, "w " * (i % 7), None if i % 2 else "b") for i in range(60)] + [(None, None, "b"), (3, "w " * 3, None)])
     table = table.withColumn("copies", F.lit("own column"))

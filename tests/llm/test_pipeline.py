@@ -24,6 +24,16 @@ def test_stages(spark, data_root, scratch, table):
     assert docs.where("not exact").count() == 0
 
 
+def test_columns_of_the_results_names(spark, docs, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    table = docs([(i, f"text number {i} of a small corpus", "a") for i in range(5)]).selectExpr("*", "'x' AS n_tokens", "1 AS token_ids", "2 AS exact", "3 AS decoded")
+    for name, stage in corpus_pipeline.STAGES:
+        result = stage(spark, table, folder)
+        assert sorted(result.columns) == sorted(table.columns)
+    row = result.first()
+    assert row.exact is True and row.n_tokens == len(row.token_ids) / 4 > 0 and row.decoded == 3
+
+
 def test_empty_table(spark, docs, data_root):
     folder = os.path.join(data_root, "sf0.001")
     for _, stage in corpus_pipeline.STAGES:
