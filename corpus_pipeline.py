@@ -45,14 +45,18 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents with ``token_ids``, ``n_tokens`` and ``exact``: whether the ids decode to the text."""
+    """All documents with ``token_ids``, ``n_tokens`` and ``exact``: whether the ids decode to the text.
+
+    Columns of these names that the documents have already are replaced.
+    """
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    coded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    kept = [c for c in docs.columns if c not in ("token_ids", "n_tokens", "exact")]
+    coded = byte_bpe.decode(byte_bpe.encode(docs.select(*kept), ranks), ranks, into="_decoded")
     return coded.select(
-        *docs.columns,
+        *kept,
         "token_ids",
         F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("exact"),
+        (F.col("_decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("exact"),
     )
 
 
