@@ -29,7 +29,7 @@ from shoplens.plans.datejobs import log_time_text
 from shoplens.plans.reports import FUNNEL_STAGES
 from shoplens.plans.trends import FREE_CHANNEL, FREE_COUPON_ID
 from shoplens.sources.search_log import parse_search_log
-from shoplens.streaming.sessions import sessions_from_events, write_sessions
+from shoplens.streaming.sessions import update_sessions
 from shoplens.streaming.tags import run_member_tags_stream
 from shoplens.streaming.upserts import is_unwritten, read_upserts, start_upserts, stream_table
 
@@ -216,11 +216,13 @@ def run_stream_funnel_daily(spark: SparkSession, folder: str, state: str | None
 
 
 def run_stream_action_sessions(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Sessions of every member's funnel events, cut from the deduplicated action stream."""
-    events = run_stream_action_dedup(spark, folder, state)
-    output = os.path.join(new_run_folder(spark, "stream_action_sessions"), "sessions")
-    write_sessions(sessions_from_events(events), output)
-    return spark.read.parquet(output)
+    """Sessions of every member's funnel events, kept current from the deduplicated action stream."""
+    run = state or new_run_folder(spark, "stream_action_sessions")
+    copies = run_stream_action_dedup(spark, folder, run)
+    if copies.isEmpty():
+        return spark.createDataFrame([], "member_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, events bigint")
+    events = os.path.join(run, "stream_action_dedup", "table")
+    return update_sessions(spark, events, os.path.join(run, "stream_action_sessions"))
 
 
 def run_stream_member_tags_upsert(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:

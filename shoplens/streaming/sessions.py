@@ -9,6 +9,10 @@ member and hour first and joins the hour pieces afterwards, so no task holds all
 of one member.  Events that arrived more than ``max_delay`` after they happened, or without
 a member, are left out.
 
+:func:`update_sessions` keeps a table of sessions current.  Each run takes the events that changed since
+the last one, and cuts only the sessions that lie within the gap of these events, or of the place that they
+had before; all others stay as written.
+
 Spark's streaming ``session_window`` only emits a session once the watermark has passed
 it (``append``) and cannot update sessions (``update`` is not supported for session
 windows), so a finite run would withhold the last sessions; cutting sessions from the
@@ -17,11 +21,13 @@ exact event table keeps the result whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.dates import hour_start
-
+from shoplens.operators.workspace import checkpoint_root
+from shoplens.streaming.upserts import BATCH_COLUMN, is_unwritten, latest_rows, read_upserts, write_batch
 
 GAP_MINUTES = 30
 MAX_DELAY_SECONDS = 24 * 3600
@@ -64,7 +70,81 @@ def sessions_from_events(
     ).select(*SESSION_COLUMNS)
 
 
-def write_sessions(sessions: DataFrame, output: str) -> str:
-    """Write the session table; a rerun replaces it, so no session is written twice."""
-    sessions.write.mode("overwrite").parquet(output)
-    return output
+def _days(rows: DataFrame, start: str, end: str) -> DataFrame:
+    """``rows`` once for each day that they touch, in column ``day``."""
+    return rows.withColumn("day", F.explode(F.sequence(F.to_date(start), F.to_date(end))))
+
+
+def _changes(log: DataFrame, current: DataFrame, done: int, gap_minutes: int, max_delay_seconds: int) -> DataFrame:
+    """The sessions that events from batches after ``done`` change; those that are gone have no ``events``."""
+    gap = F.expr(f"interval '{gap_minutes}' minute")
+    fresh = log.where(F.col(BATCH_COLUMN) > done).select("action_id").distinct()
+    # An earlier copy of an event may have moved it, so both its old and its new place count.
+    places = log.join(fresh, "action_id", "left_semi").where("member_id is not null")
+    places = places.select("member_id", "ts", F.to_date("ts").alias("day")).distinct()
+    reach = current.withColumn("low", F.col("session_start") - gap).withColumn("high", F.col("session_end") + gap)
+    touched = (
+        _days(reach, "low", "high")
+        .join(places, ["member_id", "day"])
+        .where("ts between low and high")
+        .select(*SESSION_COLUMNS)
+        .distinct()
+        .checkpoint()
+    )
+
+    spans = _days(touched, "session_start", "session_end").drop("events")
+    dated = log.withColumn("day", F.to_date("ts"))
+
+    def within(events: DataFrame) -> DataFrame:
+        e, s = events.alias("e"), spans.alias("s")
+        same = (F.col("e.member_id") == F.col("s.member_id")) & (F.col("e.day") == F.col("s.day"))
+        return e.join(s, same & F.col("e.ts").between(F.col("s.session_start"), F.col("s.session_end")), "left_semi")
+
+    ids = within(dated).select("action_id").union(fresh).distinct()
+    latest = latest_rows(dated.join(ids, "action_id", "left_semi"), ["action_id"], ["action_id", "member_id", "ts", "received_time", "day"])
+    events = within(latest).union(latest.join(fresh, "action_id", "left_semi")).dropDuplicates(["action_id"])
+    cut = sessions_from_events(events, gap_minutes, max_delay_seconds).checkpoint()
+    gone = touched.join(cut, ["member_id", "session_start"], "left_anti").withColumn("events", F.lit(None).cast("long"))
+    return cut.union(gone.select(*SESSION_COLUMNS))
+
+
+def _last_batch(table: DataFrame) -> int:
+    return table.agg(F.max(BATCH_COLUMN)).first()[0]
+
+
+def read_sessions(spark: SparkSession, output: str) -> DataFrame:
+    """All sessions of the table in ``output``, each once."""
+    return read_upserts(spark, output, SESSION_COLUMNS[:2], SESSION_COLUMNS).where("events is not null")
+
+
+def update_sessions(
+    spark: SparkSession,
+    events: str,
+    output: str,
+    gap_minutes: int = GAP_MINUTES,
+    max_delay_seconds: int = MAX_DELAY_SECONDS,
+) -> DataFrame:
+    """Bring the session table in ``output`` up to date with the event table in ``events``, and return it.
+
+    Both are keyed tables of batches (:mod:`shoplens.streaming.upserts`).  What a run changes is stored under
+    the number of the last batch of events that it took, which is where the next run goes on; a run that
+    fails leaves no trace and is repeated.
+    """
+    checkpoint_root(spark)
+    log = spark.read.parquet(events)
+    newest = _last_batch(log)
+    try:
+        done = _last_batch(spark.read.parquet(output))
+    except AnalysisException as error:
+        if not is_unwritten(error):
+            raise
+        latest = latest_rows(log, ["action_id"], ["action_id", "member_id", "ts", "received_time"])
+        sessions = sessions_from_events(latest, gap_minutes, max_delay_seconds).checkpoint()
+        if sessions.isEmpty():
+            return sessions
+        write_batch(sessions, newest, output)
+    else:
+        if newest > done:
+            changes = _changes(log, read_sessions(spark, output), done, gap_minutes, max_delay_seconds)
+            write_batch(changes.checkpoint(), newest, output)
+    return read_sessions(spark, output)

@@ -88,10 +88,14 @@ def is_unwritten(error: AnalysisException) -> bool:
     return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def read_upserts(spark: SparkSession, output: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The current content of a keyed output table: the latest row of every key."""
-    log = spark.read.parquet(output)
+def latest_rows(log: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Of a log of batches, the latest row of every key."""
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*[c for c in columns if c not in keys]), BATCH_COLUMN).alias("row")
     )
     return latest.select(*[F.col(k) if k in keys else F.col(f"row.{k}").alias(k) for k in columns])
+
+
+def read_upserts(spark: SparkSession, output: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The current content of a keyed output table: the latest row of every key."""
+    return latest_rows(spark.read.parquet(output), keys, columns)

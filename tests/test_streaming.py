@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import os
 
 import pytest
@@ -148,6 +149,43 @@ def test_dedup_and_sessions_across_out_of_order_restarts(spark, sf001, scratch):
     assert spark_rows(sessions.sessions_from_events(events)) == spark_rows(_batch_sessions(spark, sf001))
 
 
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_new_events_change_only_the_sessions_near_them(request, spark, scratch, which):
+    """Events arrive in four parts and any order; copies of one event may state other members and times."""
+    paths = _split_copy(spark, request.getfixturevalue(which), "member_actions", os.path.join(scratch, "staged"), 4)
+    live, state = os.path.join(scratch, "in", "member_actions.parquet"), os.path.join(scratch, "state")
+    os.makedirs(live)
+    for i in (2, 0, 3, 1):
+        for f in os.listdir(paths[i]):
+            if f.endswith(".parquet"):
+                os.rename(os.path.join(paths[i], f), os.path.join(live, f"p{i}-{f}"))
+        got = jobs.run_stream_action_sessions(spark, os.path.join(scratch, "in"), state)
+        assert spark_rows(got) == spark_rows(_batch_sessions(spark, os.path.join(scratch, "in")))
+    assert spark_rows(jobs.run_stream_action_sessions(spark, os.path.join(scratch, "in"), state)) == spark_rows(got)
+
+
+def test_sessions_grow_join_and_move(spark, scratch):
+    def at(minute, day=1):
+        return dt.datetime(2019, 11, day) + dt.timedelta(minutes=minute)
+
+    def add(batch, *rows):
+        table = spark.createDataFrame(rows, "action_id long, member_id long, ts timestamp_ntz, received_time timestamp_ntz")
+        write_batch(table, batch, events)
+        return sorted(tuple(r) for r in sessions.update_sessions(spark, events, output).collect())
+
+    events, output = os.path.join(scratch, "events"), os.path.join(scratch, "sessions")
+    first = [(i, 1, at(m), at(m)) for i, m in enumerate((0, 50, 600, 1430))]
+    assert len(add(0, *first, (9, 2, at(0), at(0)))) == 5
+    # One event joins two sessions, one extends a session past midnight.
+    got = add(1, (4, 1, at(25), at(25)), (5, 1, at(10, 2), at(10, 2)))
+    assert got == [(1, at(0), at(50), 3), (1, at(600), at(600), 1), (1, at(1430), at(10, 2), 2), (2, at(0), at(0), 1)]
+    written = spark.read.parquet(output).where("batch_id = 1").select("member_id", "session_start").collect()
+    assert sorted(map(tuple, written)) == [(1, at(0)), (1, at(50)), (1, at(1430))]
+    # An earlier copy gives the joining event to another member: the session falls apart again.
+    got = add(2, (4, 2, at(25), at(20)))
+    assert got == [(1, at(0), at(0), 1), (1, at(50), at(50), 1), (1, at(600), at(600), 1), (1, at(1430), at(10, 2), 2), (2, at(0), at(25), 2)]
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_member_tags_stream_equals_batch(request, spark, which):
     folder = request.getfixturevalue(which)
