@@ -14,7 +14,7 @@ if it has one, or else that of the payload.  In HTTP records the payload is the
 headers.  A digest of unknown algorithm or form says nothing, and the record is kept.  After a failed check the reader searches
 for the next gzip member or, in uncompressed archives, the next version line that starts a
 valid record, goes on from there, and reports the bytes in between as a gap.  An archive's
-records are one task's work, so write archives of a bounded number of records.
+records are one task's work, so archives are bounded, both in bytes and in records.
 
 A null html is an empty payload.  A null page id is below all others and is read back as null;
 repeated rows give repeated records, of which all with the largest id keep the payload.  An
@@ -33,7 +33,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators.workspace import new_run_folder
+from shoplens.operators.workspace import checkpoint_root, new_run_folder
 
 VERSION = b"WARC/1.1\r\n"
 MAGIC = b"\x1f\x8b\x08"
@@ -69,33 +69,48 @@ def _gzip(data: bytes) -> bytes:
     return packer.compress(data) + packer.flush()
 
 
-def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = ["page_id", "url", "html", "digest", "refers_to"]
-    for rows in batches:
-        cells = [[None if pd.isna(x) else x for x in rows[c]] for c in columns]
-        yield pd.DataFrame({"value": [_member(*row) for row in zip(*cells, strict=True)]})
+def _members(most_bytes: int, records: int):
+    """Records with the number of the archive that they go to, which a task counts up when one is full."""
 
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["page_id", "url", "html", "digest", "refers_to"]
+        archive = size = held = 0
+        for rows in batches:
+            cells = [[None if pd.isna(x) else x for x in rows[c]] for c in columns]
+            members, archives = [_member(*row) for row in zip(*cells, strict=True)], []
+            for member in members:
+                if held and (held == records or size + len(member) + 1 > most_bytes):
+                    archive, size, held = archive + 1, 0, 0
+                size, held = size + len(member) + 1, held + 1
+                archives.append(archive)
+            yield pd.DataFrame({"value": members, "archive": archives})
 
-def write_archives(pages: DataFrame, folder: str, least_bytes: int = 1000, records: int = 5000) -> None:
-    """Write ``pages`` (page_id, url, html) into the new folder ``folder``, at most ``records`` an archive."""
+    return pack
+
+
+def write_archives(
+    pages: DataFrame, folder: str, least_bytes: int = 1000, records: int = 5000, most_bytes: int = 128 << 20
+) -> None:
+    """Write ``pages`` (page_id, url, html) into the new folder ``folder``.
+
+    An archive has at most ``records`` records and ``most_bytes`` bytes; only a record that is larger by itself
+    makes a larger one.  Archives lie in subfolders by their number within the task that wrote them.
+    """
+    checkpoint_root(pages.sparkSession)
     rows = pages.select("page_id", "url", "html", F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("digest"))
     repeated = (
         rows.where(F.octet_length("html") >= least_bytes)
         .groupBy("digest")
         .agg(F.max("page_id").alias("kept"), F.count("*").alias("copies"))
         .where("copies > 1")
+        .checkpoint()  # so that the join below can split a page that is stored very often
     )
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("kept")), F.col("kept"))
     marked = rows.join(repeated, "digest", "left").select(
         F.col("page_id").cast("string"), "url", "html", "digest", refers_to.cast("string").alias("refers_to")
     )
-    members = marked.mapInPandas(_members, "value binary")
-    (
-        members.select(F.col("value").cast("string"))
-        .write.option("lineSep", "\0")
-        .option("maxRecordsPerFile", records)
-        .text(folder)
-    )
+    members = marked.mapInPandas(_members(most_bytes, records), "value binary, archive int")
+    members.select(F.col("value").cast("string"), "archive").write.partitionBy("archive").option("lineSep", "\0").text(folder)
 
 
 def _page(urn: str | None) -> int | None:
@@ -250,7 +265,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     ``http_head`` holds the HTTP headers of records that have them.  Every file is read, whatever its
     name, except those that Spark takes as hidden (``_`` or ``.`` in front).
     """
-    files = spark.read.format("binaryFile").load(folder)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     return files.select("path", "content").mapInPandas(_read, RECORD)
 
 

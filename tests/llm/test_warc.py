@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import collections
 import glob
 import gzip
 import hashlib
@@ -47,7 +48,7 @@ def test_round_trip_with_revisits(spark, scratch):
 @pytest.mark.parametrize("packed", [True, False])
 def test_damage_costs_only_the_damaged_records(spark, scratch, packed):
     folder = _archive(spark, scratch, [(i, "u", f"page {i} " * 50, None) for i in range(6)])
-    (path,) = glob.glob(f"{folder}/part-*")
+    (path,) = glob.glob(f"{folder}/*/part-*")
     data = open(path, "rb").read()
     assert gzip.decompress(data).count(b"WARC/1.1\r\n") == 6  # a plain gzip reader takes the archive too
     data = bytearray(data if packed else gzip.decompress(data))
@@ -81,6 +82,22 @@ def test_tables(spark, data_root, scratch):
     assert warc.read_archives(spark, _archive(spark, scratch, [])).count() == 0
 
 
+def test_archives_are_bounded(spark, scratch):
+    pages = [(i, "u", "".join(chr(33 + i * j * j % 90) for j in range(2000 * (1 + i % 3))), None) for i in range(1, 60)]
+    table = spark.createDataFrame([*pages, (99, "u", None, None)], PAGE).coalesce(2)
+    by_bytes, by_count = f"{scratch}/bytes", f"{scratch}/count"
+    warc.write_archives(table, by_bytes, most_bytes=5000)
+    warc.write_archives(table, by_count, records=7)
+    sizes = [os.path.getsize(f) for f in glob.glob(f"{by_bytes}/*/part-*")]
+    assert len(sizes) > 3 and max(sizes) <= 5000
+    for folder in (by_bytes, by_count):
+        rows = warc.read_archives(spark, folder).collect()
+        assert {r.status for r in rows} == {"record"}
+        assert sorted((r.page_id, bytes(r.payload).decode()) for r in rows) == [(i, h or "") for i, _, h, _ in [*pages, (99, "u", None, None)]]
+    counts = collections.Counter(r.archive for r in rows)
+    assert max(counts.values()) == 7
+
+
 def _crawled(kind, block, **fields):
     """A record as crawlers write it; the pages are made up for the test."""
     fields = {"WARC-Type": kind, "WARC-Record-ID": "<urn:uuid:0>", "Content-Length": len(block)} | {
