@@ -37,7 +37,8 @@ def connected_components(
         if on_round:
             on_round()
         labelled = edges.join(labels, "n")
-        per_key = labelled.groupBy("k").agg(F.min("label").alias("low"))
+        # Checkpointed so that the join below deals out both sides, and can split a key that many nodes share.
+        per_key = labelled.groupBy("k").agg(F.min("label").alias("low")).checkpoint(eager=True)
         offered = (
             labelled.join(per_key, "k")
             .where("low < label")
