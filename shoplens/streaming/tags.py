@@ -1,24 +1,22 @@
 """The member tag table kept current from streams of every fact table.
 
-Each fact table is read as a stream; one query unions them into change envelopes
-(source table, touched member and the row's own typed columns) and handles every
-micro-batch in ``foreachBatch``:
-
-1. the batch's rows are appended to a raw store per table (partition ``batch_id=N``,
-   replaced if the batch is replayed after a failure);
-2. the members touched by the batch are found: members, orders, grants, deliveries and
-   feedback carry the member id, goods lines reach theirs through the stored orders;
-3. the tags of exactly those members are recomputed with the batch job
-   (:func:`shoplens.plans.tags.member_tags`) over their stored facts, and written to the
-   tag table as partition ``batch_id=N``.
-
-The raw store is partitioned by a hash bucket of the member id (the order id for goods
-lines), so step 3 reads only the buckets of the touched members; an index of order id
-to member, bucketed by order id, lets goods lines find their member the same way.
-
-Facts that arrive before their member are stored and applied when the member arrives,
-because the member's arrival touches it.  Coupons are a fixed lookup table.  The
-current tag table is the latest row of every member (:func:`read_member_tags_table`).
+All fact tables are read as one stream of changes.  Every tag is a count, sum, minimum, maximum or
+set of a member's facts, so a micro-batch is reduced on its own to *parts* of tags, one or a few
+rows for each member it touches, and earlier facts are not read again.  A member's tags are its parts
+put together (:func:`merge_parts`), in whatever order the facts arrived.
+
+``<tags>/changes``
+    the parts of every micro-batch (partition ``batch_id=N``, replaced if the batch is replayed);
+``<tags>/merged``
+    after every ``merge_every`` batches, all parts so far as one row a member, from which readers
+    and the next merge go on.  Parts merged before stay on disk until someone clears them.
+
+Only favourite goods need facts of two tables: goods lines name an order, and the order its member.
+The ids of both are kept as links, stored by range of order ids.  Order ids rise in time, so a batch
+of recent orders and lines meets the links of recent ranges only.
+
+Members without a row in ``members`` keep their parts and show up once that row arrives.  Coupons are
+a fixed lookup table.
 """
 
 from __future__ import annotations
@@ -30,9 +28,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.workspace import new_run_folder
-from shoplens.plans.tags import TAG_COLUMNS, TAG_SCHEMA, member_tags
+from shoplens.plans.tags import TAG_COLUMNS, tag_coupon_dates, tag_free_coupon, tag_profile, tag_recharge, whole_seconds
 from shoplens.sources.tables import SCHEMAS, read_table
-from shoplens.streaming.upserts import is_unwritten, read_upserts, stream_table, write_batch
+from shoplens.streaming.upserts import BATCH_COLUMN, is_unwritten, stream_table, write_batch
 
 FACT_TABLES = ("members", "shop_orders", "order_goods", "coupon_grants", "deliveries", "feedback")
 _MEMBER_COLUMN = {
@@ -42,6 +40,19 @@ _MEMBER_COLUMN = {
     "deliveries": "member_id",
     "feedback": "member_id",
 }
+PROFILE = ["phone", "sex", "channel", "sub_open_id", "address", "reg_time"]
+PARTS = """
+    member_id long,
+    profile struct<batch: long, phone: string, sex: int, channel: int, sub_open_id: string, address: long, reg_time: date>,
+    order_count long, order_time date, order_money decimal(28,2), fav_goods array<long>,
+    free_coupon_time date, coupon_times array<date>, charge_money decimal(32,6),
+    delivery struct<pick_time: timestamp_ntz, arrive_time: timestamp_ntz>,
+    feedback struct<id: long, feedback_type: int>,
+    batch_id long
+"""
+LINKS = "order_id long, member_id long, commodity_id long, id_range long, batch_id long"
+IDS_PER_RANGE = 10_000_000
+MERGE_EVERY = 20
 
 
 def _field(table: str, column: str) -> str:
@@ -78,101 +89,119 @@ def _rows_of(batch: DataFrame, name: str) -> DataFrame:
     )
 
 
-# The fact store is partitioned by table and by a hash bucket of the member id (of the
-# order id for goods lines), so a micro-batch reads only the buckets of the members it
-# touches.
-BUCKETS = 32
-BUCKET_COLUMN = "bucket"
-ORDER_INDEX = "order_index"
-
-
-def bucket_of(key: str) -> Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(BUCKETS)).cast("int")
-
-
-SOURCE_COLUMN = "source"
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What micro-batches have written to ``path``, if anything."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if not is_unwritten(error):
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def _bucketed_changes(batch: DataFrame) -> DataFrame:
-    """The batch's changes, plus the order index, each with its bucket.
+def _bought(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
+    """``(member_id, fav_goods)`` of the orders and goods lines that meet through this batch.
 
-    Member-keyed rows take the bucket of their member, goods lines the bucket of their
-    order; order rows are repeated under ``order_index`` with the bucket of their order
-    id, so goods lines can find their member by reading only their own buckets.
+    Stores the batch's links, and joins them with each other and with those of earlier batches.
     """
-    index = batch.where(
-        (F.col(SOURCE_COLUMN) == "shop_orders") & F.col(_field("shop_orders", "order_id")).isNotNull()
-    ).withColumn(SOURCE_COLUMN, F.lit(ORDER_INDEX))
-    bucket = (
-        F.when(F.col(SOURCE_COLUMN) == "order_goods", bucket_of(_field("order_goods", "order_id")))
-        .when(F.col(SOURCE_COLUMN) == ORDER_INDEX, bucket_of(_field("shop_orders", "order_id")))
-        .otherwise(bucket_of("touched"))
+    order = F.coalesce(_field("shop_orders", "order_id"), _field("order_goods", "order_id"))
+    links = batch.select(
+        order.alias("order_id"),
+        F.col(_field("shop_orders", "member_id")).alias("member_id"),
+        F.col(_field("order_goods", "commodity_id")).alias("commodity_id"),
+        F.floor(order / IDS_PER_RANGE).alias("id_range"),
     )
-    return batch.unionByName(index).withColumn(BUCKET_COLUMN, bucket)
-
-
-def _stored(spark: SparkSession, store: str, name: str, buckets: list[int]) -> DataFrame:
-    """Stored rows of table ``name`` in the given buckets (partition pruning on both)."""
-    source = "shop_orders" if name == ORDER_INDEX else name
-    columns = SCHEMAS[source].fieldNames()
-    try:
-        rows = spark.read.parquet(store)
-    except AnalysisException as error:
-        if not is_unwritten(error):
-            raise
-        return spark.createDataFrame([], SCHEMAS[source])
-    return rows.where((F.col(SOURCE_COLUMN) == name) & F.col(BUCKET_COLUMN).isin(buckets)).select(
-        *[F.col(_field(source, c)).alias(c) for c in columns]
+    links = links.where("order_id is not null and (member_id is not null or commodity_id is not null)").distinct()
+    write_batch(links.hint("rebalance", F.col("id_range")), batch_id, store, ["id_range"])
+
+    stored = _stored(batch.sparkSession, store, LINKS)
+    new = stored.where(F.col(BATCH_COLUMN) == batch_id)
+    ranges = [r[0] for r in new.select("id_range").distinct().collect()]
+    earlier = stored.where((F.col(BATCH_COLUMN) < batch_id) & F.col("id_range").isin(ranges))
+
+    def met(orders: DataFrame, lines: DataFrame) -> DataFrame:
+        lines = lines.where("commodity_id is not null").select("order_id", "commodity_id")
+        return orders.where("member_id is not null").select("order_id", "member_id").join(lines, "order_id")
+
+    pairs = met(new, new.union(earlier)).union(met(earlier, new))
+    return pairs.groupBy("member_id").agg(F.collect_set("commodity_id").alias("fav_goods"))
+
+
+def _greatest(table: str, *columns: str) -> Column:
+    """The greatest row of ``columns`` of a table; rows without the first column do not count."""
+    row = F.struct(*[F.col(_field(table, c)).alias(c) for c in columns])
+    return F.max(F.when(F.col(_field(table, columns[0])).isNotNull(), row))
+
+
+def batch_parts(batch: DataFrame, batch_id: int, store: str, coupons: DataFrame) -> DataFrame:
+    """The parts of tags that one micro-batch of changes adds, one or a few rows a member."""
+    profiles = tag_profile(_rows_of(batch, "members")).where("member_id is not null")
+    grants = _rows_of(batch, "coupon_grants")
+    arrived = (F.col("source") != "deliveries") | F.col(_field("deliveries", "arrive_time")).isNotNull()
+    facts = batch.where(F.col("touched").isNotNull() & arrived).groupBy(F.col("touched").alias("member_id")).agg(
+        F.sum(F.when(F.col("source") == "shop_orders", F.lit(1))).alias("order_count"),
+        F.to_date(F.max(_field("shop_orders", "create_time"))).alias("order_time"),
+        F.sum(_field("shop_orders", "pay_price")).cast("decimal(28,2)").alias("order_money"),
+        _greatest("deliveries", "pick_time", "arrive_time").alias("delivery"),
+        _greatest("feedback", "id", "feedback_type").alias("feedback"),
+    )
+    parts = profiles.select("member_id", F.struct(F.lit(batch_id).cast("long").alias("batch"), *PROFILE).alias("profile"))
+    for more in (
+        facts,
+        _bought(batch, batch_id, store),
+        tag_free_coupon(grants),
+        tag_coupon_dates(grants),
+        tag_recharge(grants, coupons),
+    ):
+        parts = parts.unionByName(more, allowMissingColumns=True)
+    return parts
+
+
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """All parts of each member as one.  The profile that arrived last counts."""
+
+    def joined(column: str) -> Column:
+        return F.flatten(F.collect_list(column))
+
+    return parts.groupBy("member_id").agg(
+        F.max("profile").alias("profile"),
+        F.sum("order_count").alias("order_count"),
+        F.max("order_time").alias("order_time"),
+        F.sum("order_money").cast("decimal(28,2)").alias("order_money"),
+        F.sort_array(F.array_distinct(joined("fav_goods"))).alias("fav_goods"),
+        F.min("free_coupon_time").alias("free_coupon_time"),
+        F.when(F.count("coupon_times") > 0, F.sort_array(joined("coupon_times"))).alias("coupon_times"),
+        F.sum("charge_money").cast("decimal(32,6)").alias("charge_money"),
+        F.max("delivery").alias("delivery"),
+        F.max("feedback").alias("feedback"),
     )
 
 
-def _buckets(keys: DataFrame, key: str) -> list[int]:
-    """The distinct buckets of a key column: at most ``BUCKETS`` values."""
-    return [r[0] for r in keys.select(bucket_of(key)).distinct().collect()]
+def _parts_so_far(spark: SparkSession, tags_out: str, last: int | None = None) -> DataFrame:
+    """The newest merged parts and all later ones; with ``last``, as they were when that batch had been
+    stored and not yet merged."""
+    merged = _stored(spark, os.path.join(tags_out, "merged"), PARTS)
+    changes = _stored(spark, os.path.join(tags_out, "changes"), PARTS)
+    if last is not None:
+        merged, changes = merged.where(F.col(BATCH_COLUMN) < last), changes.where(F.col(BATCH_COLUMN) <= last)
+    newest = merged.agg(F.max(BATCH_COLUMN)).first()[0]
+    if newest is None:
+        return changes
+    return merged.where(F.col(BATCH_COLUMN) == newest).union(changes.where(F.col(BATCH_COLUMN) > newest))
 
 
-def apply_batch(batch: DataFrame, batch_id: int, store: str, tags_out: str, coupons: DataFrame) -> None:
-    """Store one micro-batch of fact changes and rewrite the tags of the members it touches."""
-    spark = batch.sparkSession
+def apply_batch(
+    batch: DataFrame, batch_id: int, store: str, tags_out: str, coupons: DataFrame, merge_every: int = MERGE_EVERY
+) -> None:
+    """Add one micro-batch of fact changes to the tag table."""
     batch = batch.persist()
     try:
-        # One write for all tables, dealt by table and bucket; adaptive execution splits large buckets.
-        write_batch(
-            _bucketed_changes(batch).hint("rebalance", F.col(SOURCE_COLUMN), F.col(BUCKET_COLUMN)),
-            batch_id,
-            store,
-            [SOURCE_COLUMN, BUCKET_COLUMN],
-        )
-        new_goods = _rows_of(batch, "order_goods").select("order_id")
-        direct = batch.where(F.col("touched").isNotNull()).select(F.col("touched").alias("member_id"))
-        goods_buckets = _buckets(new_goods, "order_id")
-        if goods_buckets:
-            owners = _stored(spark, store, ORDER_INDEX, goods_buckets).select("order_id", "member_id")
-            via_goods = (
-                new_goods.join(owners, "order_id")
-                .where(F.col("member_id").isNotNull())
-                .select("member_id")
-            )
-            direct = direct.unionByName(via_goods)
-        touched = direct.distinct().persist()
-        try:
-            buckets = _buckets(touched, "member_id")
-            members = _stored(spark, store, "members", buckets).join(
-                touched.withColumnRenamed("member_id", "id"), "id", "left_semi"
-            )
-            orders = _stored(spark, store, "shop_orders", buckets).join(touched, "member_id", "left_semi")
-            goods = _stored(spark, store, "order_goods", _buckets(orders, "order_id")).join(
-                orders.select("order_id"), "order_id", "left_semi"
-            )
-            grants = _stored(spark, store, "coupon_grants", buckets).join(touched, "member_id", "left_semi")
-            deliveries = _stored(spark, store, "deliveries", buckets).join(touched, "member_id", "left_semi")
-            feedback = _stored(spark, store, "feedback", buckets).join(touched, "member_id", "left_semi")
-            fresh = member_tags(members, orders, goods, grants, coupons, deliveries, feedback)
-            write_batch(fresh, batch_id, tags_out)
-        finally:
-            touched.unpersist()
+        write_batch(batch_parts(batch, batch_id, store, coupons), batch_id, os.path.join(tags_out, "changes"))
     finally:
         batch.unpersist()
+    if (batch_id + 1) % merge_every == 0:
+        merged = merge_parts(_parts_so_far(batch.sparkSession, tags_out, batch_id))
+        write_batch(merged, batch_id, os.path.join(tags_out, "merged"))
 
 
 def start_member_tags_stream(
@@ -183,36 +212,41 @@ def start_member_tags_stream(
     tags_out: str,
     checkpoint: str,
     processing_time: str | None = None,
+    merge_every: int = MERGE_EVERY,
 ):
     """Start the tag-table stream over the fact tables of ``folder``.
 
+    ``store`` keeps the links between orders and goods, ``tags_out`` the tag table.
     By default it processes everything available and stops; pass ``processing_time``
     (e.g. ``"1 minute"``) to keep it running.
     """
     envelopes = change_envelopes({name: stream_table(spark, folder, name) for name in FACT_TABLES})
     writer = envelopes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda b, i: apply_batch(b, i, store, tags_out, coupons)
+        lambda b, i: apply_batch(b, i, store, tags_out, coupons, merge_every)
     )
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_member_tags_table(spark: SparkSession, tags_out: str) -> DataFrame:
-    """The current tag table: the latest row written for every member."""
-    try:
-        return read_upserts(spark, tags_out, ["member_id"], TAG_COLUMNS)
-    except AnalysisException as error:
-        if not is_unwritten(error):
-            raise
-        return spark.createDataFrame([], TAG_SCHEMA)
+    """The current tag table: one row for every member that has arrived."""
+    seconds = whole_seconds(F.col("delivery.arrive_time")) - whole_seconds(F.col("delivery.pick_time"))
+    ready = {
+        **{c: F.col(f"profile.{c}") for c in PROFILE},
+        "fav_goods": F.when(F.col("order_count") > 0, F.col("fav_goods")),
+        "over_time": seconds,
+        "feedback": F.col("feedback.feedback_type"),
+    }
+    members = merge_parts(_parts_so_far(spark, tags_out)).where("profile is not null")
+    return members.select(*[ready.get(c, F.col(c)).alias(c) for c in TAG_COLUMNS])
 
 
 def run_member_tags_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """The tag table built by the stream from all fact tables of ``folder``; a run with the folder
     ``state`` of an earlier one goes on from there."""
-    run = os.path.join(state, "stream_member_tags") if state else new_run_folder(spark, "stream_member_tags")
-    store, tags_out = os.path.join(run, "facts"), os.path.join(run, "tags")
+    run = os.path.join(state, "member_tag_parts") if state else new_run_folder(spark, "member_tag_parts")
+    links, tags_out = os.path.join(run, "links"), os.path.join(run, "tags")
     coupons = read_table(spark, folder, "coupons")
-    query = start_member_tags_stream(spark, folder, coupons, store, tags_out, os.path.join(run, "checkpoint"))
+    query = start_member_tags_stream(spark, folder, coupons, links, tags_out, os.path.join(run, "checkpoint"))
     query.awaitTermination()
     return read_member_tags_table(spark, tags_out)

@@ -194,7 +194,7 @@ def test_member_tags_stream_equals_batch(request, spark, which):
 
 
 def test_member_tags_stream_facts_before_members(spark, sf001, scratch):
-    """Facts arrive first and members last, over several restarts."""
+    """Facts arrive first and members last, over several restarts; parts are merged on the way."""
     incoming = os.path.join(scratch, "in")
     out = os.path.join(scratch, "run")
     coupons = spark.read.parquet(f"{sf001}/coupons.parquet")
@@ -208,8 +208,22 @@ def test_member_tags_stream_facts_before_members(spark, sf001, scratch):
             if f.endswith(".parquet"):
                 os.rename(os.path.join(src, f), os.path.join(incoming, f"{name}.parquet", f"s{step}-{f}"))
         q = stream_tags.start_member_tags_stream(
-            spark, incoming, coupons, os.path.join(out, "facts"), os.path.join(out, "tags"), os.path.join(out, "ck")
+            spark, incoming, coupons, os.path.join(out, "links"), os.path.join(out, "tags"), os.path.join(out, "ck"),
+            merge_every=4,
         )
         q.awaitTermination()
+    assert os.path.isdir(os.path.join(out, "tags", "merged", "batch_id=3"))
     got = stream_tags.read_member_tags_table(spark, os.path.join(out, "tags"))
     assert spark_rows(got) == spark_rows(tags.run_member_tags(spark, sf001))
+
+
+def test_member_tags_replayed_batch_counts_once(spark, odd, scratch):
+    """A batch that failed after it was stored, or after it was merged, is applied again without effect."""
+    links, out = os.path.join(scratch, "links"), os.path.join(scratch, "tags")
+    coupons = spark.read.parquet(f"{odd}/coupons.parquet")
+    facts = {name: spark.read.parquet(f"{odd}/{name}.parquet") for name in stream_tags.FACT_TABLES}
+    batches = [{n: t.where(f"pmod(xxhash64(*), 2) = {half}") for n, t in facts.items()} for half in (0, 1)]
+    for batch_id in (0, 0, 1, 1):
+        stream_tags.apply_batch(stream_tags.change_envelopes(batches[batch_id]), batch_id, links, out, coupons, merge_every=2)
+    got = stream_tags.read_member_tags_table(spark, out)
+    assert spark_rows(got) == spark_rows(tags.run_member_tags(spark, odd))
