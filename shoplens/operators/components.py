@@ -10,7 +10,7 @@ longest chain, in whatever order the ids lie along it.
 A node's label is always the id of a node in its component, and it only decreases, so
 the fixed point is the smallest node id of each component.
 
-Each round is checkpointed to the session's shared checkpoint folder, so the lineage
+Each round is written to a table under the session's shared checkpoint folder, so the lineage
 stays one round deep and a lost executor recomputes at most one round.  The only
 value the driver sees per round is whether a label changed.
 """
@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.workspace import checkpoint_root
+from shoplens.operators.workspace import written
 
 
 def connected_components(
@@ -30,15 +30,14 @@ def connected_components(
 ) -> DataFrame:
     """``(node, component)`` for every node of ``links``; ``component`` is the smallest
     node id reachable through shared keys.  ``on_round`` is called once a round, to watch progress."""
-    checkpoint_root(links.sparkSession)
-    edges = links.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint(eager=True)
-    labels = edges.select("n").distinct().select("n", F.col("n").alias("label")).checkpoint(eager=True)
+    edges = written(links.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct(), "components")
+    labels = written(edges.select("n").distinct().select("n", F.col("n").alias("label")), "components")
     while True:
         if on_round:
             on_round()
         labelled = edges.join(labels, "n")
-        # Checkpointed so that the join below deals out both sides, and can split a key that many nodes share.
-        per_key = labelled.groupBy("k").agg(F.min("label").alias("low")).checkpoint(eager=True)
+        # Written so that the join below deals out both sides, and can split a key that many nodes share.
+        per_key = written(labelled.groupBy("k").agg(F.min("label").alias("low")), "components")
         offered = (
             labelled.join(per_key, "k")
             .where("low < label")
@@ -50,11 +49,10 @@ def connected_components(
             "n", F.col("label").alias("old"), F.least("label", F.coalesce("offer", "label")).alias("label")
         )
         parent = hooked.select(F.col("n").alias("label"), F.col("label").alias("grand"))
-        jumped = (
-            hooked.join(parent, "label", "left")
-            .select("n", "old", F.least("label", F.coalesce("grand", "label")).alias("label"))
-            .checkpoint(eager=True)
+        jumped = hooked.join(parent, "label", "left").select(
+            "n", "old", F.least("label", F.coalesce("grand", "label")).alias("label")
         )
+        jumped = written(jumped, "components")
         labels = jumped.select("n", "label")
         if jumped.where("label < old").isEmpty():
             return labels.select(F.col("n").alias(node), F.col("label").alias("component"))

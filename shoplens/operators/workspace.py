@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -46,3 +46,14 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 def lasting_folder(spark: SparkSession, job: str) -> str:
     """The job's own output folder, the same in every run of it, under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "shoplens", "output", job)
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a table of this run and read from there, which cuts its lineage.
+
+    A checkpoint keeps the planner's size estimate, which every join multiplies: in a loop its digits
+    double each round, until planning takes longer than the work.  A table has the size of its files.
+    """
+    folder = new_run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
