@@ -15,7 +15,8 @@ Groups are the connected components of these links.
 
 Neither step returns pairs.  A bucket or family is compared in blocks of bounded size, and each
 block returns only as many links as unite its components, so the output grows with the number of
-documents and not with the square of a group.
+documents and not with the square of a group.  Nor do the comparisons, as long as most of a group is
+linked with some of its first thousand members: only those that are not are compared with everyone.
 
 Documents without words have an empty set and are linked with nothing.  Null ids are below no
 other; a group of null ids only has a null component.  Repeated rows are copies of one another.
@@ -185,20 +186,8 @@ def _unite(near: np.ndarray) -> np.ndarray:
     return first
 
 
-def _links(members: DataFrame, near, block_rows: int) -> DataFrame:
-    """Links ``(node, key)`` that unite what ``near`` finds linked within each ``meeting``.
-
-    ``members`` are rows of (meeting, set_key, value).  The members of a large meeting are dealt to
-    chunks, and every two chunks meet in a block.
-    """
-    sizes = members.groupBy("meeting").agg(F.count("*").alias("size")).where("size > 1")
-    sizes = sizes.select("meeting", F.ceil(F.col("size") / CHUNK).alias("chunks")).checkpoint()
-    rows = sizes.join(members.select("meeting"), "meeting").agg(F.sum("chunks")).first()[0] or 0
-    chunk = F.pmod(F.xxhash64("set_key"), "chunks")
-    other = F.explode(F.expr("sequence(0L, chunks - 1)"))
-    placed = members.join(sizes, "meeting").select("meeting", "set_key", "value", chunk.alias("chunk"), other.alias("other"))
-    block = F.xxhash64("meeting", F.least("chunk", "other"), F.greatest("chunk", "other"))
-    placed = placed.select(block.alias("block"), "set_key", "value")
+def _compared(placed: DataFrame, near, parts: int) -> DataFrame:
+    """Links ``(node, key)`` that unite what ``near`` finds linked within each block of ``placed`` (block, set_key, value)."""
 
     def unite(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["block", "set_key"])
@@ -212,8 +201,59 @@ def _links(members: DataFrame, near, block_rows: int) -> DataFrame:
         nodes, hubs = np.concatenate(found, axis=1) if found else np.empty((2, 0), "i8")
         return pd.DataFrame({"node": nodes, "key": hubs})
 
-    part = F.pmod("block", F.lit(rows // block_rows + 1))
-    return placed.groupBy(part).applyInPandas(unite, "node long, key long").distinct()
+    return placed.groupBy(F.pmod("block", F.lit(parts))).applyInPandas(unite, "node long, key long").distinct()
+
+
+def _links(members: DataFrame, near, block_rows: int) -> DataFrame:
+    """Links ``(node, key)`` that unite what ``near`` finds linked within each ``meeting``.
+
+    ``members`` are rows of (meeting, set_key, value).  The members of a large meeting are dealt to
+    chunks.  Each chunk meets the first one, which takes two copies of a member on average and unites
+    most of a family.  What is then still outside the meeting's largest component is loose, and
+    only loose members meet all others (:func:`_loose_blocks`).
+    """
+    sizes = members.groupBy("meeting").agg(F.count("*").alias("size")).where("size > 1")
+    sizes = sizes.select("meeting", "size", F.ceil(F.col("size") / CHUNK).alias("chunks")).checkpoint()
+    total, most = sizes.agg(F.sum("size"), F.max("chunks")).first()
+    chunk = F.pmod(F.xxhash64("set_key"), "chunks")
+    met = F.when(chunk > 0, F.array(chunk)).otherwise(F.expr("sequence(1L, greatest(chunks - 1, 1L))"))
+    placed = members.join(sizes, "meeting").select("meeting", "set_key", "value", F.explode(met).alias("met"))
+    placed = placed.select(F.xxhash64("meeting", "met").alias("block"), "set_key", "value")
+    links = _compared(placed, near, 2 * (total or 0) // block_rows + 1)
+    if (most or 0) <= 2:  # every two chunks have met
+        return links
+    links = links.checkpoint()
+    placed = _loose_blocks(members, sizes.where("chunks > 2").select("meeting"), links).checkpoint()
+    return links.union(_compared(placed, near, placed.count() // block_rows + 1))
+
+
+def _loose_blocks(members: DataFrame, meetings: DataFrame, links: DataFrame) -> DataFrame:
+    """Blocks ``(block, set_key, value)`` in which the loose members of ``meetings`` meet each other and all the rest.
+
+    Loose are those that ``links`` do not tie to the largest component of their meeting.
+    """
+    inside = members.select("meeting", "set_key").join(meetings, "meeting").checkpoint()
+    known = links.join(inside.select(F.col("set_key").alias("node")), "node", "left_semi")
+    inside = inside.join(_components(known, "label"), "set_key", "left")
+    inside = inside.withColumn("label", F.coalesce("label", "set_key")).checkpoint()
+    counts = inside.groupBy("meeting", "label").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("meeting").agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("size"), F.max("n").alias("n"))
+    largest = largest.where("n < size").select(
+        "meeting", "main", F.ceil((F.col("size") - F.col("n")) / CHUNK).alias("loose_chunks"), F.ceil(F.col("n") / CHUNK).alias("main_chunks")
+    )
+    placed = inside.join(largest.checkpoint(), "meeting").withColumn("loose", F.col("label") != F.col("main"))
+    own = F.pmod(F.xxhash64("set_key"), F.when(F.col("loose"), F.col("loose_chunks")).otherwise(F.col("main_chunks")))
+    placed = placed.withColumn("own", own)
+    every_loose, every_main = F.expr("sequence(0L, loose_chunks - 1)"), F.expr("sequence(0L, main_chunks - 1)")
+
+    def block(kind: str, a: Column, b: Column) -> Column:
+        return F.xxhash64("meeting", F.lit(kind), a, b)
+
+    among = F.transform(every_loose, lambda x: block("loose", F.least("own", x), F.greatest("own", x)))
+    to_main = F.transform(every_main, lambda x: block("main", F.col("own"), x))
+    to_loose = F.transform(every_loose, lambda x: block("main", x, F.col("own")))
+    blocks = F.when(F.col("loose"), F.concat(among, to_main)).otherwise(to_loose)
+    return placed.select("meeting", "set_key", F.explode(blocks).alias("block")).join(members, ["meeting", "set_key"]).select("block", "set_key", "value")
 
 
 def _components(links: DataFrame, name: str) -> DataFrame:

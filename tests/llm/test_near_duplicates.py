@@ -60,8 +60,10 @@ def test_tables(spark, data_root, table):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows)
 
 
-def test_a_drifting_family_is_one_group(spark, docs):
+@pytest.mark.parametrize("chunk", [1000, 9])
+def test_a_drifting_family_is_one_group(spark, docs, monkeypatch, chunk):
     """Each text differs a little from the one before, so no single text is near all others."""
+    monkeypatch.setattr(near_duplicates, "CHUNK", chunk)
     rng = random.Random(5)
     words, rows = [f"w{i}" for i in range(200)], []
     for i in rng.sample(range(150), 150):
@@ -77,6 +79,23 @@ def test_a_drifting_family_is_one_group(spark, docs):
     assert kept.columns == table.columns and sorted(r.doc_id for r in kept.collect()) == sorted(expected)
 
 
+def test_comparisons_grow_with_a_family_and_not_its_square(spark, docs, monkeypatch):
+    """900 different near copies in 90 chunks: all pairs of chunks would take 90 copies of each."""
+    monkeypatch.setattr(near_duplicates, "CHUNK", 10)
+    compared, compare = [], near_duplicates._compared
+
+    def counted(placed, *rest):
+        compared.append(placed.agg({"*": "count"}).first()[0])
+        return compare(placed, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_compared", counted)
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join([*words[: i % 300], f"x{i}", *words[i % 300 + 1 :]])) for i in range(900)]
+    got = near_duplicates.group_near_duplicates(docs(rows)).collect()
+    assert {r.component_id for r in got} == {0}
+    assert sum(compared[-2:]) <= 3 * len(rows)  # the full sets
+
+
 @pytest.mark.parametrize("similarity", [0.8, 0.85])
 def test_sketches_rarely_part_linked_pairs(similarity):
     """The limit lies about five deviations or more above the mean, with the spread of samples and of bits."""
