@@ -156,65 +156,65 @@ def order_attribution(orders: DataFrame, actions: DataFrame, lookback_days: int
     )
 
 
-def _totals_before(points: DataFrame, totals: list[str]) -> DataFrame:
-    """``(member_id, at, before)``: sums of ``totals`` over the member's points earlier than ``at``."""
-    points = points.groupBy("member_id", "at").agg(*[F.sum(c).alias(c) for c in totals])
-    points = points.withColumn("day", F.to_date("at"))
-    rows = (Window.unboundedPreceding, -1)
-    on_day = Window.partitionBy("member_id", "day").orderBy("at").rowsBetween(*rows)
-    by_day = Window.partitionBy("member_id").orderBy("day").rowsBetween(*rows)
-    days = points.groupBy("member_id", "day").agg(*[F.sum(c).alias(c) for c in totals])
-    days = days.select("member_id", "day", *[F.sum(c).over(by_day).alias(f"{c}_days") for c in totals])
-    summed = points.select("member_id", "at", "day", *[F.sum(c).over(on_day).alias(c) for c in totals])
-    total: list[Column] = [(F.coalesce(c, F.lit(0)) + F.coalesce(f"{c}_days", F.lit(0))).alias(c) for c in totals]
-    return summed.join(days, ["member_id", "day"]).select("member_id", "at", F.struct(*total).alias("before"))
+def _totals_before(points: DataFrame, totals: dict[str, Column]) -> DataFrame:
+    """``points`` with ``before``: the aggregates ``totals`` over the member's earlier points of the same period.
+
+    Of points at the same time, those of orders (with ``sold_at``) come last.
+    """
+    earlier = Window.partitionBy("member_id", "period").orderBy("at", F.col("sold_at").asc_nulls_first())
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return points.withColumn("before", F.struct(*[total.over(earlier).alias(name) for name, total in totals.items()]))
 
 
 def coupon_response(grants: DataFrame, orders: DataFrame, validity_days: int = VALIDITY_DAYS) -> DataFrame:
     """Per coupon: grants, how many were followed by a completed order while valid, and these orders' money.
 
-    Orders are counted as differences of running totals and never joined with the grants.  A grant
-    owns the orders up to the member's next grant of the same coupon, so each counts once a coupon.
+    Orders are counted as differences of running totals and never joined with the grants.  Grants of a coupon
+    that follow each other while valid make one stretch of time, so each order counts once a coupon.
+
+    Grants and orders are filed under the period they lie in and under that of ``validity_days`` later, often the same
+    one.  So a period has all grants that its orders can answer, and all orders that can answer a grant that ends in
+    it.  A member with a large part of all rows is thus spread over many tasks.
     """
-    given = grants.where(F.col("member_id").isNotNull()).distinct().select(
-        "member_id",
-        "coupon_id",
-        F.col("create_time").alias("start"),
-        F.timestamp_add("DAY", F.lit(validity_days), F.col("create_time")).alias("until"),
-        F.to_date("create_time").alias("day"),
-    )
-    coupon = ["member_id", "coupon_id"]
-    next_on_day = F.lead("start").over(Window.partitionBy(*coupon, "day").orderBy("start"))
-    days = given.groupBy(*coupon, "day").agg(F.min("start").alias("first"))
-    next_day = F.lead("first").over(Window.partitionBy(*coupon).orderBy("day"))
-    days = days.select(*coupon, "day", next_day.alias("next_day"))
-    given = (
-        given.withColumn("next", next_on_day)
-        .join(days, [*coupon, "day"])
-        .withColumn("owned", F.least("until", F.coalesce("next", "next_day")))
-    )
 
-    sold = orders.where((F.col("order_status") == COMPLETED_STATUS) & F.col("member_id").isNotNull()).select(
-        "member_id",
-        F.col("create_time").alias("at"),
-        F.lit(1).alias("orders"),
-        F.col("pay_price").isNotNull().cast("int").alias("priced"),
-        F.coalesce("pay_price", F.lit(0)).cast("decimal(18,2)").alias("money"),
-    )
-    marks = given.select("member_id", F.explode(F.array("start", "until")).alias("at"))
-    totals = ["orders", "priced", "money"]
-    before = _totals_before(sold.unionByName(marks, allowMissingColumns=True), totals)
-    for mark in ("start", "until", "owned"):
-        given = given.join(before.select("member_id", F.col("at").alias(mark), F.col("before").alias(f"{mark}_totals")), ["member_id", mark])
-
-    own = {c: F.sum(F.col(f"owned_totals.{c}") - F.col(f"start_totals.{c}")) for c in totals}
-    answered = F.count_if(F.col("until_totals.orders") > F.col("start_totals.orders"))
-    return given.groupBy("coupon_id").agg(
-        F.count("*").alias("grants"),
+    def period(days_later: int) -> Column:
+        return F.floor((F.unix_date(F.to_date("at")) + days_later) / (2 * max(validity_days, 1)))
+
+    def expiry(at: str) -> Column:
+        return F.timestamp_add("DAY", F.lit(validity_days), F.col(at))
+
+    def filed(rows: DataFrame) -> DataFrame:
+        periods = F.array_distinct(F.array(period(0), period(validity_days)))
+        return rows.where("at is not null").withColumn("period", F.explode(periods))
+
+    given = grants.where(F.col("member_id").isNotNull() & F.col("coupon_id").isNotNull()).distinct()
+    given = filed(given.select("member_id", "coupon_id", F.col("create_time").alias("at")))
+    of_coupon = Window.partitionBy("member_id", "coupon_id", "period").orderBy("at")
+    given = given.withColumns({"previous": F.lag("at").over(of_coupon), "next": F.lead("at").over(of_coupon)})
+    begins = F.col("previous").isNull() | (expiry("previous") < F.col("at"))
+    ends = F.col("next").isNull() | (expiry("at") < F.col("next"))
+    # A stretch counts the orders before its end (1) without those before its beginning (-1).
+    start = F.when(begins, F.struct("at", F.lit(-1).alias("sign"), F.lit(None).cast("timestamp_ntz").alias("given_at")))
+    end = F.struct(expiry("at").alias("at"), ends.cast("int").alias("sign"), F.col("at").alias("given_at"))
+    marks = given.select("member_id", "period", "coupon_id", F.inline(F.array_compact(F.array(start, end))))
+
+    # What lies in another period is counted there.
+    here = F.col("period") == period(0)
+    marks = marks.withColumn("given_at", F.when(here, F.col("given_at"))).where("sign <> 0 or given_at is not null")
+    sold = orders.where((F.col("order_status") == COMPLETED_STATUS) & F.col("member_id").isNotNull())
+    sold = filed(sold.select("member_id", F.col("create_time").alias("at"), F.col("pay_price").cast("decimal(18,2)").alias("money")))
+    sold = sold.select("member_id", "period", "at", F.col("at").alias("sold_at"), F.when(here, 1).alias("own"), F.when(here, F.col("money")).alias("money"))
+
+    totals = {"orders": F.count("own"), "priced": F.count("money"), "money": F.sum("money"), "sold_at": F.max("sold_at")}
+    marks = _totals_before(marks.unionByName(sold, allowMissingColumns=True), totals).where("coupon_id is not null")
+    total = {c: F.sum(F.col("sign") * F.col(f"before.{c}")) for c in ("orders", "priced", "money")}
+    answered = F.count_if(F.col("before.sold_at") >= F.col("given_at"))
+    return marks.groupBy("coupon_id").agg(
+        F.count("given_at").alias("grants"),
         answered.alias("answered"),
-        (answered / F.count("*")).alias("answered_share"),
-        own["orders"].cast("long").alias("orders"),
-        F.when(own["priced"] > 0, own["money"]).cast("decimal(28,2)").alias("order_money"),
+        (answered / F.count("given_at")).alias("answered_share"),
+        total["orders"].alias("orders"),
+        F.when(total["priced"] > 0, total["money"]).cast("decimal(28,2)").alias("order_money"),
     )
 
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from shoplens.plans import approx, datejobs, identity, journeys, orders, reports
 from shoplens.sources import catalog
 from shoplens.sources.search_log import read_search_log
-from shoplens.sources.tables import CATALOG, read_table, read_tables
+from shoplens.sources.tables import CATALOG, SCHEMAS, read_table, read_tables
 from tests.oracle import assert_same, duck, spark_rows
 
 SQL = {
@@ -29,6 +32,31 @@ def test_job_matches_reference_sql(spark, data_root, job, tables):
     assert_same(job(spark, folder), duck(folder), SQL[job])
 
 
+def test_coupon_response_near_the_ends_of_validity(spark, scratch):
+    """Made-up grants and orders of few members at few times, with missing values and repeated rows."""
+    draw = random.Random(5)
+    times = [dt.datetime(1969, 12, 20) + dt.timedelta(days=4 * i, microseconds=j) for i in range(12) for j in (-1, 0, 1)]
+    members = [1, 1, 1, 2, 3, None]
+    given = [(draw.choice(members), draw.choice((1, 1, 2, 3)), draw.choice((1, 2, None)), draw.choice(times)) for _ in range(150)]
+    sold = [
+        (i, draw.choice(members), draw.choice((2, 2, 1, None)), None, draw.choice((Decimal(5), Decimal(7), None)), draw.choice([*times, None]))
+        for i in range(60)
+    ]
+    grants = spark.createDataFrame(given + given[:40], SCHEMAS["coupon_grants"])
+    sold = spark.createDataFrame(sold, SCHEMAS["shop_orders"])
+    pq.write_table(grants.toArrow(), os.path.join(scratch, "coupon_grants.parquet"))
+    pq.write_table(sold.toArrow(), os.path.join(scratch, "shop_orders.parquet"))
+    # Grants without a coupon or a time count nowhere.
+    grants = grants.union(spark.createDataFrame([(1, None, 1, times[5]), (1, 1, 1, None)], SCHEMAS["coupon_grants"]))
+    assert_same(journeys.coupon_response(grants, sold), duck(scratch), journeys.COUPON_RESPONSE_SQL)
+
+
+def test_coupon_response_moves_orders_once(spark, sf001):
+    """Grants are moved to find repeated rows, by coupon, and with the orders by member; then the sums."""
+    plan = journeys.run_coupon_response(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 4
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_customers_hold_every_account_and_order(spark, data_root, tables):
     members, shop_orders = read_tables(spark, os.path.join(data_root, tables), "members", "shop_orders")
