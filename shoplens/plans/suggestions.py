related_searches: count each pair of terms once, by number instead of by text

Symptom: related_searches shuffled 430 MB for a search log of 46 MB; one exchange of term pairs made up 233 MB of it.
Evidence: every pair was sent in both directions as two texts, the terms were joined with the frequent ones twice, and their rows were moved by user three times.
Fix: terms are numbered in the order of their names, each pair is sent once and turned round after counting, and one exchange by user both counts and collects a user's terms.
Effect: at 1 GB of input CPU 797 -> 520 s, shuffle 4.49 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 772 -> 570 MB; at 6 GB of input CPU 4418 -> 1972 s, shuffle 22.77 -> 9.27 GB, spill 9.61 -> 0.00 GB, read 3.08 -> 3.08 GB, longest task 72 -> 17 s, peak JVM execution memory of a task 1544 -> 940 MB; with hot keys, at 1 GB of input CPU 909 -> 517 s, shuffle 4.49 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 772 -> 570 MB.

@@ -23,20 +23,28 @@ def related_searches(log: DataFrame, k: int = 5, min_users: int = 2, most_terms:
     same heavy users whichever of their terms are taken, so a term without other common users can only be
     among the best ``k`` if it is one of the first ``k + 1`` of its class in the order of names.  So every
     class offers that few candidates, and the counts stay exact.
+
+    Terms have numbers on the way, as pairs of texts would be most of what is moved.
     """
     checkpoint_root(log.sparkSession)
     searched = valid_terms(log).select(log_user().alias("user"), "term").where("user <> ''").distinct().checkpoint()
-    # A term with fewer users than asked for is related to nothing.
+    # A term with fewer users than asked for is related to nothing.  The others are numbered in the order of names.
     common = searched.groupBy("term").agg(F.count("*").alias("users")).where(F.col("users") >= min_users)
-    searched = searched.join(common.select("term"), "term", "left_semi")
-    sizes = searched.groupBy("user").agg((F.count("*") > most_terms).alias("heavy"))
-    searched = searched.join(sizes, "user").checkpoint()
+    names = common.select("term").orderBy("term").select(F.monotonically_increasing_id().alias("id"), "term").checkpoint()
+    searched = searched.join(names, "term").select("user", F.col("id").alias("term"))
+
+    # One row for a light user with all terms, and one for each term of a heavy user.
+    terms = F.count("*").over(Window.partitionBy("user"))
+    heavy_term = F.when(F.col("terms") > most_terms, F.col("term"))
+    users = searched.withColumn("terms", terms).groupBy("user", heavy_term.alias("heavy_term"))
+    users = users.agg(F.sort_array(F.collect_list("term")).alias("terms")).checkpoint()
 
-    own = searched.where("not heavy").groupBy("user").agg(F.collect_list("term").alias("terms"))
-    pairs = own.select(F.explode("terms").alias("term"), "terms").select("term", F.explode("terms").alias("other"))
-    light = pairs.where("term <> other").groupBy("term", "other").agg(F.count("*").alias("light"))
+    own = users.where("heavy_term is null").select("terms", F.posexplode("terms").alias("at", "term"))
+    pairs = own.select("term", F.explode(F.slice("terms", F.col("at") + 2, F.size("terms"))).alias("other"))
+    light = pairs.groupBy("term", "other").agg(F.count("*").alias("light"))
 
-    members = searched.where("heavy").groupBy("term").agg(F.sort_array(F.collect_list("user")).alias("users"))
+    searched = users.where("heavy_term is not null").select(F.col("heavy_term").alias("term"), "user")
+    members = searched.groupBy("term").agg(F.sort_array(F.collect_list("user")).alias("users"))
     members = members.select("term", "users", F.sha2(F.to_json("users"), 256).alias("class")).checkpoint()
     first = F.row_number().over(Window.partitionBy("class").orderBy("term")) <= k + 1
     offers = members.withColumn("first", first).where("first").select(F.col("class").alias("near"), F.col("term").alias("other"))
@@ -49,17 +57,20 @@ def related_searches(log: DataFrame, k: int = 5, min_users: int = 2, most_terms:
     )
     best = Window.partitionBy("class").orderBy(F.desc("heavy"), "other")
     best_offers = shared.join(offers, "near").withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
-    offered = members.join(best_offers, "class").where("term <> other").select("term", "other", F.lit(0).cast("long").alias("light"))
+    offered = members.join(best_offers, "class").where("term <> other")
+    offered = offered.select(F.least("term", "other").alias("term"), F.greatest("term", "other").alias("other"), F.lit(0).cast("long").alias("light"))
 
+    # Each pair is counted once, with the first name first, and then stands for both directions.
     classes = members.select("term", "class")
     found = light.unionByName(offered).groupBy("term", "other").agg(F.sum("light").alias("light"))
     found = found.join(classes, "term", "left").join(classes.toDF("other", "near"), "other", "left")
-    found = found.join(shared, ["class", "near"], "left").select(
-        "term", F.col("other").alias("related_term"), (F.col("light") + F.coalesce("heavy", F.lit(0))).alias("users")
-    )
-    rank = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("users"), "related_term"))
-    ranked = found.where(F.col("users") >= min_users).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= k).select("term", "related_term", "users", "rank")
+    found = found.join(shared, ["class", "near"], "left")
+    found = found.select("term", "other", (F.col("light") + F.coalesce("heavy", F.lit(0))).alias("users")).where(F.col("users") >= min_users)
+    both = F.array(F.struct("term", "other"), F.struct(F.col("other").alias("term"), F.col("term").alias("other")))
+    rank = F.row_number().over(Window.partitionBy("term").orderBy(F.desc("users"), "other"))
+    ranked = found.select("users", F.inline(both)).withColumn("rank", rank).where(F.col("rank") <= k)
+    named = ranked.join(names.toDF("term", "name"), "term").join(names.toDF("other", "related_term"), "other")
+    return named.select(F.col("name").alias("term"), "related_term", "users", "rank")
 
 
 def term_variants(log: DataFrame) -> DataFrame:

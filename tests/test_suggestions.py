@@ -44,6 +44,32 @@ def test_a_user_who_searched_everything(spark):
     assert sorted(map(tuple, found.collect())) == _related(searches)
 
 
+def _exchanged(plan):
+    """Rows written by each exchange of a plan that ran."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _exchanged(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _exchanged(plan.plan())
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if kind == "ShuffleExchangeExec" else []
+    return own + [n for i in range(plan.children().size()) for n in _exchanged(plan.children().apply(i))]
+
+
+def test_each_pair_of_terms_is_moved_once(spark):
+    """Made-up log lines: two users who searched the same 60 terms, which make 1770 pairs."""
+    lines = spark.createDataFrame([(f"0\tu{i % 2}\tt{i // 2:02d}",) for i in range(120)], "value string").coalesce(1)
+    found = suggestions.related_searches(lines)
+    assert len(found.collect()) == 60 * 5
+    assert max(_exchanged(found._jdf.queryExecution().executedPlan())) == 60 * 59 // 2
+
+
+def test_rare_terms_and_lines_without_user_or_term(spark):
+    """Made-up log lines; repeated ones count once."""
+    lines = ["0\tu1\ta", "0\tu1\ta", "0\tu1\tB", "0\tu2\ta", "0\tu2\tB", "0\tu1\trare", "0\t\ta", "0\t\tB", "0\tu3\t", "0\tu3", "", None]
+    found = suggestions.related_searches(spark.createDataFrame([(line,) for line in lines], "value string"))
+    assert sorted(map(tuple, found.collect())) == [("B", "a", 2, 1), ("a", "B", 2, 1)]
+
+
 def _one_edit(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b, strict=True)) == 1
