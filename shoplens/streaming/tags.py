@@ -99,11 +99,8 @@ def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _bought(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
-    """``(member_id, fav_goods)`` of the orders and goods lines that meet through this batch.
-
-    Stores the batch's links, and joins them with each other and with those of earlier batches.
-    """
+def _links(batch: DataFrame) -> DataFrame:
+    """The order ids of a batch with the member of the order or a commodity in it, each once."""
     order = F.coalesce(_field("shop_orders", "order_id"), _field("order_goods", "order_id"))
     links = batch.select(
         order.alias("order_id"),
@@ -111,19 +108,24 @@ def _bought(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
         F.col(_field("order_goods", "commodity_id")).alias("commodity_id"),
         F.floor(order / IDS_PER_RANGE).alias("id_range"),
     )
-    links = links.where("order_id is not null and (member_id is not null or commodity_id is not null)").distinct()
-    write_batch(links.hint("rebalance", F.col("id_range")), batch_id, store, ["id_range"])
+    return links.where("order_id is not null and (member_id is not null or commodity_id is not null)").distinct()
+
 
-    stored = _stored(batch.sparkSession, store, LINKS)
-    new = stored.where(F.col(BATCH_COLUMN) == batch_id)
-    ranges = [r[0] for r in new.select("id_range").distinct().collect()]
-    earlier = stored.where((F.col(BATCH_COLUMN) < batch_id) & F.col("id_range").isin(ranges))
+def _bought(links: DataFrame, batch_id: int, store: str) -> DataFrame:
+    """``(member_id, fav_goods)`` of the orders and goods lines that meet through the ``links`` of this batch.
+
+    Stores the links for later batches, and joins them with each other and with those of earlier batches.
+    """
+    write_batch(links.hint("rebalance", F.col("id_range")), batch_id, store, ["id_range"])
+    ranges = [r[0] for r in links.select("id_range").distinct().collect()]
+    earlier = _stored(links.sparkSession, store, LINKS)
+    earlier = earlier.where((F.col(BATCH_COLUMN) < batch_id) & F.col("id_range").isin(ranges))
 
     def met(orders: DataFrame, lines: DataFrame) -> DataFrame:
         lines = lines.where("commodity_id is not null").select("order_id", "commodity_id")
         return orders.where("member_id is not null").select("order_id", "member_id").join(lines, "order_id")
 
-    pairs = met(new, new.union(earlier)).union(met(earlier, new))
+    pairs = met(links, links).union(met(links, earlier)).union(met(earlier, links))
     return pairs.groupBy("member_id").agg(F.collect_set("commodity_id").alias("fav_goods"))
 
 
@@ -133,12 +135,13 @@ def _greatest(table: str, *columns: str) -> Column:
     return F.max(F.when(F.col(_field(table, columns[0])).isNotNull(), row))
 
 
-def batch_parts(batch: DataFrame, batch_id: int, store: str, coupons: DataFrame) -> DataFrame:
+def batch_parts(batch: DataFrame, links: DataFrame, batch_id: int, store: str, coupons: DataFrame) -> DataFrame:
     """The parts of tags that one micro-batch of changes adds, one or a few rows a member."""
     profiles = tag_profile(_rows_of(batch, "members")).where("member_id is not null")
     grants = _rows_of(batch, "coupon_grants")
     arrived = (F.col("source") != "deliveries") | F.col(_field("deliveries", "arrive_time")).isNotNull()
-    facts = batch.where(F.col("touched").isNotNull() & arrived).groupBy(F.col("touched").alias("member_id")).agg(
+    summed = F.col("source").isin("shop_orders", "deliveries", "feedback") & F.col("touched").isNotNull()
+    facts = batch.where(summed & arrived).groupBy(F.col("touched").alias("member_id")).agg(
         F.sum(F.when(F.col("source") == "shop_orders", F.lit(1))).alias("order_count"),
         F.to_date(F.max(_field("shop_orders", "create_time"))).alias("order_time"),
         F.sum(_field("shop_orders", "pay_price")).cast("decimal(28,2)").alias("order_money"),
@@ -148,7 +151,7 @@ def batch_parts(batch: DataFrame, batch_id: int, store: str, coupons: DataFrame)
     parts = profiles.select("member_id", F.struct(F.lit(batch_id).cast("long").alias("batch"), *PROFILE).alias("profile"))
     for more in (
         facts,
-        _bought(batch, batch_id, store),
+        _bought(links, batch_id, store),
         tag_free_coupon(grants),
         tag_coupon_dates(grants),
         tag_recharge(grants, coupons),
@@ -195,9 +198,11 @@ def apply_batch(
 ) -> None:
     """Add one micro-batch of fact changes to the tag table."""
     batch = batch.persist()
+    links = _links(batch).persist()
     try:
-        write_batch(batch_parts(batch, batch_id, store, coupons), batch_id, os.path.join(tags_out, "changes"))
+        write_batch(batch_parts(batch, links, batch_id, store, coupons), batch_id, os.path.join(tags_out, "changes"))
     finally:
+        links.unpersist()
         batch.unpersist()
     if (batch_id + 1) % merge_every == 0:
         merged = merge_parts(_parts_so_far(batch.sparkSession, tags_out, batch_id))

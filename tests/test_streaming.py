@@ -227,3 +227,13 @@ def test_member_tags_replayed_batch_counts_once(spark, odd, scratch):
         stream_tags.apply_batch(stream_tags.change_envelopes(batches[batch_id]), batch_id, links, out, coupons, merge_every=2)
     got = stream_tags.read_member_tags_table(spark, out)
     assert spark_rows(got) == spark_rows(tags.run_member_tags(spark, odd))
+
+
+def test_member_tags_batch_does_not_read_back_its_own_links(spark, odd, scratch, monkeypatch):
+    """Links are stored for later batches only: without them, one batch with all facts still has every tag."""
+    links, out = os.path.join(scratch, "links"), os.path.join(scratch, "tags")
+    monkeypatch.setattr(stream_tags, "write_batch", lambda df, i, path, *by: None if path == links else write_batch(df, i, path, *by))
+    facts = {name: spark.read.parquet(f"{odd}/{name}.parquet") for name in stream_tags.FACT_TABLES}
+    coupons = spark.read.parquet(f"{odd}/coupons.parquet")
+    stream_tags.apply_batch(stream_tags.change_envelopes(facts), 0, links, out, coupons)
+    assert spark_rows(stream_tags.read_member_tags_table(spark, out)) == spark_rows(tags.run_member_tags(spark, odd))
