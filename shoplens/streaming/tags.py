@@ -119,13 +119,15 @@ def _bought(links: DataFrame, batch_id: int, store: str) -> DataFrame:
     write_batch(links.hint("rebalance", F.col("id_range")), batch_id, store, ["id_range"])
     ranges = [r[0] for r in links.select("id_range").distinct().collect()]
     earlier = _stored(links.sparkSession, store, LINKS)
-    earlier = earlier.where((F.col(BATCH_COLUMN) < batch_id) & F.col("id_range").isin(ranges))
+    earlier = earlier.where((F.col(BATCH_COLUMN) < batch_id) & F.col("id_range").isin(ranges)).drop(BATCH_COLUMN)
 
     def met(orders: DataFrame, lines: DataFrame) -> DataFrame:
         lines = lines.where("commodity_id is not null").select("order_id", "commodity_id")
         return orders.where("member_id is not null").select("order_id", "member_id").join(lines, "order_id")
 
-    pairs = met(links, links).union(met(links, earlier)).union(met(earlier, links))
+    pairs = met(links, links.unionByName(earlier))
+    if not earlier.isEmpty():
+        pairs = pairs.union(met(earlier, links))
     return pairs.groupBy("member_id").agg(F.collect_set("commodity_id").alias("fav_goods"))
 
 
